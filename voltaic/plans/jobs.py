@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.operators import daily as daily_ops
+from voltaic.operators import entities as entity_ops
+from voltaic.operators import updates as update_ops
 from voltaic.operators import features as feature_ops
 from voltaic.operators import quality
 from voltaic.sources import exports as export_src
 from voltaic.sources import logs as log_src
+from voltaic.sources import notifications as note_src
 from voltaic.storage import read_table, stage_path, write_parquet
 
 
@@ -188,3 +191,188 @@ def stored_features(spark: SparkSession, base_dir: str) -> DataFrame:
         return spark.read.parquet(path)
     except Exception:
         return feature_table(spark, base_dir)
+
+
+# ---------------------------------------------------------------- updates
+
+
+def earliest_readings(spark: SparkSession, base_dir: str, n: int = 200) -> DataFrame:
+    """Per building, the first ``n`` readings in arrival order."""
+    return update_ops.earliest_readings(meter_readings(spark, base_dir), n)
+
+
+def initial_entity_state(
+    spark: SparkSession, base_dir: str, as_of: dt.datetime = dt.datetime(2024, 7, 1)
+) -> DataFrame:
+    """Each series' first valid export value, or a marked placeholder."""
+    return update_ops.initial_entity_state(
+        meter_readings(spark, base_dir), read_table(spark, base_dir, "series_files"), as_of
+    )
+
+
+def current_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Last update per entity property; updates for unknown entities are kept aside."""
+    accepted, rejected = update_ops.split_known(
+        meter_readings(spark, base_dir), read_table(spark, base_dir, "entity_docs")
+    )
+    write_parquet(rejected, _stage(spark, base_dir, "rejected_updates"))
+    return update_ops.current_state(accepted)
+
+
+def entity_update_patches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return update_ops.entity_update_patches(meter_readings(spark, base_dir))
+
+
+def _snapshot_inputs(spark: SparkSession, base_dir: str):
+    readings = load_meter_exports(spark, base_dir)
+    manifest = read_table(spark, base_dir, "series_files")
+    initial = update_ops.initial_entity_state(readings, manifest)
+    return readings, manifest, initial
+
+
+def entity_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every update rebuilt as the whole entity, siblings at their last values."""
+    return update_ops.entity_snapshots(*_snapshot_inputs(spark, base_dir))
+
+
+def replay_exports_to_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log lines subscribers write when the readings are replayed as updates."""
+    rows = update_ops.replay_exports_to_logs(
+        *_snapshot_inputs(spark, base_dir), read_table(spark, base_dir, "subscriptions")
+    )
+    written = write_parquet(rows, _stage(spark, base_dir, "replay"))
+    log_src.write_property_logs(
+        written.select(
+            "building_id", "entity_id", "property", "value", "observed_at", "unit",
+            F.col("update_line_no").alias("seq"),
+        ),
+        _stage(spark, base_dir, "replay_logs"),
+        mode="fresh",
+        seq="seq",
+    )
+    return written.drop("unit")
+
+
+def write_property_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loaded readings landed as one log per building and property."""
+    readings = load_meter_exports(spark, base_dir)
+    return log_src.write_property_logs(
+        readings.withColumn("seq", F.col("line_no")), _stage(spark, base_dir, "logs"), seq="seq"
+    )
+
+
+# ---------------------------------------------------------------- entities
+
+
+def _seed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return entity_ops.seed_entities(
+        read_table(spark, base_dir, "places"), read_table(spark, base_dir, "series_files")
+    )
+
+
+def _latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return entity_ops.latest_entity_docs(read_table(spark, base_dir, "entity_docs"))
+
+
+def seed_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entities and parent links, also written as entities/attributes/relationships."""
+    seed = write_parquet(_seed(spark, base_dir), _stage(spark, base_dir, "seed"))
+    for name, table in entity_ops.entity_tables(seed).items():
+        write_parquet(table, _stage(spark, base_dir, name))
+    return seed
+
+
+def latest_entity_docs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _latest(spark, base_dir)
+
+
+def verify_relationships(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+    """Check every expected parent link; ``strict`` raises when any fails."""
+    report = write_parquet(
+        entity_ops.verify_relationships(_seed(spark, base_dir), _latest(spark, base_dir)),
+        _stage(spark, base_dir, "relationship_report"),
+    )
+    if strict:
+        entity_ops.assert_relationships_ok(report)
+    return report
+
+
+def insert_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The store after inserting seeded entities it lacks, written as a new version."""
+    return write_parquet(
+        entity_ops.insert_entities(_seed(spark, base_dir), _latest(spark, base_dir)),
+        _stage(spark, base_dir, "store_after_insert"),
+    )
+
+
+def delete_entities(
+    spark: SparkSession, base_dir: str, ids: tuple = (), types: tuple = ()
+) -> DataFrame:
+    """The store after deleting ``ids`` and ``types``, written as a new version."""
+    return write_parquet(
+        entity_ops.delete_entities(_latest(spark, base_dir), ids, types),
+        _stage(spark, base_dir, "store_after_delete"),
+    )
+
+
+def find_related_entities(
+    spark: SparkSession,
+    base_dir: str,
+    target: str = "urn:ngsi-ld:Room:Kitchen",
+    rel: str = "refRoom",
+    entity_type: str | None = None,
+) -> DataFrame:
+    return entity_ops.find_related_entities(_latest(spark, base_dir), target, rel, entity_type)
+
+
+def _state(spark: SparkSession, base_dir: str) -> DataFrame:
+    accepted, _ = update_ops.split_known(
+        meter_readings(spark, base_dir), read_table(spark, base_dir, "entity_docs")
+    )
+    return update_ops.current_state(accepted)
+
+
+def entity_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return entity_ops.entity_documents(_seed(spark, base_dir), _state(spark, base_dir))
+
+
+def merge_state_into_docs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored documents with current values upserted, written as a new version."""
+    merged = entity_ops.merge_state_into_docs(_latest(spark, base_dir), _state(spark, base_dir))
+    return write_parquet(merged, _stage(spark, base_dir, "store_after_merge"))
+
+
+def parse_entity_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    ids = entity_ops.entity_ids(
+        read_table(spark, base_dir, "series_files"), read_table(spark, base_dir, "entity_docs")
+    )
+    return entity_ops.parse_entity_ids(ids)
+
+
+# ---------------------------------------------------------------- notifications
+
+
+def quarantine_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    rejected = note_src.quarantine_notifications(read_table(spark, base_dir, "notifications"))
+    return write_parquet(rejected, _stage(spark, base_dir, "notification_quarantine"))
+
+
+def flatten_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    return note_src.flatten_notifications(read_table(spark, base_dir, "notifications"))
+
+
+def notification_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return note_src.notification_stats(read_table(spark, base_dir, "notifications"))
+
+
+def match_subscriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return update_ops.match_subscriptions(
+        flatten_notifications(spark, base_dir), read_table(spark, base_dir, "subscriptions")
+    )
+
+
+def notifications_to_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily table from notification bodies; redeliveries change nothing."""
+    readings = note_src.readings_from_notifications(flatten_notifications(spark, base_dir))
+    daily = daily_ops.daily_from_readings(readings, ["delivery_id", "entity_pos"])
+    return write_parquet(daily, _stage(spark, base_dir, "daily_from_notifications"))
