@@ -15,6 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.operators import catalog as catalog_ops
 from voltaic.operators import daily as daily_ops
 from voltaic.operators import entities as entity_ops
 from voltaic.operators import updates as update_ops
@@ -23,6 +24,7 @@ from voltaic.operators import quality
 from voltaic.sources import exports as export_src
 from voltaic.sources import logs as log_src
 from voltaic.sources import notifications as note_src
+from voltaic.sources import registry as registry_src
 from voltaic.storage import read_table, stage_path, write_parquet
 
 
@@ -376,3 +378,49 @@ def notifications_to_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     readings = note_src.readings_from_notifications(flatten_notifications(spark, base_dir))
     daily = daily_ops.daily_from_readings(readings, ["delivery_id", "entity_pos"])
     return write_parquet(daily, _stage(spark, base_dir, "daily_from_notifications"))
+
+
+# ---------------------------------------------------------------- registry
+
+
+def _registries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "model_registry")
+
+
+def registry_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry_src.registry_models(_registries(spark, base_dir)).drop("graph_pos")
+
+
+def registry_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry_src.registry_inputs(_registries(spark, base_dir))
+
+
+def registry_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry_src.registry_edges(_registries(spark, base_dir))
+
+
+def registry_applications(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry_src.registry_applications(_registries(spark, base_dir))
+
+
+def registry_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    regs = _registries(spark, base_dir)
+    return catalog_ops.registry_validation(
+        registry_src.registry_models(regs),
+        registry_src.registry_inputs(regs),
+        registry_src.registry_edges(regs),
+    )
+
+
+def required_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Models each application of each registry needs, with their depth."""
+    regs = _registries(spark, base_dir)
+    requests = registry_src.registry_applications(regs).select(
+        "registry", "application_id", "output_name"
+    )
+    return catalog_ops.required_models(
+        registry_src.registry_models(regs),
+        registry_src.registry_edges(regs),
+        requests,
+        registry_src.output_owners(regs),
+    )
