@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from voltaic.operators import daily as daily_ops
 from voltaic.operators import entities as entity_ops
 from voltaic.operators import updates as update_ops
 from voltaic.operators import features as feature_ops
+from voltaic.operators import models as model_ops
+from voltaic.operators import scoring as score_ops
 from voltaic.operators import quality
 from voltaic.sources import exports as export_src
 from voltaic.sources import logs as log_src
@@ -121,13 +124,19 @@ def daily_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_parquet(daily_from_logs(spark, base_dir), _stage(spark, base_dir, "daily"))
 
 
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a stage was written to the end (its ``_SUCCESS`` marker exists)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath))
+
+
 def stored_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """The written daily table, built first if this base folder has none yet."""
     path = _stage(spark, base_dir, "daily")
-    try:
+    if _complete(spark, path):
         return spark.read.parquet(path)
-    except Exception:
-        return daily_table(spark, base_dir)
+    return daily_table(spark, base_dir)
 
 
 def daily_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,10 +198,9 @@ def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stored_features(spark: SparkSession, base_dir: str) -> DataFrame:
     path = _stage(spark, base_dir, "features")
-    try:
+    if _complete(spark, path):
         return spark.read.parquet(path)
-    except Exception:
-        return feature_table(spark, base_dir)
+    return feature_table(spark, base_dir)
 
 
 # ---------------------------------------------------------------- updates
@@ -424,3 +432,263 @@ def required_models(spark: SparkSession, base_dir: str) -> DataFrame:
         requests,
         registry_src.output_owners(regs),
     )
+
+
+# ---------------------------------------------------------------- training
+
+
+def _catalog(spark: SparkSession, base_dir: str):
+    regs = _registries(spark, base_dir)
+    return (
+        regs,
+        registry_src.registry_models(regs),
+        registry_src.registry_inputs(regs),
+        registry_src.registry_edges(regs),
+    )
+
+
+def registry_specs(spark: SparkSession, base_dir: str) -> dict[str, model_ops.RegistrySpec]:
+    """Every registry's declarations, read once as configuration."""
+    _, models, inputs, edges = _catalog(spark, base_dir)
+    return model_ops.load_specs(models, inputs, edges)
+
+
+def training_frames(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label, complete feature rows and training status of every registry model."""
+    frames = model_ops.training_frames(stored_features(spark, base_dir), registry_specs(spark, base_dir))
+    return model_ops.frame_table(spark, frames)
+
+
+def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shared, hash-based 80/20 assignment of feature rows."""
+    return model_ops.with_split(stored_features(spark, base_dir)).select(
+        "building_id", "date", "is_test"
+    )
+
+
+def input_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and population std of each feature input of every scaled, trainable model.
+
+    All models are measured in one aggregate over the feature table, each
+    over its own complete rows.
+    """
+    features = stored_features(spark, base_dir)
+    specs = registry_specs(spark, base_dir)
+    frames = model_ops.training_frames(features, specs)
+    wanted = []
+    for (reg, mid), st in sorted(frames.items()):
+        model = specs[reg].models[mid]
+        if model.has_scaler and st.status == "trainable":
+            for name in model_ops.feature_inputs(model):
+                wanted.append((reg, mid, name, model_ops.complete(st.required)))
+    schema = "registry string, model_id string, input_name string, mean double, std double"
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    aggs = []
+    for i, (_, _, name, ok) in enumerate(wanted):
+        v = F.when(ok, F.col(name).cast("double"))
+        aggs += [F.avg(v).alias(f"m{i}"), F.stddev_pop(v).alias(f"s{i}")]
+    stats = features.agg(*aggs)
+    entries = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(reg).alias("registry"),
+                    F.lit(mid).alias("model_id"),
+                    F.lit(name).alias("input_name"),
+                    F.col(f"m{i}").alias("mean"),
+                    F.col(f"s{i}").alias("std"),
+                )
+                for i, (reg, mid, name, _) in enumerate(wanted)
+            ]
+        )
+    )
+    return stats.select(entries.alias("e")).select("e.*")
+
+
+def _train_all(spark: SparkSession, base_dir: str, features: DataFrame, tag: str) -> DataFrame:
+    specs = registry_specs(spark, base_dir)
+    frames = model_ops.training_frames(features, specs)
+    split = model_ops.with_split(features)
+    trained = []
+    for reg in sorted(specs):
+        spec = specs[reg]
+        if spec.cyclic:
+            continue
+        trained += model_ops.train_stack(
+            split,
+            spec,
+            frames,
+            _stage(spark, base_dir, f"{tag}models/{reg}"),
+            _stage(spark, base_dir, f"{tag}train_frames/{reg}"),
+        )
+    table = model_ops.trained_table(spark, trained)
+    return write_parquet(table, _stage(spark, base_dir, f"{tag}trained"))
+
+
+def train_model_stack(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train every trainable model of every acyclic registry; save models and metrics."""
+    trained = _train_all(spark, base_dir, stored_features(spark, base_dir), "")
+    record_model_metrics_from(spark, base_dir, trained)
+    return trained.select("registry", "model_id", "status", "training_samples", "r2", "mae")
+
+
+def stored_trained(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = _stage(spark, base_dir, "trained")
+    if _complete(spark, path):
+        return spark.read.parquet(path)
+    return _train_all(spark, base_dir, stored_features(spark, base_dir), "")
+
+
+def record_model_metrics_from(spark: SparkSession, base_dir: str, trained: DataFrame) -> DataFrame:
+    regs, models, _, _ = _catalog(spark, base_dir)
+    out = model_ops.record_metrics(regs, trained, models)
+    written = write_parquet(out, _stage(spark, base_dir, "registry_with_metrics"))
+    write_parquet(
+        written.select("registry", "document").dropDuplicates(["registry"]),
+        _stage(spark, base_dir, "registry_versions"),
+    )
+    return written
+
+
+def record_model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registry documents with each trained model's metrics upserted."""
+    return record_model_metrics_from(spark, base_dir, stored_trained(spark, base_dir))
+
+
+# ---------------------------------------------------------------- scoring
+
+
+def _pipelines(trained: DataFrame, registry: str) -> dict[str, PipelineModel]:
+    rows = trained.filter((F.col("registry") == registry) & (F.col("status") == "trained")).collect()
+    return {r.model_id: PipelineModel.load(r.path) for r in rows}
+
+
+def _scored(
+    spark: SparkSession,
+    base_dir: str,
+    registry: str,
+    outputs=None,
+    unavailable=(),
+    history: DataFrame | None = None,
+    predict: bool = True,
+    features: DataFrame | None = None,
+    trained: DataFrame | None = None,
+):
+    spec = registry_specs(spark, base_dir)[registry]
+    trained = stored_trained(spark, base_dir) if trained is None else trained
+    pipelines = _pipelines(trained, registry)
+    plan = score_ops.plan_scoring(spec, outputs, pipelines, unavailable)
+    features = stored_features(spark, base_dir) if features is None else features
+    frame = score_ops.score(features, plan, pipelines, history, predict=predict)
+    return plan, frame
+
+
+def _write_scores(spark, base_dir, plan, frame, name: str) -> DataFrame:
+    """Write all outputs of the running models (usable as history) and the
+    fallback provenance; return the written table."""
+    written = write_parquet(
+        score_ops.scored_rows(frame, plan, all_outputs=True), _stage(spark, base_dir, name)
+    )
+    write_parquet(score_ops.fallback_report(frame, plan), _stage(spark, base_dir, name + "_fallbacks"))
+    return written
+
+
+def score_outputs(
+    spark: SparkSession, base_dir: str, registry: str = "primary", outputs=None
+) -> DataFrame:
+    """Requested outputs of a registry for every feature row, with fallbacks."""
+    plan, frame = _scored(spark, base_dir, registry, outputs)
+    written = _write_scores(spark, base_dir, plan, frame, f"scores/{registry}")
+    return written.filter(F.col("output_name").isin(plan.outputs)).select(*score_ops.SCORE_COLUMNS)
+
+
+def _occupancy_owner(spark: SparkSession, base_dir: str, registry: str) -> list[str]:
+    owner = registry_specs(spark, base_dir)[registry].owner("predicted_occupancy")
+    return [owner] if owner else []
+
+
+def score_with_unavailable_models(
+    spark: SparkSession,
+    base_dir: str,
+    registry: str = "primary",
+    outputs=None,
+    unavailable=None,
+    history: DataFrame | None = None,
+) -> DataFrame:
+    """Scores with some models switched off; consumers degrade through fallbacks.
+
+    By default the occupancy model is the unavailable one.
+    """
+    if unavailable is None:
+        unavailable = _occupancy_owner(spark, base_dir, registry)
+    plan, frame = _scored(spark, base_dir, registry, outputs, unavailable, history)
+    written = _write_scores(spark, base_dir, plan, frame, f"scores_unavailable/{registry}")
+    return written.filter(F.col("output_name").isin(plan.outputs)).select(*score_ops.SCORE_COLUMNS)
+
+
+def score_application(
+    spark: SparkSession, base_dir: str, registry: str = "primary", application: str | None = None
+) -> DataFrame:
+    """Scores of the outputs an application requires (every application by default)."""
+    apps = registry_src.registry_applications(_registries(spark, base_dir)).filter(
+        (F.col("registry") == registry) & F.col("model_id").isNotNull()
+    )
+    if application is not None:
+        apps = apps.filter(F.col("application_id") == application)
+    wanted = [r.output_name for r in apps.select("output_name").distinct().collect()]
+    plan, frame = _scored(spark, base_dir, registry, wanted)
+    rows = score_ops.scored_rows(frame, plan)
+    return rows.join(
+        F.broadcast(apps.select("registry", "output_name", "application_id")),
+        ["registry", "output_name"],
+    ).select(*score_ops.SCORE_COLUMNS, "application_id")
+
+
+def fallback_inputs(spark: SparkSession, base_dir: str, registry: str = "primary") -> DataFrame:
+    """Each feature row's value of every non-model input: live, last-known or default."""
+    spec = registry_specs(spark, base_dir)[registry]
+    names = spec.input_names()
+    filled = score_ops.fill_inputs(stored_features(spark, base_dir), names)
+    return score_ops.fallback_rows(filled, registry, names)
+
+
+def fallback_report(
+    spark: SparkSession, base_dir: str, registry: str = "primary", outputs=None, unavailable=()
+) -> DataFrame:
+    """Every fallback taken per row, model and input (no model is evaluated)."""
+    plan, frame = _scored(spark, base_dir, registry, outputs, unavailable, predict=False)
+    return score_ops.fallback_report(frame, plan)
+
+
+def fallback_summary(
+    spark: SparkSession, base_dir: str, registry: str = "primary", outputs=None, unavailable=()
+) -> DataFrame:
+    """Scored rows and fallbacks per model and status."""
+    plan, frame = _scored(spark, base_dir, registry, outputs, unavailable, predict=False)
+    return score_ops.fallback_summary(frame, plan)
+
+
+def prediction_labels(spark: SparkSession, base_dir: str, registry: str = "primary") -> DataFrame:
+    """Display text of every scored value."""
+    return score_ops.prediction_labels(score_outputs(spark, base_dir, registry))
+
+
+DEGRADATION_OUTPUTS = ["predicted_energy", "hvac_setpoint", "predicted_comfort_index"]
+
+
+def degradation_check(spark: SparkSession, base_dir: str, registry: str = "alternative") -> DataFrame:
+    """Healthy, cold and warm scoring with the occupancy model removed, compared."""
+    off = _occupancy_owner(spark, base_dir, registry)
+    plan, frame = _scored(spark, base_dir, registry, DEGRADATION_OUTPUTS)
+    healthy = _write_scores(spark, base_dir, plan, frame, f"degradation/{registry}/healthy")
+    cold_plan, cold = _scored(spark, base_dir, registry, DEGRADATION_OUTPUTS, off)
+    warm_plan, warm = _scored(spark, base_dir, registry, DEGRADATION_OUTPUTS, off, history=healthy)
+    return score_ops.degradation_rows(
+        healthy.filter(F.col("output_name").isin(plan.outputs)),
+        score_ops.scored_rows(cold, cold_plan),
+        score_ops.scored_rows(warm, warm_plan),
+        cold_plan,
+        cold,
+        warm,
+    )
