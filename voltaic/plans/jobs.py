@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from voltaic.operators import catalog as catalog_ops
 from voltaic.operators import daily as daily_ops
 from voltaic.operators import entities as entity_ops
+from voltaic.operators import explain as explain_ops
 from voltaic.operators import updates as update_ops
 from voltaic.operators import features as feature_ops
 from voltaic.operators import models as model_ops
@@ -692,3 +693,41 @@ def degradation_check(spark: SparkSession, base_dir: str, registry: str = "alter
         cold,
         warm,
     )
+
+
+# ---------------------------------------------------------------- explanations
+
+
+def _explained(spark: SparkSession, base_dir: str, registry: str, model_id: str | None):
+    trained = stored_trained(spark, base_dir)
+    spec = registry_specs(spark, base_dir)[registry]
+    pipelines = _pipelines(trained, registry)
+    if model_id is None:
+        model_id = spec.owner("predicted_energy")
+        if model_id not in pipelines:
+            model_id = next(m for m in spec.order if m in pipelines)
+    path = trained.filter(
+        (F.col("registry") == registry) & (F.col("model_id") == model_id)
+    ).first().path
+    plan, frame = _scored(spark, base_dir, registry, spec.models[model_id].outputs, trained=trained)
+    leaves = explain_ops.leaf_table(explain_ops.read_forest_nodes(spark, path))
+    names = [i.name for i in spec.models[model_id].inputs]
+    return explain_ops.explain_rows(
+        frame, score_ops.used_col(model_id), pipelines[model_id], leaves, model_id, names
+    )
+
+
+def explain_predictions(
+    spark: SparkSession, base_dir: str, registry: str = "primary", model_id: str | None = None
+) -> DataFrame:
+    """Tree Shapley attribution of every prediction of one model (energy by default)."""
+    rows = _explained(spark, base_dir, registry, model_id)
+    written = write_parquet(rows, _stage(spark, base_dir, f"explain/{registry}"))
+    return written.drop("position")
+
+
+def top_factors(
+    spark: SparkSession, base_dir: str, registry: str = "primary", model_id: str | None = None, k: int = 3
+) -> DataFrame:
+    """The k strongest inputs of every prediction and their direction."""
+    return explain_ops.top_factors(_explained(spark, base_dir, registry, model_id), k)
