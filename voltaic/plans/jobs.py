@@ -731,3 +731,56 @@ def top_factors(
 ) -> DataFrame:
     """The k strongest inputs of every prediction and their direction."""
     return explain_ops.top_factors(_explained(spark, base_dir, registry, model_id), k)
+
+
+# ---------------------------------------------------------------- whole chain
+
+
+def _resumed(spark: SparkSession, path: str, build) -> DataFrame:
+    """The stage at ``path`` if a previous run completed it, else built and written."""
+    if _complete(spark, path):
+        return spark.read.parquet(path)
+    return write_parquet(build(), path)
+
+
+def logs_to_scores(
+    spark: SparkSession,
+    base_dir: str,
+    registry: str = "primary",
+    clean: bool = False,
+    run_id: str = "latest",
+) -> DataFrame:
+    """Property logs to scored application outputs, one written stage at a time.
+
+    Stages (daily table, optional cleaning, features, trained models,
+    scores) are written below ``chain/<run_id>``; a rerun after a failure
+    reads every completed stage back and resumes with the first missing one.
+    """
+    root = f"chain/{run_id}"
+    daily = _resumed(spark, _stage(spark, base_dir, f"{root}/daily"), lambda: daily_from_logs(spark, base_dir))
+    if clean:
+        daily = _resumed(
+            spark, _stage(spark, base_dir, f"{root}/daily_clean"), lambda: quality.clean_daily_table(daily)
+        )
+    features = _resumed(
+        spark, _stage(spark, base_dir, f"{root}/features"), lambda: feature_ops.feature_table(daily)
+    )
+    trained_path = _stage(spark, base_dir, f"{root}/trained")
+    if _complete(spark, trained_path):
+        trained = spark.read.parquet(trained_path)
+    else:
+        trained = _train_all(spark, base_dir, features, f"{root}/")
+        record_model_metrics_from(spark, base_dir, trained)
+    apps = registry_src.registry_applications(_registries(spark, base_dir)).filter(
+        (F.col("registry") == registry) & F.col("model_id").isNotNull()
+    )
+    wanted = [r.output_name for r in apps.select("output_name").distinct().collect()]
+    scores_path = _stage(spark, base_dir, f"{root}/scores/{registry}")
+    if _complete(spark, scores_path):
+        written = spark.read.parquet(scores_path)
+        plan_outputs = wanted
+    else:
+        plan, frame = _scored(spark, base_dir, registry, wanted, features=features, trained=trained)
+        written = _write_scores(spark, base_dir, plan, frame, f"{root}/scores/{registry}")
+        plan_outputs = plan.outputs
+    return written.filter(F.col("output_name").isin(plan_outputs)).select(*score_ops.SCORE_COLUMNS)
