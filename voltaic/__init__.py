@@ -6,4 +6,4 @@ tables, trained model chains and scored outputs with fallbacks, all as
 DataFrame jobs keyed by ``building_id``.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

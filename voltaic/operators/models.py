@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import graphlib
 import re
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -40,7 +42,7 @@ OUTPUT_LABELS = {
 
 MIN_TRAINING_ROWS = 20
 FOREST_PARAMS = dict(numTrees=100, maxDepth=5, featureSubsetStrategy="all", seed=42,
-                     subsamplingRate=1.0, bootstrap=True)
+                     subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=1024)
 TEST_SHARE = 0.2
 SPLIT_SEED = 42
 # Resolution of the hash-based split: shares are multiples of 1 / SPLIT_BUCKETS.
@@ -333,21 +335,6 @@ def fit_model(train: DataFrame, n_inputs: int, scaled: bool, label: str):
     return PipelineModel([scaler, assembler, forest]), means, stds
 
 
-def regression_metrics(scored: DataFrame, label: str, pred: str) -> tuple[float | None, float | None]:
-    """R² and mean absolute error of ``pred`` against ``label``."""
-    mean_y = F.avg(label)
-    row = scored.agg(
-        F.sum((F.col(label) - F.col(pred)) ** 2).alias("ss_res"),
-        (F.count(label) * F.var_pop(label)).alias("ss_tot"),
-        F.avg(F.abs(F.col(label) - F.col(pred))).alias("mae"),
-        mean_y.alias("mean_y"),
-    ).first()
-    if row.ss_res is None:
-        return None, None
-    r2 = 1.0 - row.ss_res / row.ss_tot if row.ss_tot else (1.0 if row.ss_res == 0 else 0.0)
-    return float(r2), float(row.mae)
-
-
 def model_dir_name(model_id: str) -> str:
     """A file-system-safe folder name for a model id (URNs hold colons)."""
     return re.sub(r"[^A-Za-z0-9_.-]", "_", model_id)
@@ -375,6 +362,20 @@ class TrainedModel:
     r2: float | None
     mae: float | None
     path: str | None
+    token: str | None = None
+
+
+# Fitted pipelines held by this driver process, by saved path and training
+# run; a saved model is loaded once per run instead of once per job.
+_PIPELINES: dict[tuple[str, str], PipelineModel] = {}
+
+
+def load_pipeline(path: str, token: str | None) -> PipelineModel:
+    """The pipeline saved at ``path`` by training run ``token``."""
+    key = (path, token or "")
+    if key not in _PIPELINES:
+        _PIPELINES[key] = PipelineModel.load(path)
+    return _PIPELINES[key]
 
 
 def train_stack(
@@ -391,58 +392,92 @@ def train_stack(
     upstream model is untrained) and 0 for unknown names; it trains on its
     complete training rows and is evaluated on its complete test rows.  The
     pipeline (scaling, assembly, forest) is saved under ``model_root``.
-    After each dependency level the frame with the new prediction columns is
-    written below ``stage_root`` and read back, so later levels start from
-    stored predictions instead of re-running upstream forests.
+
+    Models of one dependency level do not feed each other, so their forests
+    are fitted as concurrent Spark jobs.  After each level the frame with the
+    new prediction columns is written below ``stage_root`` and read back, so
+    later levels start from stored predictions instead of re-running
+    upstream forests, and the level's test metrics come from one aggregate.
     """
     if spec.cyclic:
         raise ValueError(f"registry {spec.registry} has a dependency cycle")
     spark = frame.sparkSession
+    token = uuid.uuid4().hex
     results: list[TrainedModel] = []
     available: set[str] = set()
     for depth, level in enumerate(levels(spec, spec.models)):
-        added = False
+        todo = []
         for mid in level:
             st = frames[(spec.registry, mid)]
-            model = spec.models[mid]
             if st.status != "trainable":
                 results.append(TrainedModel(spec.registry, mid, "skipped", st.rows, None, None, None))
                 continue
-            inputs = input_columns(spec, model, available)
-            ok = complete(st.required)
-            n = len(inputs)
-            tmp = {f"{IN_PREFIX}{i}": c for i, c in enumerate(inputs)}
+            inputs = input_columns(spec, spec.models[mid], available)
+            todo.append((mid, st, inputs, complete(st.required)))
+        if not todo:
+            continue
+
+        def fit_one(item):
+            mid, st, inputs, ok = item
             train = frame.filter(ok & ~F.col("is_test")).select(
-                *[c.alias(k) for k, c in tmp.items()], F.col(st.label).cast("double").alias(st.label)
+                *[c.alias(f"{IN_PREFIX}{i}") for i, c in enumerate(inputs)],
+                F.col(st.label).cast("double").alias(st.label),
             )
-            pipeline, _, _ = fit_model(train, n, model.has_scaler, st.label)
+            pipeline, _, _ = fit_model(train, len(inputs), spec.models[mid].has_scaler, st.label)
             path = f"{model_root}/{model_dir_name(mid)}"
             pipeline.write().overwrite().save(path)
+            _PIPELINES[(path, token)] = pipeline
+            return pipeline, path
+
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            fitted = list(pool.map(fit_one, todo))
+        for (mid, st, inputs, ok), (pipeline, _) in zip(todo, fitted):
             out = pred_col(mid)
             frame = apply_model(frame, pipeline, inputs, out)
             frame = frame.withColumn(out, F.when(ok, F.col(out)))
-            r2, mae = regression_metrics(
-                frame.filter(ok & F.col("is_test")), st.label, out
-            )
-            results.append(TrainedModel(spec.registry, mid, "trained", st.rows, r2, mae, path))
+        staged = f"{stage_root}/level{depth}"
+        frame.write.mode("overwrite").parquet(staged)
+        frame = spark.read.parquet(staged)
+        metrics = level_metrics(frame, [(pred_col(mid), st.label, ok) for mid, st, _, ok in todo])
+        for (mid, st, _, _), (_, path), (r2, mae) in zip(todo, fitted, metrics):
+            results.append(TrainedModel(spec.registry, mid, "trained", st.rows, r2, mae, path, token))
             available.add(mid)
-            added = True
-        if added:
-            staged = f"{stage_root}/level{depth}"
-            frame.write.mode("overwrite").parquet(staged)
-            frame = spark.read.parquet(staged)
     return results
 
 
+def level_metrics(frame: DataFrame, models: list[tuple[str, str, Column]]) -> list[tuple]:
+    """Test R² and MAE of several (prediction, label, complete) triples in one pass."""
+    aggs = []
+    for i, (pred, label, ok) in enumerate(models):
+        on_test = ok & F.col("is_test")
+        y = F.when(on_test, F.col(label).cast("double"))
+        err = F.when(on_test, F.col(label) - F.col(pred))
+        aggs += [
+            F.sum(err * err).alias(f"res{i}"),
+            (F.count(y) * F.var_pop(y)).alias(f"tot{i}"),
+            F.avg(F.abs(err)).alias(f"mae{i}"),
+        ]
+    row = frame.agg(*aggs).first()
+    out = []
+    for i in range(len(models)):
+        res, tot, mae = row[f"res{i}"], row[f"tot{i}"], row[f"mae{i}"]
+        if res is None:
+            out.append((None, None))
+            continue
+        r2 = 1.0 - res / tot if tot else (1.0 if res == 0 else 0.0)
+        out.append((float(r2), float(mae)))
+    return out
+
+
 def trained_table(spark, trained: list[TrainedModel]) -> DataFrame:
     rows = [
-        (t.registry, t.model_id, t.status, t.training_samples, t.r2, t.mae, t.path)
+        (t.registry, t.model_id, t.status, t.training_samples, t.r2, t.mae, t.path, t.token)
         for t in trained
     ]
     return spark.createDataFrame(
         rows,
         "registry string, model_id string, status string, training_samples bigint, "
-        "r2 double, mae double, path string",
+        "r2 double, mae double, path string, token string",
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,16 +30,40 @@ from voltaic.sources import exports as export_src
 from voltaic.sources import logs as log_src
 from voltaic.sources import notifications as note_src
 from voltaic.sources import registry as registry_src
-from voltaic.storage import read_table, stage_path, write_parquet
+from voltaic import __version__
+from voltaic.storage import fingerprint, read_table, stage_path, write_parquet
 
 
-def _scope(base_dir: str) -> str:
-    """A short, stable folder name for the products of one base folder."""
-    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+INPUT_TABLES = [
+    "meter_exports", "series_files", "property_logs", "notifications", "places",
+    "entity_docs", "subscriptions", "model_registry",
+]
+
+
+# Session setting naming a run; runs with different ids never share products.
+RUN_ID_CONF = "voltaic.run.id"
+
+
+def _scope(spark: SparkSession, base_dir: str) -> str:
+    """A short folder name for the products of one base folder's current tables.
+
+    It hashes the folder, the library version, the run id (if the session
+    names one) and each input table's files (names, sizes, modification
+    times), so products written from other inputs, by another version or
+    for another run are never mistaken for current ones; a rerun with the
+    same id resumes from what the earlier attempt completed.
+    """
+    parts = [
+        base_dir.rstrip("/"),
+        __version__,
+        spark.conf.get(RUN_ID_CONF, ""),
+        fingerprint(spark, base_dir, INPUT_TABLES),
+    ]
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
 def _stage(spark: SparkSession, base_dir: str, name: str) -> str:
-    return stage_path(spark, _scope(base_dir), name)
+    return stage_path(spark, _scope(spark, base_dir), name)
 
 
 # ---------------------------------------------------------------- exports
@@ -448,10 +473,16 @@ def _catalog(spark: SparkSession, base_dir: str):
     )
 
 
+_SPECS: dict[str, dict[str, model_ops.RegistrySpec]] = {}
+
+
 def registry_specs(spark: SparkSession, base_dir: str) -> dict[str, model_ops.RegistrySpec]:
-    """Every registry's declarations, read once as configuration."""
-    _, models, inputs, edges = _catalog(spark, base_dir)
-    return model_ops.load_specs(models, inputs, edges)
+    """Every registry's declarations, read once per set of input tables."""
+    key = _scope(spark, base_dir)
+    if key not in _SPECS:
+        _, models, inputs, edges = _catalog(spark, base_dir)
+        _SPECS[key] = model_ops.load_specs(models, inputs, edges)
+    return _SPECS[key]
 
 
 def training_frames(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -511,18 +542,20 @@ def _train_all(spark: SparkSession, base_dir: str, features: DataFrame, tag: str
     specs = registry_specs(spark, base_dir)
     frames = model_ops.training_frames(features, specs)
     split = model_ops.with_split(features)
-    trained = []
-    for reg in sorted(specs):
-        spec = specs[reg]
-        if spec.cyclic:
-            continue
-        trained += model_ops.train_stack(
+    acyclic = [reg for reg in sorted(specs) if not specs[reg].cyclic]
+
+    def train(reg: str):
+        return model_ops.train_stack(
             split,
-            spec,
+            specs[reg],
             frames,
             _stage(spark, base_dir, f"{tag}models/{reg}"),
             _stage(spark, base_dir, f"{tag}train_frames/{reg}"),
         )
+
+    # Registries are independent: their chains train as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=max(len(acyclic), 1)) as pool:
+        trained = [t for chain in pool.map(train, acyclic) for t in chain]
     table = model_ops.trained_table(spark, trained)
     return write_parquet(table, _stage(spark, base_dir, f"{tag}trained"))
 
@@ -562,7 +595,7 @@ def record_model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _pipelines(trained: DataFrame, registry: str) -> dict[str, PipelineModel]:
     rows = trained.filter((F.col("registry") == registry) & (F.col("status") == "trained")).collect()
-    return {r.model_id: PipelineModel.load(r.path) for r in rows}
+    return {r.model_id: model_ops.load_pipeline(r.path, r.token) for r in rows}
 
 
 def _scored(
@@ -587,11 +620,16 @@ def _scored(
 
 def _write_scores(spark, base_dir, plan, frame, name: str) -> DataFrame:
     """Write all outputs of the running models (usable as history) and the
-    fallback provenance; return the written table."""
+    fallback provenance; return the written scores.
+
+    The wide scored frame is written once and both tables are cut from it,
+    so the models run once per row.
+    """
+    wide = write_parquet(frame, _stage(spark, base_dir, name + "_frame"))
     written = write_parquet(
-        score_ops.scored_rows(frame, plan, all_outputs=True), _stage(spark, base_dir, name)
+        score_ops.scored_rows(wide, plan, all_outputs=True), _stage(spark, base_dir, name)
     )
-    write_parquet(score_ops.fallback_report(frame, plan), _stage(spark, base_dir, name + "_fallbacks"))
+    write_parquet(score_ops.fallback_report(wide, plan), _stage(spark, base_dir, name + "_fallbacks"))
     return written
 
 

@@ -9,6 +9,7 @@ recomputes from the last written stage.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -55,3 +56,21 @@ def write_parquet(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def fingerprint(spark: SparkSession, base_dir: str, names: list[str]) -> str:
+    """A digest of the files behind the named tables: paths, sizes, modification times."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    entries = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(os.path.join(base_dir, f"{name}.parquet"))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            entries.append(f"{name}:absent")
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()
