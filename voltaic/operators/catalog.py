@@ -1,66 +1,78 @@
 """Graph questions over registry catalogs: reachability, cycles, faults and the
 set of models an output needs.
 
-Walks are expanded one step per join (semi-naive: each level joins only the
-previous level to the edges), so the plan grows linearly with the number of
-steps.  Walks longer than the model count add nothing, so that count bounds
-the loop; it is one scalar read from the catalog.
+A registry is one small document (a few dozen models), so each registry's
+dependency graph is walked as one group: the edges are shuffled by registry
+and a grouped pandas function follows them.  One shuffle answers
+reachability, cycle membership and depth for every model of every registry.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.operators.features import FEATURE_TABLE_COLUMNS
 
+GRAPH_SCHEMA = "registry string, model_id string, ancestor_id string, depth int, in_cycle boolean"
 
-def walks(edges: DataFrame, max_steps: int) -> DataFrame:
-    """(registry, model_id, ancestor_id, steps) for every walk up to ``max_steps``.
 
-    Only edges to known parents are followed.  Each level is deduplicated and
-    cached (a level holds at most one row per model and ancestor pair), and
-    the loop stops at the first empty level, so an acyclic registry costs one
-    step more than its depth.
-    """
-    e = edges.filter(F.col("parent_known")).select(
-        "registry", F.col("model_id").alias("mid"), F.col("parent_id").alias("pid")
-    ).cache()
-    level = e.select(
-        "registry", F.col("mid").alias("model_id"), F.col("pid").alias("ancestor_id")
-    ).distinct().cache()
-    levels = [level.withColumn("steps", F.lit(1))]
-    step = e.select("registry", F.col("mid").alias("ancestor_id"), F.col("pid").alias("next_id"))
-    for k in range(2, max_steps + 1):
-        level = (
-            level.join(step, ["registry", "ancestor_id"])
-            .select("registry", "model_id", F.col("next_id").alias("ancestor_id"))
-            .distinct()
-            .cache()
-        )
-        if level.isEmpty():
-            break
-        levels.append(level.withColumn("steps", F.lit(k)))
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
+def _walk_registry(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Ancestors, cycle membership and depth of every model of one registry.
 
-
-def model_count(models: DataFrame) -> int:
-    """The largest number of models in one registry (a bound on walk length)."""
-    row = models.groupBy("registry").count().agg(F.max("count")).first()
-    return int(row[0] or 0)
+    Rows in: ``registry, model_id, parent_id`` (parent NULL for a bare model
+    row).  Rows out: one per (model, ancestor) pair, and one per model with
+    ``ancestor_id`` NULL carrying ``depth`` (longest parent path to a model
+    without parents; NULL inside or above a cycle) and ``in_cycle``.
+    """
+    registry = pdf["registry"].iloc[0]
+    parents: dict[str, set[str]] = {}
+    for m, p in zip(pdf["model_id"], pdf["parent_id"]):
+        parents.setdefault(m, set())
+        if p is not None and not pd.isna(p):
+            parents[m].add(p)
+            parents.setdefault(p, set())
+    reach: dict[str, set[str]] = {}
+    for m in parents:
+        seen: set[str] = set()
+        stack = list(parents[m])
+        while stack:
+            x = stack.pop()
+            if x not in seen:
+                seen.add(x)
+                stack.extend(parents.get(x, ()))
+        reach[m] = seen
+    depth: dict[str, int | None] = {}
+
+    def depth_of(m: str) -> int | None:
+        if m in depth:
+            return depth[m]
+        if m in reach[m]:
+            depth[m] = None
+            return None
+        ds = [depth_of(p) for p in parents[m]]
+        depth[m] = None if any(d is None for d in ds) else 1 + max(ds, default=-1)
+        return depth[m]
+
+    rows = []
+    for m in parents:
+        rows.append((registry, m, None, depth_of(m), m in reach[m]))
+        rows.extend((registry, m, a, None, None) for a in sorted(reach[m]))
+    return pd.DataFrame(rows, columns=["registry", "model_id", "ancestor_id", "depth", "in_cycle"])
+
+
+def model_graph(models: DataFrame, edges: DataFrame) -> DataFrame:
+    """Walk every registry's known-parent edges (see :func:`_walk_registry`)."""
+    known = edges.filter(F.col("parent_known")).select("registry", "model_id", "parent_id")
+    bare = models.select("registry", "model_id", F.lit(None).cast("string").alias("parent_id"))
+    return known.unionByName(bare).groupBy("registry").applyInPandas(_walk_registry, GRAPH_SCHEMA)
 
 
 def cyclic_models(models: DataFrame, edges: DataFrame) -> DataFrame:
     """(registry, model_id) of models that can reach themselves."""
-    w = walks(edges, max(model_count(models), 1))
-    return (
-        w.filter(F.col("model_id") == F.col("ancestor_id"))
-        .select("registry", "model_id")
-        .distinct()
-    )
+    g = model_graph(models, edges)
+    return g.filter(F.col("ancestor_id").isNull() & F.col("in_cycle")).select("registry", "model_id")
 
 
 def registry_validation(
@@ -96,20 +108,20 @@ def required_models(
     longest parent path from a model to a model without known parents.
     Registries with a cycle give no rows.
     """
-    steps = max(model_count(models), 1)
-    w = walks(edges, steps)
-    bad = cyclic_models(models, edges).select("registry").distinct()
+    g = model_graph(models, edges)
+    per_model = g.filter(F.col("ancestor_id").isNull())
+    bad = per_model.filter(F.col("in_cycle")).select("registry").distinct()
     owned = requests.join(owners, ["registry", "output_name"]).select(
         "registry", "application_id", "model_id"
     )
-    ancestors = owned.join(w, ["registry", "model_id"]).select(
-        "registry", "application_id", F.col("ancestor_id").alias("model_id")
-    )
+    ancestors = owned.join(
+        g.filter(F.col("ancestor_id").isNotNull()).select("registry", "model_id", "ancestor_id"),
+        ["registry", "model_id"],
+    ).select("registry", "application_id", F.col("ancestor_id").alias("model_id"))
     needed = owned.unionByName(ancestors).distinct()
-    depth = w.groupBy("registry", "model_id").agg(F.max("steps").alias("depth"))
     return (
         needed.join(bad, "registry", "left_anti")
-        .join(depth, ["registry", "model_id"], "left")
+        .join(per_model.select("registry", "model_id", "depth"), ["registry", "model_id"], "left")
         .select(
             "registry",
             "application_id",
