@@ -31,6 +31,10 @@ from voltaic.operators.models import IN_PREFIX, X_PREFIX
 
 # Leaves carry at most this many distinct inputs (the forest's maximum depth).
 SLOTS = 5
+ATTRIBUTION_SCHEMA = (
+    "model_id string, building_id string, date date, position int, input_name string, "
+    "input_value double, shap double, base double"
+)
 
 
 @dataclass
@@ -196,11 +200,7 @@ def explain_rows(
                 }
             )
 
-    schema = (
-        "model_id string, building_id string, date date, position int, input_name string, "
-        "input_value double, shap double, base double"
-    )
-    return scaled.mapInPandas(run, schema)
+    return scaled.mapInPandas(run, ATTRIBUTION_SCHEMA)
 
 
 def top_factors(attributions: DataFrame, k: int = 3) -> DataFrame:

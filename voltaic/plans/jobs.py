@@ -743,7 +743,9 @@ def _explained(spark: SparkSession, base_dir: str, registry: str, model_id: str
     if model_id is None:
         model_id = spec.owner("predicted_energy")
         if model_id not in pipelines:
-            model_id = next(m for m in spec.order if m in pipelines)
+            model_id = next((m for m in spec.order if m in pipelines), None)
+    if model_id not in pipelines:
+        return spark.createDataFrame([], explain_ops.ATTRIBUTION_SCHEMA)
     path = trained.filter(
         (F.col("registry") == registry) & (F.col("model_id") == model_id)
     ).first().path
