@@ -10,15 +10,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd, then T or a space, then HH:mm:ss, optional fraction, optional
-# Z or +hh:mm / -hh:mm suffix.
-TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-TIME_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+# Z or +hh:mm / -hh:mm suffix; groups: the date, the time of day.
+TIME_SHAPE = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})?$"
 
 # Optional sign, digits with an optional point (or a leading point), optional
 # exponent.  Rejects nan, inf, 1d, 1,5 and anything else Java would accept.
 NUMBER_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 DOUBLE_MAX = 1.7976931348623157e308
+# White space trimmed from text fields: blank, tab, line feed, vertical tab,
+# form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,7 +29,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Trim white space of any kind (not just blanks) from both ends."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def wall_clock(c: Column | str) -> Column:
@@ -35,10 +37,11 @@ def wall_clock(c: Column | str) -> Column:
 
     A trailing ``Z`` or ``±hh:mm`` is dropped, never applied, so the calendar
     date of a reading never moves.  Text of any other shape, or naming an
-    impossible instant (month 13, hour 99, 30 February), gives NULL.
+    impossible instant (month 13, hour 99, 30 February), gives NULL.  One
+    pattern both checks the shape and rewrites it to ``date time``.
     """
     t = strip_ws(c)
-    local = F.regexp_replace(F.regexp_replace(t, TIME_SUFFIX, ""), "T", " ")
+    local = F.regexp_replace(t, TIME_SHAPE, "$1 $2")
     return F.when(t.rlike(TIME_SHAPE), local.try_cast("timestamp_ntz"))
 
 

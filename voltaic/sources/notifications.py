@@ -32,40 +32,35 @@ FLAT_COLUMNS = [
 ]
 
 
-def _parsed(body: Column) -> Column:
-    """The body as a VARIANT, NULL unless it is one well-formed JSON object."""
-    t = strip_ws(body)
-    v = F.try_parse_json(t)
-    is_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
-    return F.when(is_object & t.startswith("{") & t.endswith("}"), v)
-
-
 def _data(v: Column) -> Column:
     return F.try_variant_get(v, "$.data", "array<variant>")
 
 
 def judge_notifications(notifications: DataFrame) -> DataFrame:
-    """Each delivery with its parsed body and ``reason`` (NULL when accepted).
+    """Each delivery with its parsed body, its ``data`` array and ``reason``.
 
     Reasons, first that holds: ``empty`` (NULL or blank body), ``malformed``
     (not one JSON object), ``no_data`` (``data`` missing, not an array or
-    empty).
+    empty); ``reason`` is NULL for an accepted body.  The body is parsed once
+    into a VARIANT column that later steps reuse; a parsed text that starts
+    with ``{`` is an object.  Accepted rows are selected by the consumers
+    without a row filter on these columns, so the parse is not repeated in a
+    pushed-down filter.
     """
-    body = F.col("body")
-    v = _parsed(body)
-    data = _data(v)
-    reason = (
-        F.when(body.isNull() | (strip_ws(body) == ""), F.lit("empty"))
-        .when(v.isNull(), F.lit("malformed"))
-        .when(F.coalesce(F.size(data), F.lit(0)) < 1, F.lit("no_data"))
+    text = strip_ws(F.col("body"))
+    staged = notifications.withColumn("__text", text).withColumn(
+        "valid_any", F.try_parse_json("__text")
     )
-    return notifications.withColumns(
-        {
-            "parsed": v,
-            "reason": reason,
-            "valid_json": F.try_parse_json(strip_ws(body)).isNotNull(),
-        }
+    parsed = F.when(F.col("__text").startswith("{"), F.col("valid_any"))
+    staged = staged.withColumn("parsed", parsed).withColumn("data", _data(F.col("parsed")))
+    reason = (
+        F.when(F.col("body").isNull() | (F.col("__text") == ""), F.lit("empty"))
+        .when(F.col("parsed").isNull(), F.lit("malformed"))
+        .when(F.coalesce(F.size("data"), F.lit(0)) < 1, F.lit("no_data"))
     )
+    return staged.withColumns(
+        {"reason": reason, "valid_json": F.col("valid_any").isNotNull()}
+    ).drop("__text", "valid_any")
 
 
 def quarantine_notifications(notifications: DataFrame) -> DataFrame:
@@ -85,14 +80,14 @@ def quarantine_notifications(notifications: DataFrame) -> DataFrame:
 
 def _entities(judged: DataFrame) -> DataFrame:
     """One row per data element of an accepted body, with its 0-based position."""
-    return judged.filter(F.col("reason").isNull()).select(
+    return judged.select(
         "delivery_id",
         "tenant",
         "received_at",
         F.coalesce(
             F.try_variant_get("parsed", "$.subscriptionId", "string"), F.lit("unknown")
         ).alias("subscription_id"),
-        F.posexplode(_data(F.col("parsed"))).alias("entity_pos", "entity"),
+        F.posexplode(F.when(F.col("reason").isNull(), F.col("data"))).alias("entity_pos", "entity"),
     )
 
 
@@ -149,9 +144,9 @@ def notification_counts(judged: DataFrame) -> DataFrame:
     element is an error when it carries nothing besides identity, context and
     parent links.
     """
-    types = F.transform(_data(F.col("parsed")), lambda e: F.try_variant_get(e, "$.type", "string"))
+    types = F.transform(F.col("data"), lambda e: F.try_variant_get(e, "$.type", "string"))
     bare = F.transform(
-        _data(F.col("parsed")),
+        F.col("data"),
         lambda e: F.size(
             F.map_filter(
                 F.coalesce(
