@@ -23,11 +23,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltaic.operators.models import IN_PREFIX, X_PREFIX
+from voltaic.operators.models import FittedModel
 
 # Leaves carry at most this many distinct inputs (the forest's maximum depth).
 SLOTS = 5
@@ -158,7 +157,7 @@ def shapley(leaves: LeafTable, x: np.ndarray, n_inputs: int, chunk: int = 128) -
 def explain_rows(
     scored: DataFrame,
     used_col: str,
-    pipeline: PipelineModel,
+    model: FittedModel,
     leaves: LeafTable,
     model_id: str,
     input_names: list[str],
@@ -166,16 +165,16 @@ def explain_rows(
     """Attribution rows for every scored row of one model.
 
     ``used_col`` holds the unscaled input values the model used; the
-    pipeline's own scaling stage turns them into the values the trees split
-    on, inside the JVM, before the Arrow batches reach Python.
+    model's scaling turns them into the values the trees split on, inside
+    the JVM, before the Arrow batches reach Python.
     """
     k = len(input_names)
     frame = scored.select(
         "building_id", "date", F.col(used_col).alias("raw")
     ).filter(F.col("raw").isNotNull())
-    frame = frame.withColumns({f"{IN_PREFIX}{i}": F.col("raw")[i] for i in range(k)})
-    scaled = pipeline.stages[0].transform(frame).select(
-        "building_id", "date", "raw", F.array(*[F.col(f"{X_PREFIX}{i}") for i in range(k)]).alias("x")
+    scaled = frame.select(
+        "building_id", "date", "raw",
+        F.array(*model.scaled([F.col("raw")[i] for i in range(k)])).alias("x"),
     )
     base = leaves.base
 

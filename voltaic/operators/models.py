@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -300,12 +301,38 @@ def input_columns(
     return cols
 
 
-def apply_model(df: DataFrame, pipeline: PipelineModel, inputs: list[Column], out: str) -> DataFrame:
-    """Run a saved model pipeline on ``inputs`` and put its prediction in ``out``."""
-    tmp = {f"{IN_PREFIX}{i}": c for i, c in enumerate(inputs)}
-    scored = pipeline.transform(df.withColumns(tmp))
-    drop = [*tmp, *[f"{X_PREFIX}{i}" for i in range(len(inputs))], "__features"]
-    return scored.withColumnRenamed(PRED_COL, out).drop(*drop)
+@dataclass
+class FittedModel:
+    """A saved model pipeline and its scaling, ready to score rows.
+
+    Scoring builds the forest's feature vector directly from the scaled
+    input expressions and runs only the forest stage, so a chain of models
+    adds one plan node per model.
+    """
+
+    pipeline: PipelineModel
+    means: list[float] | None
+    stds: list[float] | None
+
+    @property
+    def forest(self):
+        return self.pipeline.stages[-1]
+
+    def scaled(self, inputs: list[Column]) -> list[Column]:
+        """The inputs as the trees see them: ``(x - mean) / std`` (std 0 as 1)."""
+        if self.means is None or self.stds is None:
+            return list(inputs)
+        return [
+            (c - F.lit(m)) / F.lit(s if s else 1.0)
+            for c, m, s in zip(inputs, self.means, self.stds)
+        ]
+
+
+def apply_model(df: DataFrame, model: FittedModel, inputs: list[Column], out: str) -> DataFrame:
+    """Run a fitted model on ``inputs`` and put its prediction in ``out``."""
+    vector = array_to_vector(F.array(*model.scaled(inputs)))
+    scored = model.forest.transform(df.withColumn("__features", vector))
+    return scored.withColumnRenamed(PRED_COL, out).drop("__features")
 
 
 def fit_model(train: DataFrame, n_inputs: int, scaled: bool, label: str):
@@ -363,19 +390,25 @@ class TrainedModel:
     mae: float | None
     path: str | None
     token: str | None = None
+    means: list[float] | None = None
+    stds: list[float] | None = None
 
 
-# Fitted pipelines held by this driver process, by saved path and training
+# Fitted models held by this driver process, by saved path and training
 # run; a saved model is loaded once per run instead of once per job.
-_PIPELINES: dict[tuple[str, str], PipelineModel] = {}
+_MODELS: dict[tuple[str, str], FittedModel] = {}
 
 
-def load_pipeline(path: str, token: str | None) -> PipelineModel:
-    """The pipeline saved at ``path`` by training run ``token``."""
+def load_model(path: str, token: str | None, means=None, stds=None) -> FittedModel:
+    """The model saved at ``path`` by training run ``token``."""
     key = (path, token or "")
-    if key not in _PIPELINES:
-        _PIPELINES[key] = PipelineModel.load(path)
-    return _PIPELINES[key]
+    if key not in _MODELS:
+        _MODELS[key] = FittedModel(
+            PipelineModel.load(path),
+            list(means) if means is not None else None,
+            list(stds) if stds is not None else None,
+        )
+    return _MODELS[key]
 
 
 def train_stack(
@@ -423,24 +456,32 @@ def train_stack(
                 *[c.alias(f"{IN_PREFIX}{i}") for i, c in enumerate(inputs)],
                 F.col(st.label).cast("double").alias(st.label),
             )
-            pipeline, _, _ = fit_model(train, len(inputs), spec.models[mid].has_scaler, st.label)
+            pipeline, means, stds = fit_model(
+                train, len(inputs), spec.models[mid].has_scaler, st.label
+            )
             path = f"{model_root}/{model_dir_name(mid)}"
             pipeline.write().overwrite().save(path)
-            _PIPELINES[(path, token)] = pipeline
-            return pipeline, path
+            fitted_model = FittedModel(pipeline, means if stds is not None else None, stds)
+            _MODELS[(path, token)] = fitted_model
+            return fitted_model, path
 
         with ThreadPoolExecutor(max_workers=len(todo)) as pool:
             fitted = list(pool.map(fit_one, todo))
-        for (mid, st, inputs, ok), (pipeline, _) in zip(todo, fitted):
+        for (mid, st, inputs, ok), (model, _) in zip(todo, fitted):
             out = pred_col(mid)
-            frame = apply_model(frame, pipeline, inputs, out)
+            frame = apply_model(frame, model, inputs, out)
             frame = frame.withColumn(out, F.when(ok, F.col(out)))
         staged = f"{stage_root}/level{depth}"
         frame.write.mode("overwrite").parquet(staged)
         frame = spark.read.parquet(staged)
         metrics = level_metrics(frame, [(pred_col(mid), st.label, ok) for mid, st, _, ok in todo])
-        for (mid, st, _, _), (_, path), (r2, mae) in zip(todo, fitted, metrics):
-            results.append(TrainedModel(spec.registry, mid, "trained", st.rows, r2, mae, path, token))
+        for (mid, st, _, _), (model, path), (r2, mae) in zip(todo, fitted, metrics):
+            results.append(
+                TrainedModel(
+                    spec.registry, mid, "trained", st.rows, r2, mae, path, token,
+                    model.means, model.stds,
+                )
+            )
             available.add(mid)
     return results
 
@@ -471,13 +512,15 @@ def level_metrics(frame: DataFrame, models: list[tuple[str, str, Column]]) -> li
 
 def trained_table(spark, trained: list[TrainedModel]) -> DataFrame:
     rows = [
-        (t.registry, t.model_id, t.status, t.training_samples, t.r2, t.mae, t.path, t.token)
+        (t.registry, t.model_id, t.status, t.training_samples, t.r2, t.mae, t.path, t.token,
+         t.means, t.stds)
         for t in trained
     ]
     return spark.createDataFrame(
         rows,
         "registry string, model_id string, status string, training_samples bigint, "
-        "r2 double, mae double, path string, token string",
+        "r2 double, mae double, path string, token string, means array<double>, "
+        "stds array<double>",
     )
 
 

@@ -18,12 +18,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.operators.features import FEATURE_TABLE_COLUMNS
-from voltaic.operators.models import RegistrySpec, apply_model, pred_col
+from voltaic.operators.models import FittedModel, RegistrySpec, apply_model, pred_col
 
 # Domain default of each input name when neither a live nor a last-known
 # value exists; any name not listed defaults to 0.
@@ -230,7 +229,7 @@ def info_col(model_id: str) -> str:
 def score_filled(
     filled: DataFrame,
     plan: ScorePlan,
-    pipelines: dict[str, PipelineModel],
+    pipelines: dict[str, FittedModel],
     predict: bool = True,
     columns: list[str] = FEATURE_TABLE_COLUMNS,
 ) -> DataFrame:
@@ -398,7 +397,7 @@ def fallback_summary(frame: DataFrame, plan: ScorePlan) -> DataFrame:
 def score(
     features: DataFrame,
     plan: ScorePlan,
-    pipelines: dict[str, PipelineModel],
+    pipelines: dict[str, FittedModel],
     history: DataFrame | None = None,
     predict: bool = True,
 ) -> DataFrame:

@@ -13,7 +13,6 @@ import datetime as dt
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -593,9 +592,9 @@ def record_model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 
-def _pipelines(trained: DataFrame, registry: str) -> dict[str, PipelineModel]:
+def _pipelines(trained: DataFrame, registry: str) -> dict[str, model_ops.FittedModel]:
     rows = trained.filter((F.col("registry") == registry) & (F.col("status") == "trained")).collect()
-    return {r.model_id: model_ops.load_pipeline(r.path, r.token) for r in rows}
+    return {r.model_id: model_ops.load_model(r.path, r.token, r.means, r.stds) for r in rows}
 
 
 def _scored(

@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from voltaic.operators import scoring as score_ops
+from voltaic.operators.models import FittedModel
 from voltaic.operators.features import FEATURE_TABLE_COLUMNS
 from voltaic.sources import notifications as note_src
 from voltaic.streaming.sinks import batch_sink, latest_per_key, read_batches, write_batch
@@ -211,7 +211,7 @@ def carry_fill(names: list[str], columns: list[str] = FEATURE_TABLE_COLUMNS):
 def start_stream_score(
     features: DataFrame,
     plan: score_ops.ScorePlan,
-    pipelines: dict[str, PipelineModel],
+    pipelines: dict[str, FittedModel],
     out_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
