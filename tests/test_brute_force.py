@@ -145,6 +145,8 @@ def test_written_logs(spark, sf):
         has_unit = any(r.unit is not None for r in mine)
         assert lines[0] == f"entity_id,{prop},observedAt" + (",unit" if has_unit else "")
         assert len(lines) == len(mine) + 1
+        times = [line.split(",")[2] for line in lines[1:]]
+        assert times == sorted(times)
 
 
 def test_replay_brute_force(spark, sf):

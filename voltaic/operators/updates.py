@@ -121,11 +121,18 @@ def _snapshots(readings: DataFrame, manifest: DataFrame, initial: DataFrame) ->
     """For each update, every property of its entity at its latest value.
 
     An as-of lookup without a range join: update rows (sources) and the
-    (update, sibling property) requests (targets) are stacked and clustered by
-    series (building, entity, property); within a series, sorted by arrival
-    with a source before a target at the same arrival, the last source so far
-    is the sibling's value as of that update.  The seed value of a series is a
-    source that sorts first.  Groups are single series, never a building.
+    (update, sibling property) requests (targets) are stacked per series
+    (building, entity, property); sorted by arrival, with a source before a
+    target at the same arrival, the last source so far is the sibling's value
+    as of that update.  The seed value of a series is a source that sorts
+    first.
+
+    So that one busy series never lands in a single task, each series is cut
+    into hourly buckets of arrival time and the lookup runs in three steps:
+    the last source of every bucket (a partial aggregate), the state carried
+    into each bucket from the buckets before it (a window over one row per
+    series and hour), and the lookup inside each bucket, seeded with that
+    carried state.
     """
     series = manifest.select("building_id", "entity_id", "property").distinct()
     sources = readings.select(
@@ -176,14 +183,46 @@ def _snapshots(readings: DataFrame, manifest: DataFrame, initial: DataFrame) ->
             "entity_type",
         )
     )
+    stacked = sources.unionByName(seeds).unionByName(targets).withColumn(
+        "bucket", F.datediff(F.to_date("observed_at"), F.lit("1970-01-01")) * 24 + F.hour("observed_at")
+    )
+    series = ["building_id", "entity_id", "property"]
+    source = F.when(
+        F.col("kind") == 0, F.struct(*[F.col(c) for c in ARRIVAL], F.col("state").alias("state"))
+    )
+    per_bucket = stacked.groupBy(*series, "bucket").agg(F.max(source).alias("last"))
+    before = (
+        Window.partitionBy(*series)
+        .orderBy(F.col("bucket").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = (
+        per_bucket.select(
+            *series, "bucket", F.last(F.col("last.state"), ignorenulls=True).over(before).alias("state")
+        )
+        .filter(F.col("state").isNotNull() & F.col("bucket").isNotNull())
+        .select(
+            *series,
+            F.lit(None).cast("timestamp_ntz").alias("observed_at"),
+            F.lit(None).cast("string").alias("file_path"),
+            F.lit(None).cast("int").alias("line_no"),
+            F.lit(-1).alias("kind"),
+            "state",
+            F.lit(None).cast("string").alias("update_file_path"),
+            F.lit(None).cast("int").alias("update_line_no"),
+            F.lit(None).cast("string").alias("update_property"),
+            F.lit(None).cast("string").alias("entity_type"),
+            "bucket",
+        )
+    )
     w = (
-        Window.partitionBy("building_id", "entity_id", "property")
+        Window.partitionBy(*series, "bucket")
         .orderBy(*[F.col(c).asc_nulls_first() for c in ARRIVAL], "kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    stacked = sources.unionByName(seeds).unionByName(targets)
     return (
-        stacked.withColumn("asof", F.last("state", ignorenulls=True).over(w))
+        stacked.unionByName(carried)
+        .withColumn("asof", F.last("state", ignorenulls=True).over(w))
         .filter(F.col("kind") == 1)
         .select(
             "update_file_path",

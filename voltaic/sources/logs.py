@@ -94,17 +94,19 @@ def write_property_logs(
 
     ``mode="fresh"`` replaces the logs of the buildings and properties being
     written and keeps all others (dynamic partition overwrite);
-    ``mode="append"`` adds lines to what is there.  Each log is one file: the
-    lines are clustered by (building, property) and sorted header first, then
-    by time.  Returns, per written log, the readings written and their range.
+    ``mode="append"`` adds lines to what is there.  Each log is one folder
+    whose part files, read in name order, give the header and then the lines
+    in time order: the lines are range-partitioned on (building, log, header
+    first, time), so a log of any size is split over many tasks in
+    contiguous time ranges instead of landing in one task.  Returns, per
+    written log, the readings written and their range.
     """
     lines = log_lines(readings, seq)
     if mode == "append":
         lines = lines.filter(F.col("part") == 1)
     spark = readings.sparkSession
-    ordered = lines.repartition("building_id", "log_name").sortWithinPartitions(
-        "building_id", "log_name", "part", "sort_time", "sort_seq"
-    )
+    order = ["building_id", "log_name", "part", "sort_time", "sort_seq"]
+    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = ordered.select("building_id", "log_name", "line").write.partitionBy(
         "building_id", "log_name"
     )
