@@ -364,6 +364,19 @@ FROM series_files m LEFT JOIN c ON c.file_path = m.file_path
 GROUP BY m.file_path, m.building_id, m.entity_id, m.property
 """
 
+INGEST_ROLLUP_SQL = f"""
+WITH c AS ({_CLASSIFIED})
+SELECT CASE grouping(building_id, entity_id, property) WHEN 0 THEN 'series' WHEN 1 THEN 'entity'
+            WHEN 3 THEN 'building' ELSE 'fleet' END AS level,
+       building_id, entity_id, property,
+       count(*) AS lines,
+       count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       min(observed_at) FILTER (WHERE reason IS NULL) AS first_at,
+       max(observed_at) FILTER (WHERE reason IS NULL) AS last_at,
+       count(*) FILTER (WHERE reason IS NULL) / count(*) AS accepted_share
+FROM c GROUP BY ROLLUP (building_id, entity_id, property)
+"""
+
 EARLIEST_READINGS_SQL = f"""
 SELECT * FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY building_id ORDER BY observed_at, file_path, line_no)
@@ -482,6 +495,7 @@ STATEMENTS = {
     "unmatched_export_files": UNMATCHED_EXPORT_FILES_SQL,
     "export_ingest_summary": EXPORT_INGEST_SUMMARY_SQL,
     "earliest_readings": EARLIEST_READINGS_SQL,
+    "ingest_rollup": INGEST_ROLLUP_SQL,
     "initial_entity_state": INITIAL_ENTITY_STATE_SQL,
     "current_state": CURRENT_STATE_SQL,
     "exports_to_daily": EXPORTS_TO_DAILY_SQL,

@@ -111,6 +111,13 @@ def export_ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def ingest_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines and accepted readings per series, entity, building and fleet."""
+    return export_src.ingest_rollup(
+        read_table(spark, base_dir, "meter_exports"), read_table(spark, base_dir, "series_files")
+    )
+
+
 # ---------------------------------------------------------------- daily
 
 

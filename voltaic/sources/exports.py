@@ -176,3 +176,38 @@ def export_ingest_summary(exports: DataFrame, manifest: DataFrame) -> DataFrame:
         "last_at",
         F.try_divide(accepted.cast("double"), F.nullif(lines, F.lit(0))).alias("accepted_share"),
     )
+
+
+def ingest_rollup(exports: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Lines and accepted readings per series, with entity, building and fleet totals.
+
+    One rollup over (building, entity, property) with partial aggregation;
+    ``level`` names the grain of each row (``series``, ``entity``,
+    ``building`` or ``fleet``).
+    """
+    lines = classify_export_lines(exports, manifest)
+    ok = F.col("reason").isNull()
+    rolled = lines.rollup("building_id", "entity_id", "property").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(ok).alias("accepted"),
+        F.min(F.when(ok, F.col("observed_at"))).alias("first_at"),
+        F.max(F.when(ok, F.col("observed_at"))).alias("last_at"),
+        F.grouping_id().alias("gid"),
+    )
+    level = (
+        F.when(F.col("gid") == 0, F.lit("series"))
+        .when(F.col("gid") == 1, F.lit("entity"))
+        .when(F.col("gid") == 3, F.lit("building"))
+        .otherwise(F.lit("fleet"))
+    )
+    return rolled.select(
+        level.alias("level"),
+        "building_id",
+        "entity_id",
+        "property",
+        F.col("lines").cast("bigint").alias("lines"),
+        F.col("accepted").cast("bigint").alias("accepted"),
+        "first_at",
+        "last_at",
+        (F.col("accepted") / F.col("lines")).alias("accepted_share"),
+    )
