@@ -133,3 +133,29 @@ def test_labels(spark):
         "predicted_humidity": "46.1%", "predicted_co2": "460 PPM", "anomaly_score": "ANOMALY (0.75)",
         "air_quality_index": "0.500", "predicted_temperature": None,
     }
+
+
+def test_notification_stream_scores_equal_batch(spark, big):
+    from voltaic.operators import daily as daily_ops
+    from voltaic.operators import features as feature_ops
+    from voltaic.sources import notifications as notes
+
+    got = streams.notifications_stream_to_scores(spark, big)
+    spec = jobs.registry_specs(spark, big)["primary"]
+    models = jobs._pipelines(jobs.stored_trained(spark, big), "primary")
+    plan = score_ops.plan_scoring(spec, None, models)
+    flat = notes.readings_from_notifications(
+        notes.flatten_notifications(spark.read.parquet(f"{big}/notifications.parquet"))
+    )
+    features = feature_ops.feature_table(daily_ops.daily_from_readings(flat, ["delivery_id", "entity_pos"]))
+    want = score_ops.scored_rows(score_ops.score(features, plan, models), plan)
+    keys = ["registry", "building_id", "date", "output_name"]
+    joined = want.alias("a").join(got.alias("b"), keys, "full")
+    bad = joined.filter(
+        F.col("a.model_id").isNull() | F.col("b.model_id").isNull()
+        | ~F.col("a.status").eqNullSafe(F.col("b.status"))
+        | ~F.col("a.fallbacks").eqNullSafe(F.col("b.fallbacks"))
+        | (F.abs(F.col("a.value") - F.col("b.value")) > 1e-9)
+        | (F.col("a.value").isNull() != F.col("b.value").isNull())
+    )
+    assert bad.count() == 0
