@@ -127,3 +127,11 @@ def test_daily_stream_with_short_delay_only_loses_late_rows(spark, bodies):
     full = daily_ops.last_reading_per_day(flat, ["delivery_id", "entity_pos"])
     keys = ["building_id", "entity_id", "property", "date"]
     assert got.join(full, keys, "left_anti").count() == 0
+
+
+def test_entity_snapshot_stream_equals_batch(spark, data_dir):
+    from voltaic.plans import jobs, streams
+
+    small = os.path.join(data_dir, "sf0.001")
+    got = streams.stream_entity_snapshots(spark, small)
+    assert_same_rows(got, jobs.entity_snapshots(spark, small).toPandas(), "snapshots")

@@ -17,6 +17,7 @@ from voltaic.operators import daily as daily_ops
 from voltaic.operators import features as feature_ops
 from voltaic.operators import scoring as score_ops
 from voltaic.plans import jobs
+from voltaic.sources import exports as export_src
 from voltaic.storage import read_table
 from voltaic.streaming import ingest, stateful
 from voltaic.streaming.sinks import dropped_by_watermark, run
@@ -133,3 +134,18 @@ def notifications_stream_to_scores(spark: SparkSession, base_dir: str, registry:
     return stateful.read_notification_scores(spark, out).filter(
         F.col("output_name").isin(plan.outputs)
     )
+
+
+def stream_entity_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export lines streamed into whole-entity snapshots, one per update.
+
+    Every series starts from its first valid export value; per-entity state
+    carries current values between micro-batches.
+    """
+    readings = export_src.load_meter_exports(
+        landing_stream(spark, base_dir, "meter_exports"), read_table(spark, base_dir, "series_files")
+    )
+    seeds = jobs.initial_entity_state(spark, base_dir)
+    out, ckpt = _paths(spark, base_dir, "entity_snapshots")
+    run(stateful.start_entity_snapshots(readings, seeds, out, ckpt))
+    return stateful.read_entity_snapshots(spark, out)
