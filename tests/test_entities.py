@@ -119,3 +119,14 @@ def test_delete_twice_is_the_same(spark, sf):
                                      ids=["urn:ngsi-ld:Room:Kitchen", "nope"], types=["Sensor"])
     assert sorted(once.collect()) == sorted(twice.collect())
     assert once.filter("entity_type = 'Sensor' OR entity_id = 'urn:ngsi-ld:Room:Kitchen'").count() == 0
+
+
+def test_store_versions_are_new_folders(spark, sf):
+    from voltaic.storage import latest_version
+
+    first = jobs.merge_state_into_docs(spark, sf)
+    second = jobs.merge_state_into_docs(spark, sf)
+    base = jobs._stage(spark, sf, "store_after_merge")
+    newest = latest_version(spark, base)
+    assert newest is not None and sorted(first.collect()) == sorted(second.collect())
+    assert sorted(spark.read.parquet(newest).collect()) == sorted(second.collect())

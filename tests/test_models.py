@@ -159,3 +159,13 @@ def test_notification_stream_scores_equal_batch(spark, big):
         | (F.col("a.value").isNull() != F.col("b.value").isNull())
     )
     assert bad.count() == 0
+
+
+def test_chain_resumes_from_written_stages(spark, data_dir):
+    sf = os.path.join(data_dir, "sf0.01")
+    first = jobs.logs_to_scores(spark, sf, run_id="resume-check")
+    marker = jobs._stage(spark, sf, "chain/resume-check/features") + "/_SUCCESS"
+    stamp = os.path.getmtime(marker)
+    second = jobs.logs_to_scores(spark, sf, run_id="resume-check")
+    assert os.path.getmtime(marker) == stamp
+    assert sorted(first.collect()) == sorted(second.collect())

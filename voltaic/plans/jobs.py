@@ -30,7 +30,7 @@ from voltaic.sources import logs as log_src
 from voltaic.sources import notifications as note_src
 from voltaic.sources import registry as registry_src
 from voltaic import __version__
-from voltaic.storage import fingerprint, read_table, stage_path, write_parquet
+from voltaic.storage import fingerprint, read_table, stage_path, write_parquet, write_version
 
 
 INPUT_TABLES = [
@@ -341,7 +341,7 @@ def verify_relationships(spark: SparkSession, base_dir: str, strict: bool = Fals
 
 def insert_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """The store after inserting seeded entities it lacks, written as a new version."""
-    return write_parquet(
+    return write_version(
         entity_ops.insert_entities(_seed(spark, base_dir), _latest(spark, base_dir)),
         _stage(spark, base_dir, "store_after_insert"),
     )
@@ -351,7 +351,7 @@ def delete_entities(
     spark: SparkSession, base_dir: str, ids: tuple = (), types: tuple = ()
 ) -> DataFrame:
     """The store after deleting ``ids`` and ``types``, written as a new version."""
-    return write_parquet(
+    return write_version(
         entity_ops.delete_entities(_latest(spark, base_dir), ids, types),
         _stage(spark, base_dir, "store_after_delete"),
     )
@@ -381,7 +381,7 @@ def entity_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_state_into_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored documents with current values upserted, written as a new version."""
     merged = entity_ops.merge_state_into_docs(_latest(spark, base_dir), _state(spark, base_dir))
-    return write_parquet(merged, _stage(spark, base_dir, "store_after_merge"))
+    return write_version(merged, _stage(spark, base_dir, "store_after_merge"))
 
 
 def parse_entity_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -584,7 +584,7 @@ def record_model_metrics_from(spark: SparkSession, base_dir: str, trained: DataF
     regs, models, _, _ = _catalog(spark, base_dir)
     out = model_ops.record_metrics(regs, trained, models)
     written = write_parquet(out, _stage(spark, base_dir, "registry_with_metrics"))
-    write_parquet(
+    write_version(
         written.select("registry", "document").dropDuplicates(["registry"]),
         _stage(spark, base_dir, "registry_versions"),
     )

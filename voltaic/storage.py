@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,3 +75,32 @@ def fingerprint(spark: SparkSession, base_dir: str, names: list[str]) -> str:
             st = files.next()
             entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()
+
+
+def write_version(df: DataFrame, base: str) -> DataFrame:
+    """Write ``df`` as a new version below ``base`` and return it read back.
+
+    Each call writes a fresh ``version=<n>`` folder, never touching earlier
+    ones; readers take the newest version that carries Spark's ``_SUCCESS``
+    marker (:func:`latest_version`), so a version becomes visible only once
+    it is complete and a failed write leaves the previous one current.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = os.path.join(base, f"version={version}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """Path of the newest complete version below ``base``, if any."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = []
+    for st in fs.listStatus(root):
+        p = st.getPath()
+        if p.getName().startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+            done.append(p.toString())
+    return max(done) if done else None
