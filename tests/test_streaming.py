@@ -135,3 +135,27 @@ def test_entity_snapshot_stream_equals_batch(spark, data_dir):
     small = os.path.join(data_dir, "sf0.001")
     got = streams.stream_entity_snapshots(spark, small)
     assert_same_rows(got, jobs.entity_snapshots(spark, small).toPandas(), "snapshots")
+
+
+def test_notification_scores_stream_in_rounds(spark, sf, bodies):
+    from voltaic.operators import daily as daily_ops
+    from voltaic.operators import features as feature_ops
+    from voltaic.operators import scoring as score_ops
+    from voltaic.plans import jobs
+
+    spec = jobs.registry_specs(spark, sf)["primary"]
+    models = jobs._pipelines(jobs.stored_trained(spark, sf), "primary")
+    plan = score_ops.plan_scoring(spec, None, models)
+
+    def rescore(days):
+        features = feature_ops.feature_table(daily_ops.keep_powered(days))
+        return score_ops.scored_rows(score_ops.score(features, plan, models), plan)
+
+    got = two_rounds(
+        spark, bodies, "delivery_id",
+        lambda s, o, c: stateful.start_notification_scores(s, rescore, o, c),
+        stateful.read_notification_scores, tempfile.mkdtemp(dir="/tmp"),
+    )
+    flat = notes.readings_from_notifications(notes.flatten_notifications(bodies))
+    days = daily_ops.wide_days_from_readings(flat, ["delivery_id", "entity_pos"])
+    assert_same_rows(got, rescore(days).toPandas(), "scores")

@@ -155,16 +155,16 @@ def _kind_mean(kind: str) -> Column:
     return F.sum(F.when(hit, F.col("total"))) / F.sum(F.when(hit, F.col("n")))
 
 
-def _fold(stats: DataFrame) -> DataFrame:
-    """Fold (building, day, kind, label) sums and counts into the wide table.
+def wide_days(stats: DataFrame) -> DataFrame:
+    """Fold (building, day, kind, label) sums and counts into wide day rows.
 
     Device means are sum / count per name, room means likewise, and the
     building-wide mean is total sum / total count over all sensors of the
-    measure; ``total_power`` sums every device name's mean.  The input is
-    hashed on ``building_id`` alone, so the fold, the has-power check and every
-    later per-building window (outliers, features) reuse that one exchange.
-    Buildings without any active-power row give no rows; missing cells stay
-    NULL; ``total_power`` is 0 when no device reported.
+    measure; ``total_power`` sums every device name's mean (0 when no device
+    reported); ``day_has_power`` marks days with an active-power reading.
+    The input is hashed on ``building_id`` alone, so the fold, the has-power
+    check and every later per-building window (outliers, features) reuse
+    that one exchange.
     """
     aggs = [_mean_of("power", d).alias(f"{d}_power") for d in DEVICES]
     for measure in MEASURES.values():
@@ -173,18 +173,34 @@ def _fold(stats: DataFrame) -> DataFrame:
     is_power = F.col("kind") == "power"
     aggs.append(F.sum(F.when(is_power, F.col("total") / F.col("n"))).alias("power_sum"))
     aggs.append(F.max(is_power).alias("day_has_power"))
-    wide = (
+    return (
         stats.repartition("building_id")
         .groupBy("building_id", "date")
         .agg(*aggs)
-        .withColumn(
-            "building_has_power",
-            F.max("day_has_power").over(Window.partitionBy("building_id")),
-        )
-        .filter(F.col("building_has_power"))
         .withColumn("total_power", F.coalesce(F.col("power_sum"), F.lit(0.0)))
+        .drop("power_sum")
+    )
+
+
+def keep_powered(days: DataFrame) -> DataFrame:
+    """The daily table from wide day rows: buildings with any active-power day,
+    calendar fields added.  Missing cells stay NULL."""
+    flagged = days.withColumn(
+        "building_has_power", F.max("day_has_power").over(Window.partitionBy("building_id"))
+    ).filter(F.col("building_has_power"))
+    return with_calendar(flagged).select(*DAILY_COLUMNS)
+
+
+def _fold(stats: DataFrame) -> DataFrame:
+    return keep_powered(wide_days(stats))
+
+
+def wide_days_from_readings(readings: DataFrame, tiebreak: Sequence[str]) -> DataFrame:
+    """Readings to wide day rows, before the per-building power check."""
+    last = last_reading_per_day(
+        readings.filter(F.col("property").isin([POWER_PROPERTY, *MEASURES])), tiebreak
     )
-    return with_calendar(wide).select(*DAILY_COLUMNS)
+    return wide_days(_label_stats(last))
 
 
 def daily_table_from_last(last: DataFrame) -> DataFrame:

@@ -119,9 +119,8 @@ def notifications_stream_to_scores(spark: SparkSession, base_dir: str, registry:
     pipelines = jobs._pipelines(jobs.stored_trained(spark, base_dir), registry)
     plan = score_ops.plan_scoring(spec, None, pipelines)
 
-    def rescore(readings: DataFrame) -> DataFrame:
-        daily = daily_ops.daily_from_readings(readings, ["delivery_id", "entity_pos"])
-        features = feature_ops.feature_table(daily)
+    def rescore(days: DataFrame) -> DataFrame:
+        features = feature_ops.feature_table(daily_ops.keep_powered(days))
         frame = score_ops.score(features, plan, pipelines)
         return score_ops.scored_rows(frame, plan)
 

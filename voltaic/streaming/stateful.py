@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from voltaic.operators import daily as daily_ops
 from voltaic.operators import scoring as score_ops
 from voltaic.operators.models import FittedModel
 from voltaic.operators.features import FEATURE_TABLE_COLUMNS
@@ -256,43 +257,74 @@ def start_notification_scores(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Land readings from notifications and re-score the buildings they touch.
-
-    Per micro-batch: rejected bodies go to ``quarantine``, readings are
-    appended to ``readings``; then every building with new readings is
-    rebuilt from all its landed readings by ``rescore`` (readings to scored
-    rows: daily roll-up, features, models), and its scores replace the
-    building's partition of ``scores``.  A late reading thus re-scores its
-    day and the days after it.  Replaying a batch rewrites the same files and
-    partitions, so restarts neither lose nor double rows.
+    """Land readings from notifications and re-score the days they touch.
+
+    Per micro-batch: rejected bodies go to ``quarantine``; readings are
+    appended to ``readings`` (partitioned by date); the (building, date)
+    pairs with new readings are rolled up again from all their landed
+    readings (date partitions are pruned to the touched ones) and replace
+    those days in the building's stored wide day rows (``days``); then
+    ``rescore`` (day rows to scored rows: power check, features, models)
+    runs over the touched buildings' day rows, which are one row per day,
+    and its result replaces the buildings' partitions of ``scores``.  A late
+    reading thus re-scores its day and the days after it, while raw readings
+    are re-read only for touched days.  Replaying a batch rewrites the same
+    files and partitions, so restarts neither lose nor double rows.
     """
 
+    def overwrite_buildings(df: DataFrame, path: str) -> None:
+        spark = df.sparkSession
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            df.write.mode("overwrite").partitionBy("building_id").parquet(path)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
         try:
             write_batch(note_src.quarantine_notifications(batch), f"{out_dir}/quarantine", batch_id)
             flat = note_src.readings_from_notifications(note_src.flatten_notifications(batch))
-            write_batch(flat, f"{out_dir}/readings", batch_id)
-            touched = read_batches(spark, f"{out_dir}/readings", FLAT).filter(
-                F.col("batch_id") == batch_id
-            ).select("building_id").distinct()
-            history = read_batches(spark, f"{out_dir}/readings", FLAT).join(
-                touched, "building_id", "left_semi"
-            )
-            scored = rescore(history.drop("batch_id"))
-            previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            try:
-                scored.write.mode("overwrite").partitionBy("building_id").parquet(f"{out_dir}/scores")
-            finally:
-                spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            write_batch(flat.withColumn("date", F.to_date("observed_at")), f"{out_dir}/readings", batch_id, ["date"])
         finally:
             batch.unpersist()
+        landed = read_batches(spark, f"{out_dir}/readings", FLAT + ", date date")
+        touched = landed.filter(F.col("batch_id") == batch_id).select("building_id", "date").distinct()
+        history = landed.join(F.broadcast(touched), ["building_id", "date"], "left_semi")
+        recomputed = daily_ops.wide_days_from_readings(
+            history.drop("batch_id", "date"), ["delivery_id", "entity_pos"]
+        )
+        buildings = touched.select("building_id").distinct()
+        days_path = f"{out_dir}/days"
+        if _exists(spark, days_path):
+            kept = (
+                spark.read.parquet(days_path)
+                .join(buildings, "building_id", "left_semi")
+                .join(touched, ["building_id", "date"], "left_anti")
+            )
+            new_days = kept.unionByName(recomputed)
+        else:
+            new_days = recomputed
+        staged = write_batch_and_read(new_days, f"{out_dir}/days_staged", batch_id)
+        overwrite_buildings(staged, days_path)
+        overwrite_buildings(rescore(staged), f"{out_dir}/scores")
 
     return _start(notifications, write, checkpoint, trigger)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
+def write_batch_and_read(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write a batch's intermediate table and read it back (cuts the lineage)."""
+    write_batch(df, path, batch_id)
+    return df.sparkSession.read.parquet(f"{path}/batch_id={batch_id}")
+
+
 FLAT = (
     "delivery_id bigint, entity_pos int, property string, building_id string, entity_id string, "
     "entity_type string, value double, observed_at timestamp_ntz, unit string, subscription_id string"
