@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,10 @@ INPUT_TABLES = [
 
 # Session setting naming a run; runs with different ids never share products.
 RUN_ID_CONF = "voltaic.run.id"
+# Input listings are reused for this long within one driver process, so the
+# many stage paths of one job cost one listing of the input tables.
+SCOPE_TTL_SECONDS = 60.0
+_SCOPES: dict[tuple[str, str], tuple[str, float]] = {}
 
 
 def _scope(spark: SparkSession, base_dir: str) -> str:
@@ -52,13 +57,15 @@ def _scope(spark: SparkSession, base_dir: str) -> str:
     for another run are never mistaken for current ones; a rerun with the
     same id resumes from what the earlier attempt completed.
     """
-    parts = [
-        base_dir.rstrip("/"),
-        __version__,
-        spark.conf.get(RUN_ID_CONF, ""),
-        fingerprint(spark, base_dir, INPUT_TABLES),
-    ]
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    run_id = spark.conf.get(RUN_ID_CONF, "")
+    key = (base_dir.rstrip("/"), run_id)
+    cached = _SCOPES.get(key)
+    if cached is not None and time.monotonic() - cached[1] < SCOPE_TTL_SECONDS:
+        return cached[0]
+    parts = [key[0], __version__, run_id, fingerprint(spark, base_dir, INPUT_TABLES)]
+    scope = hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    _SCOPES[key] = (scope, time.monotonic())
+    return scope
 
 
 def _stage(spark: SparkSession, base_dir: str, name: str) -> str:
