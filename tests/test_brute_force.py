@@ -43,7 +43,7 @@ def number(v):
     return None
 
 
-def judge(body):
+def classify(body):
     if body is None or body.strip(WS) == "":
         return "empty", None
     try:
@@ -71,7 +71,7 @@ def deliveries(spark, sf):
 def test_quarantine_and_flatten(spark, sf, deliveries):
     want_q, want_f = {}, {}
     for d in deliveries:
-        reason, doc = judge(d.body)
+        reason, doc = classify(d.body)
         if reason:
             want_q[d.delivery_id] = reason
             continue
@@ -104,7 +104,7 @@ def test_stats(spark, sf, deliveries):
     for d in deliveries:
         w = want.setdefault(d.tenant, [0, 0, 0, 0])
         w[0] += 1
-        reason, doc = judge(d.body)
+        reason, doc = classify(d.body)
         if reason in ("empty", "malformed"):
             w[3] += 1
             continue

@@ -1,4 +1,7 @@
-"""Tree Shapley values against a brute-force enumeration of coalitions."""
+"""Tree Shapley values against a brute-force enumeration of coalitions.
+
+The one-split tree and the random training rows are made up for the test.
+"""
 
 from __future__ import annotations
 

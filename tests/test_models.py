@@ -1,4 +1,7 @@
-"""Training statuses, the shared split, fallbacks, scoring laws and metrics."""
+"""Training statuses, the shared split, fallbacks, scoring laws and metrics.
+
+Small frames built here are made up for the test.
+"""
 
 from __future__ import annotations
 

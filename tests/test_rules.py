@@ -1,4 +1,7 @@
-"""Hand-made cases for parsing, the daily roll-up, features and cleaning."""
+"""Hand-made cases for parsing, the daily roll-up, features and cleaning.
+
+All rows below are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -53,7 +53,7 @@ def value_header_ok(entity_type: Column, name: Column, value_column: Column, hea
 
 
 def classify_export_lines(exports: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Join export lines to their manifest rows and judge each line.
+    """Join export lines to their manifest rows and classify each line.
 
     Lines of files the manifest does not list are dropped.  ``reason`` is NULL
     for a valid reading, else the first failing check: ``bad_header``,

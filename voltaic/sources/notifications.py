@@ -36,7 +36,7 @@ def _data(v: Column) -> Column:
     return F.try_variant_get(v, "$.data", "array<variant>")
 
 
-def judge_notifications(notifications: DataFrame) -> DataFrame:
+def classify_notifications(notifications: DataFrame) -> DataFrame:
     """Each delivery with its parsed body, its ``data`` array and ``reason``.
 
     Reasons, first that holds: ``empty`` (NULL or blank body), ``malformed``
@@ -66,7 +66,7 @@ def judge_notifications(notifications: DataFrame) -> DataFrame:
 def quarantine_notifications(notifications: DataFrame) -> DataFrame:
     """Deliveries that can not be processed, with the first failing reason."""
     return (
-        judge_notifications(notifications)
+        classify_notifications(notifications)
         .filter(F.col("reason").isNotNull())
         .select(
             "delivery_id",
@@ -78,9 +78,9 @@ def quarantine_notifications(notifications: DataFrame) -> DataFrame:
     )
 
 
-def _entities(judged: DataFrame) -> DataFrame:
+def _entities(classified: DataFrame) -> DataFrame:
     """One row per data element of an accepted body, with its 0-based position."""
-    return judged.select(
+    return classified.select(
         "delivery_id",
         "tenant",
         "received_at",
@@ -101,7 +101,7 @@ def _variant_number(v: Column) -> Column:
 
 def flatten_notifications(notifications: DataFrame) -> DataFrame:
     """One reading per entity property with a non-empty ``observedAt``."""
-    entities = _entities(judge_notifications(notifications)).select(
+    entities = _entities(classify_notifications(notifications)).select(
         "delivery_id",
         "tenant",
         "subscription_id",
@@ -137,7 +137,7 @@ def flatten_notifications(notifications: DataFrame) -> DataFrame:
     )
 
 
-def notification_counts(judged: DataFrame) -> DataFrame:
+def notification_counts(classified: DataFrame) -> DataFrame:
     """Per delivery: 1 notification, device and sensor updates, and errors.
 
     A delivery is an error when its body is NULL, blank or not JSON; a data
@@ -160,7 +160,7 @@ def notification_counts(judged: DataFrame) -> DataFrame:
     )
     accepted = F.col("reason").isNull()
     bad_body = F.col("reason").isin("empty", "malformed") & ~F.col("valid_json")
-    return judged.select(
+    return classified.select(
         "tenant",
         F.when(accepted, F.size(F.filter(types, lambda t: t == "EnergyDevice"))).otherwise(0).alias(
             "device_updates"
@@ -181,7 +181,7 @@ def notification_stats(notifications: DataFrame) -> DataFrame:
     Per-delivery counts are summed map-side, so a tenant with a third of all
     deliveries still sends one partial row per task through the shuffle.
     """
-    counts = notification_counts(judge_notifications(notifications))
+    counts = notification_counts(classify_notifications(notifications))
     return counts.groupBy("tenant").agg(
         F.count(F.lit(1)).alias("notifications"),
         F.sum("device_updates").cast("bigint").alias("device_updates"),
@@ -192,12 +192,12 @@ def notification_stats(notifications: DataFrame) -> DataFrame:
 
 def notification_ids(notifications: DataFrame) -> DataFrame:
     """Accepted deliveries whose top-level ``id`` is a non-empty string."""
-    judged = judge_notifications(notifications).filter(F.col("reason").isNull())
+    classified = classify_notifications(notifications).filter(F.col("reason").isNull())
     nid = F.when(
         F.schema_of_variant(F.try_variant_get("parsed", "$.id", "variant")) == "STRING",
         F.try_variant_get("parsed", "$.id", "string"),
     )
-    return judged.select(
+    return classified.select(
         "tenant",
         nid.alias("notification_id"),
         "delivery_id",

@@ -128,7 +128,7 @@ def start_notification_stats(
     Update mode emits only the tenants a batch changed; the sink upserts
     them by batch id.
     """
-    counts = note_src.notification_counts(note_src.judge_notifications(notifications))
+    counts = note_src.notification_counts(note_src.classify_notifications(notifications))
     totals = counts.groupBy("tenant").agg(
         F.count(F.lit(1)).alias("notifications"),
         F.sum("device_updates").cast("bigint").alias("device_updates"),
