@@ -7,7 +7,6 @@ run sees only the first files, the second resumes from the checkpoint.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import Window
@@ -18,6 +17,7 @@ from voltaic.operators import daily as daily_ops
 from voltaic.sources import exports as export_src
 from voltaic.sources import notifications as notes
 from voltaic.streaming import ingest, stateful
+from voltaic.storage import fresh_path
 from voltaic.streaming.sinks import run
 
 
@@ -60,7 +60,7 @@ def two_rounds(spark, table, key, start, read, tmp):
 def test_meter_exports_stream(spark, sf):
     lines = spark.read.parquet(f"{sf}/meter_exports.parquet")
     manifest = spark.read.parquet(f"{sf}/series_files.parquet")
-    tmp = tempfile.mkdtemp(dir="/tmp")
+    tmp = fresh_path(spark, "stream-tests")
     got = two_rounds(
         spark, lines, "file_path",
         lambda s, o, c: ingest.start_meter_exports(s, manifest, o, c),
@@ -75,7 +75,7 @@ def bodies(spark, sf):
 
 
 def test_notification_logs_stream(spark, bodies):
-    tmp = tempfile.mkdtemp(dir="/tmp")
+    tmp = fresh_path(spark, "stream-tests")
     got = two_rounds(spark, bodies, "delivery_id", ingest.start_notification_logs,
                      ingest.read_notification_logs, tmp)
     assert_same_rows(got, notes.flatten_notifications(bodies).toPandas(), "logs")
@@ -85,13 +85,13 @@ def test_notification_logs_stream(spark, bodies):
 
 def test_notification_stats_stream(spark, bodies):
     got = two_rounds(spark, bodies, "delivery_id", ingest.start_notification_stats,
-                     ingest.read_notification_stats, tempfile.mkdtemp(dir="/tmp"))
+                     ingest.read_notification_stats, fresh_path(spark, "stream-tests"))
     assert_same_rows(got, notes.notification_stats(bodies).toPandas(), "stats")
 
 
 def test_current_state_stream(spark, bodies):
     got = two_rounds(spark, bodies, "delivery_id", ingest.start_current_state,
-                     ingest.read_current_state, tempfile.mkdtemp(dir="/tmp"))
+                     ingest.read_current_state, fresh_path(spark, "stream-tests"))
     flat = notes.readings_from_notifications(notes.flatten_notifications(bodies))
     expected = flat.groupBy("building_id", "entity_id", "property").agg(
         F.max_by(F.struct("value", "observed_at", "unit"), F.struct("delivery_id", "entity_pos")).alias("l"),
@@ -102,7 +102,7 @@ def test_current_state_stream(spark, bodies):
 
 def test_dedupe_stream(spark, bodies):
     got = two_rounds(spark, bodies, "delivery_id", stateful.start_dedupe,
-                     stateful.read_dedupe, tempfile.mkdtemp(dir="/tmp"))
+                     stateful.read_dedupe, fresh_path(spark, "stream-tests"))
     assert_same_rows(got, notes.dedupe_notifications(bodies).toPandas(), "dedupe")
 
 
@@ -110,7 +110,7 @@ def test_daily_stream_with_enough_delay(spark, bodies):
     got = two_rounds(
         spark, bodies, "delivery_id",
         lambda s, o, c: stateful.start_daily_last(s, o, c, delay="400 days"),
-        stateful.read_daily_last, tempfile.mkdtemp(dir="/tmp"),
+        stateful.read_daily_last, fresh_path(spark, "stream-tests"),
     )
     flat = notes.readings_from_notifications(notes.flatten_notifications(bodies))
     expected = daily_ops.last_reading_per_day(flat, ["delivery_id", "entity_pos"]).drop("readings")
@@ -121,7 +121,7 @@ def test_daily_stream_with_short_delay_only_loses_late_rows(spark, bodies):
     got = two_rounds(
         spark, bodies, "delivery_id",
         lambda s, o, c: stateful.start_daily_last(s, o, c, delay="1 hour"),
-        stateful.read_daily_last, tempfile.mkdtemp(dir="/tmp"),
+        stateful.read_daily_last, fresh_path(spark, "stream-tests"),
     )
     flat = notes.readings_from_notifications(notes.flatten_notifications(bodies))
     full = daily_ops.last_reading_per_day(flat, ["delivery_id", "entity_pos"])
@@ -154,7 +154,7 @@ def test_notification_scores_stream_in_rounds(spark, sf, bodies):
     got = two_rounds(
         spark, bodies, "delivery_id",
         lambda s, o, c: stateful.start_notification_scores(s, rescore, o, c),
-        stateful.read_notification_scores, tempfile.mkdtemp(dir="/tmp"),
+        stateful.read_notification_scores, fresh_path(spark, "stream-tests"),
     )
     flat = notes.readings_from_notifications(notes.flatten_notifications(bodies))
     days = daily_ops.wide_days_from_readings(flat, ["delivery_id", "entity_pos"])
