@@ -1,6 +1,6 @@
 """Streams equal their batch jobs, also when stopped and restarted mid-way.
 
-The tables are split into several files that land in two rounds; the first
+The tables are split into several files that land in two steps; the first
 run sees only the first files, the second resumes from the checkpoint.
 """
 
@@ -37,7 +37,7 @@ def land(spark, table, key, parts, landing):
     return paths
 
 
-def two_rounds(spark, table, key, start, read, tmp):
+def two_landings(spark, table, key, start, read, tmp):
     """Run ``start(stream, out, checkpoint)`` over 2 of 3 files, then all 3."""
     staging = os.path.join(tmp, "staging")
     landing = os.path.join(tmp, "landing")
@@ -61,7 +61,7 @@ def test_meter_exports_stream(spark, sf):
     lines = spark.read.parquet(f"{sf}/meter_exports.parquet")
     manifest = spark.read.parquet(f"{sf}/series_files.parquet")
     tmp = fresh_path(spark, "stream-tests")
-    got = two_rounds(
+    got = two_landings(
         spark, lines, "file_path",
         lambda s, o, c: ingest.start_meter_exports(s, manifest, o, c),
         ingest.read_meter_exports, tmp,
@@ -76,7 +76,7 @@ def bodies(spark, sf):
 
 def test_notification_logs_stream(spark, bodies):
     tmp = fresh_path(spark, "stream-tests")
-    got = two_rounds(spark, bodies, "delivery_id", ingest.start_notification_logs,
+    got = two_landings(spark, bodies, "delivery_id", ingest.start_notification_logs,
                      ingest.read_notification_logs, tmp)
     assert_same_rows(got, notes.flatten_notifications(bodies).toPandas(), "logs")
     counters = ingest.read_notification_counters(spark, os.path.join(tmp, "out"))
@@ -84,13 +84,13 @@ def test_notification_logs_stream(spark, bodies):
 
 
 def test_notification_stats_stream(spark, bodies):
-    got = two_rounds(spark, bodies, "delivery_id", ingest.start_notification_stats,
+    got = two_landings(spark, bodies, "delivery_id", ingest.start_notification_stats,
                      ingest.read_notification_stats, fresh_path(spark, "stream-tests"))
     assert_same_rows(got, notes.notification_stats(bodies).toPandas(), "stats")
 
 
 def test_current_state_stream(spark, bodies):
-    got = two_rounds(spark, bodies, "delivery_id", ingest.start_current_state,
+    got = two_landings(spark, bodies, "delivery_id", ingest.start_current_state,
                      ingest.read_current_state, fresh_path(spark, "stream-tests"))
     flat = notes.readings_from_notifications(notes.flatten_notifications(bodies))
     expected = flat.groupBy("building_id", "entity_id", "property").agg(
@@ -101,13 +101,13 @@ def test_current_state_stream(spark, bodies):
 
 
 def test_dedupe_stream(spark, bodies):
-    got = two_rounds(spark, bodies, "delivery_id", stateful.start_dedupe,
+    got = two_landings(spark, bodies, "delivery_id", stateful.start_dedupe,
                      stateful.read_dedupe, fresh_path(spark, "stream-tests"))
     assert_same_rows(got, notes.dedupe_notifications(bodies).toPandas(), "dedupe")
 
 
 def test_daily_stream_with_enough_delay(spark, bodies):
-    got = two_rounds(
+    got = two_landings(
         spark, bodies, "delivery_id",
         lambda s, o, c: stateful.start_daily_last(s, o, c, delay="400 days"),
         stateful.read_daily_last, fresh_path(spark, "stream-tests"),
@@ -118,7 +118,7 @@ def test_daily_stream_with_enough_delay(spark, bodies):
 
 
 def test_daily_stream_with_short_delay_only_loses_late_rows(spark, bodies):
-    got = two_rounds(
+    got = two_landings(
         spark, bodies, "delivery_id",
         lambda s, o, c: stateful.start_daily_last(s, o, c, delay="1 hour"),
         stateful.read_daily_last, fresh_path(spark, "stream-tests"),
@@ -137,7 +137,7 @@ def test_entity_snapshot_stream_equals_batch(spark, data_dir):
     assert_same_rows(got, jobs.entity_snapshots(spark, small).toPandas(), "snapshots")
 
 
-def test_notification_scores_stream_in_rounds(spark, sf, bodies):
+def test_notification_scores_stream_in_two_landings(spark, sf, bodies):
     from voltaic.operators import daily as daily_ops
     from voltaic.operators import features as feature_ops
     from voltaic.operators import scoring as score_ops
@@ -151,7 +151,7 @@ def test_notification_scores_stream_in_rounds(spark, sf, bodies):
         features = feature_ops.feature_table(daily_ops.keep_powered(days))
         return score_ops.scored_rows(score_ops.score(features, plan, models), plan)
 
-    got = two_rounds(
+    got = two_landings(
         spark, bodies, "delivery_id",
         lambda s, o, c: stateful.start_notification_scores(s, rescore, o, c),
         stateful.read_notification_scores, fresh_path(spark, "stream-tests"),
