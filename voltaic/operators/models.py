@@ -187,7 +187,7 @@ def training_frames(
 
     A model's complete rows need its label, its feature-table inputs and the
     feature-table inputs of every trainable ancestor, so statuses are decided
-    in dependency order.  Each round counts all models whose ancestors are
+    in dependency order.  Each pass counts all models whose ancestors are
     decided with one aggregate over the feature table.  Members of a cycle
     are decided last, treating undecided ancestors as untrainable.
     """

@@ -85,7 +85,11 @@ def load_meter_exports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def meter_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Readings of the export files, computed lazily (no write)."""
+    """Readings of the export files: the written readings table when a load of
+    these inputs completed, else computed lazily (no write)."""
+    path = _stage(spark, base_dir, "readings")
+    if _complete(spark, path):
+        return spark.read.parquet(path).select(*export_src.READING_COLUMNS)
     return export_src.load_meter_exports(
         read_table(spark, base_dir, "meter_exports"), read_table(spark, base_dir, "series_files")
     )
@@ -273,7 +277,7 @@ def entity_update_patches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _snapshot_inputs(spark: SparkSession, base_dir: str):
-    readings = load_meter_exports(spark, base_dir)
+    readings = meter_readings(spark, base_dir)
     manifest = read_table(spark, base_dir, "series_files")
     initial = update_ops.initial_entity_state(readings, manifest)
     return readings, manifest, initial
@@ -304,7 +308,7 @@ def replay_exports_to_logs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_property_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loaded readings landed as one log per building and property."""
-    readings = load_meter_exports(spark, base_dir)
+    readings = meter_readings(spark, base_dir)
     return log_src.write_property_logs(
         readings.withColumn("seq", F.col("line_no")), _stage(spark, base_dir, "logs"), seq="seq"
     )

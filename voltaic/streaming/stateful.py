@@ -292,7 +292,7 @@ def start_notification_scores(
             batch.unpersist()
         landed = read_batches(spark, f"{out_dir}/readings", FLAT + ", date date")
         touched = landed.filter(F.col("batch_id") == batch_id).select("building_id", "date").distinct()
-        history = landed.join(F.broadcast(touched), ["building_id", "date"], "left_semi")
+        history = landed.join(touched, ["building_id", "date"], "left_semi")
         recomputed = daily_ops.wide_days_from_readings(
             history.drop("batch_id", "date"), ["delivery_id", "entity_pos"]
         )
