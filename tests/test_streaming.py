@@ -159,3 +159,20 @@ def test_notification_scores_stream_in_two_landings(spark, sf, bodies):
     flat = notes.readings_from_notifications(notes.flatten_notifications(bodies))
     days = daily_ops.wide_days_from_readings(flat, ["delivery_id", "entity_pos"])
     assert_same_rows(got, rescore(days).toPandas(), "scores")
+
+
+def test_stream_score_over_several_batches(spark, sf):
+    from voltaic.operators import scoring as score_ops
+    from voltaic.plans import jobs
+
+    features = jobs.stored_features(spark, sf)
+    spec = jobs.registry_specs(spark, sf)["primary"]
+    models = jobs._pipelines(jobs.stored_trained(spark, sf), "primary")
+    plan = score_ops.plan_scoring(spec, None, models)
+    got = two_landings(
+        spark, features, "date",
+        lambda s, o, c: stateful.start_stream_score(s, plan, models, o, c),
+        stateful.read_stream_scores, fresh_path(spark, "stream-tests"),
+    )
+    want = score_ops.scored_rows(score_ops.score(features, plan, models), plan)
+    assert_same_rows(got, want.toPandas(), "stream scores")
