@@ -312,3 +312,35 @@ def match_subscriptions(flat: DataFrame, subscriptions: DataFrame) -> DataFrame:
         "value",
         "observed_at",
     )
+
+
+def log_coverage(exported: DataFrame, logged: DataFrame) -> DataFrame:
+    """How many exported readings reached the property logs, per series.
+
+    A reading is identified by (building, entity, property, time, value);
+    repeated copies count once.  Both sides are tagged and stacked, grouped
+    once by reading and once by series, so no join is needed and both
+    aggregations combine partially before their shuffles.
+    """
+    key = ["building_id", "entity_id", "property", "observed_at", "value"]
+    both = exported.select(*key, F.lit(True).alias("in_export"), F.lit(False).alias("in_log")).unionByName(
+        logged.filter(F.col("value").isNotNull() & F.col("observed_at").isNotNull()).select(
+            *key, F.lit(False).alias("in_export"), F.lit(True).alias("in_log")
+        )
+    )
+    readings = both.groupBy(*key).agg(
+        F.max("in_export").alias("in_export"), F.max("in_log").alias("in_log")
+    )
+    series = readings.groupBy("building_id", "entity_id", "property").agg(
+        F.count_if("in_export").alias("exported"),
+        F.count_if(F.col("in_export") & F.col("in_log")).alias("logged"),
+        F.count_if(F.col("in_export") & ~F.col("in_log")).alias("missing_in_logs"),
+        F.count_if(~F.col("in_export") & F.col("in_log")).alias("only_in_logs"),
+    )
+    return series.select(
+        "building_id",
+        "entity_id",
+        "property",
+        *[F.col(c).cast("bigint").alias(c) for c in ("exported", "logged", "missing_in_logs", "only_in_logs")],
+        F.try_divide(F.col("logged").cast("double"), F.nullif(F.col("exported"), F.lit(0))).alias("coverage"),
+    )

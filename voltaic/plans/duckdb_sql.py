@@ -417,6 +417,28 @@ SELECT building_id, entity_id, property, value, observed_at, unit, updates FROM
 ) WHERE rn = 1
 """
 
+LOG_COVERAGE_SQL = f"""
+WITH e AS (SELECT DISTINCT building_id, entity_id, property, observed_at, value
+           FROM ({LOAD_METER_EXPORTS_SQL}) x),
+l AS (SELECT DISTINCT building_id, entity_id, property, observed_at, value
+      FROM ({READ_PROPERTY_LOGS_SQL}) y WHERE value IS NOT NULL AND observed_at IS NOT NULL),
+k AS (SELECT coalesce(e.building_id, l.building_id) AS building_id,
+             coalesce(e.entity_id, l.entity_id) AS entity_id,
+             coalesce(e.property, l.property) AS property,
+             e.building_id IS NOT NULL AS in_export, l.building_id IS NOT NULL AS in_log
+      FROM e FULL JOIN l ON e.building_id = l.building_id AND e.entity_id = l.entity_id
+           AND e.property = l.property AND e.observed_at = l.observed_at AND e.value = l.value)
+SELECT building_id, entity_id, property,
+       count(*) FILTER (WHERE in_export) AS exported,
+       count(*) FILTER (WHERE in_export AND in_log) AS logged,
+       count(*) FILTER (WHERE in_export AND NOT in_log) AS missing_in_logs,
+       count(*) FILTER (WHERE in_log AND NOT in_export) AS only_in_logs,
+       CASE WHEN count(*) FILTER (WHERE in_export) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE in_export AND in_log)) / (count(*) FILTER (WHERE in_export)) END
+         AS coverage
+FROM k GROUP BY building_id, entity_id, property
+"""
+
 _EXPORT_READINGS_FOR_DAILY = f"""
 SELECT * FROM ({LOAD_METER_EXPORTS_SQL}) x
 WHERE property IN ('activePower', 'temperature', 'relativeHumidity', 'occupancy')
@@ -498,6 +520,7 @@ STATEMENTS = {
     "ingest_rollup": INGEST_ROLLUP_SQL,
     "initial_entity_state": INITIAL_ENTITY_STATE_SQL,
     "current_state": CURRENT_STATE_SQL,
+    "log_coverage": LOG_COVERAGE_SQL,
     "exports_to_daily": EXPORTS_TO_DAILY_SQL,
     "parse_entity_ids": PARSE_ENTITY_IDS_SQL,
     "seed_entities": SEED_ENTITIES_SQL,

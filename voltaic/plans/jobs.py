@@ -272,6 +272,11 @@ def current_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return update_ops.current_state(accepted)
 
 
+def log_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per series, exported readings that reached the property logs, and those that did not."""
+    return update_ops.log_coverage(meter_readings(spark, base_dir), property_log_readings(spark, base_dir))
+
+
 def entity_update_patches(spark: SparkSession, base_dir: str) -> DataFrame:
     return update_ops.entity_update_patches(meter_readings(spark, base_dir))
 
