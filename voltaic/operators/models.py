@@ -164,12 +164,19 @@ def feature_inputs(model: ModelSpec, columns: list[str] = FEATURE_TABLE_COLUMNS)
 
 @dataclass
 class FrameStatus:
+    """A model's label, the columns its training rows need, and its status.
+
+    ``inputs`` are the feature-table columns a prediction needs (its own and
+    its trainable ancestors' inputs); ``required`` adds the label.
+    """
+
     registry: str
     model_id: str
     label: str | None
     required: list[str]
     rows: int
     status: str
+    inputs: list[str] = field(default_factory=list)
 
 
 def complete(cols: list[str]) -> Column:
@@ -206,28 +213,29 @@ def training_frames(
             spec = specs[reg]
             model = spec.models[mid]
             label = label_of(model)
-            req = [label] if label else []
+            needs: list[str] = []
             for c in feature_inputs(model):
-                if c not in req:
-                    req.append(c)
+                if c not in needs:
+                    needs.append(c)
             for a in spec.ancestors(mid) - {mid}:
                 st = result.get((reg, a))
                 if st is not None and st.status == "trainable":
                     for c in feature_inputs(spec.models[a]):
-                        if c not in req:
-                            req.append(c)
-            plans.append((reg, mid, label, req))
+                        if c not in needs:
+                            needs.append(c)
+            req = ([label] if label else []) + [c for c in needs if c != label]
+            plans.append((reg, mid, label, req, needs))
         counts = features.agg(
-            *[F.count_if(complete(req)).alias(f"c{i}") for i, (_, _, _, req) in enumerate(plans)]
+            *[F.count_if(complete(p[3])).alias(f"c{i}") for i, p in enumerate(plans)]
         ).first()
-        for i, (reg, mid, label, req) in enumerate(plans):
+        for i, (reg, mid, label, req, needs) in enumerate(plans):
             rows = int(counts[f"c{i}"]) if label else 0
             status = (
                 "no_label" if label is None
                 else "too_few" if rows < MIN_TRAINING_ROWS
                 else "trainable"
             )
-            result[(reg, mid)] = FrameStatus(reg, mid, label, req, rows, status)
+            result[(reg, mid)] = FrameStatus(reg, mid, label, req, rows, status, needs)
             pending.discard((reg, mid))
     return result
 
@@ -470,7 +478,9 @@ def train_stack(
         for (mid, st, inputs, ok), (model, _) in zip(todo, fitted):
             out = pred_col(mid)
             frame = apply_model(frame, model, inputs, out)
-            frame = frame.withColumn(out, F.when(ok, F.col(out)))
+            # A prediction exists where the model's inputs (and its trained
+            # ancestors' inputs) are present; its own label is not needed.
+            frame = frame.withColumn(out, F.when(complete(st.inputs), F.col(out)))
         staged = f"{stage_root}/level{depth}"
         frame.write.mode("overwrite").parquet(staged)
         frame = spark.read.parquet(staged)
