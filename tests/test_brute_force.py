@@ -183,3 +183,13 @@ def test_sentinel_csv_round_trip(spark, sf):
                 assert g == pytest.approx(v, rel=1e-12)
             else:
                 assert g == v
+
+
+def test_daily_table_from_its_two_rollups(spark, sf):
+    from voltaic.operators import daily as daily_ops
+
+    last = jobs.last_reading_per_day(spark, sf)
+    via_rollups = daily_ops.daily_table(daily_ops.daily_device_power(last), daily_ops.daily_room_conditions(last))
+    from compare import assert_same_rows
+
+    assert_same_rows(via_rollups, jobs.daily_from_logs(spark, sf).toPandas(), "daily via roll-ups")
