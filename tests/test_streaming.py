@@ -176,3 +176,4 @@ def test_stream_score_over_several_batches(spark, sf):
     )
     want = score_ops.scored_rows(score_ops.score(features, plan, models), plan)
     assert_same_rows(got, want.toPandas(), "stream scores")
+
