@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm import line_dedup, mixing, packing, quality, shingle_join
+from voltaic.llm import chat, chunk_dedup, line_dedup, mixing, packing, quality, shingle_join
 from voltaic.storage import read_table
 
 KEEP_SCORE = 0.7
@@ -67,3 +67,15 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's line counts and the digest of its text without repeated lines."""
     kept = line_dedup.dedupe_lines(read_table(spark, base_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", text_digest(F.col("text")).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the passages that an earlier place holds, and the digest of the rest."""
+    docs = read_table(spark, base_dir, "documents")
+    cut = chunk_dedup.without_spans(docs, chunk_dedup.repeated_spans(docs))
+    return cut.select("doc_id", "n_bytes", "n_removed", "spans", text_digest(F.col("text")).alias("kept_sha256"))
+
+
+def chat_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rendered conversations, without logged beginnings of longer ones."""
+    return chat.render_conversations(read_table(spark, base_dir, "conversations"))

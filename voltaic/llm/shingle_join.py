@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.llm.components import connected_components, stored
-from voltaic.llm.hashing import shingle_sets, text_blocks
+from voltaic.llm.hashing import mix, shingle_sets, text_blocks
 
 PART_BYTES = 1 << 24  # text per task that counts shingles
 FLUSH_SHINGLES = 1 << 21
@@ -68,32 +68,48 @@ def _deal(ids: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, parts: int) ->
     )
 
 
-def _shared(group: pd.DataFrame) -> pd.DataFrame:
-    """Shingles of one part that two texts or more hold, by text; and set sizes.
+def _shared(parts: int):
+    def shared(group: pd.DataFrame) -> pd.DataFrame:
+        """Shingles of one part that two texts or more hold, with set sizes, dealt by text.
 
-    A shingle is 15 bits of the number of texts above 48 bits of its hash.
-    """
-    ids = np.concatenate([
-        np.repeat(np.frombuffer(t, np.int64), np.frombuffer(c, np.int32)) for t, c in zip(group.texts, group.counts)
-    ])
-    hashes = np.concatenate([_unpacked(h) for h in group.hashes])
-    order = np.argsort(hashes, kind="stable")
-    ranked = hashes[order]
-    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(ranked)), bool), ranked[1:] != ranked[:-1])))
-    held = np.diff(np.append(first, len(ranked)))
-    held = np.repeat(held, held)
-    order, ranked, held = order[held > 1], ranked[held > 1], held[held > 1]
-    ids = ids[order]
-    shingles = (np.minimum(held, 32767).astype(np.int64) << 48) | ranked.astype(np.int64)
-    by_text = np.argsort(ids, kind="stable")
-    texts, cuts = np.unique(ids[by_text], return_index=True)
-    lists = np.split(shingles[by_text], cuts[1:]) if len(texts) else []
-    own = np.frombuffer(b"".join(group.own), np.int64)
-    return pd.DataFrame({
-        "id": np.concatenate((own, texts)),
-        "n": np.concatenate((np.frombuffer(b"".join(group.sizes), np.int64), np.zeros(len(texts), np.int64))),
-        "shingles": [np.zeros(0, np.int64)] * len(own) + lists,
-    })
+        A shingle is 15 bits of the number of texts above 48 bits of its hash.
+        """
+        ids = np.concatenate([
+            np.repeat(np.frombuffer(t, np.int64), np.frombuffer(c, np.int32)) for t, c in zip(group.texts, group.counts)
+        ])
+        hashes = np.concatenate([_unpacked(h) for h in group.hashes])
+        order = np.argsort(hashes, kind="stable")
+        ranked = hashes[order]
+        first = np.flatnonzero(np.concatenate((np.ones(min(1, len(ranked)), bool), ranked[1:] != ranked[:-1])))
+        held = np.diff(np.append(first, len(ranked)))
+        held = np.repeat(held, held)
+        order, ranked, held = order[held > 1], ranked[held > 1], held[held > 1]
+        shingles = (np.minimum(held, 32767).astype(np.int64) << 48) | ranked.astype(np.int64)
+        own = np.frombuffer(b"".join(group.own), np.int64)
+        sizes = np.frombuffer(b"".join(group.sizes), np.int64)
+        columns = []
+        for keys, values in ((ids[order], shingles), (own, sizes)):
+            home = (mix(keys.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+            by_home = np.argsort(home, kind="stable")
+            cuts = np.searchsorted(home[by_home], np.arange(parts + 1))
+            for of in (keys[by_home], values[by_home]):
+                columns.append([of[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])])
+        return pd.DataFrame(dict(zip(["ids", "shingles", "own", "sizes"], columns))).assign(home=np.arange(parts))
+
+    return shared
+
+
+def _by_text(group: pd.DataFrame) -> pd.DataFrame:
+    """One row per text of a home: its set size and its shared shingles in order."""
+    ids, shingles, own, sizes = (np.frombuffer(b"".join(group[c]), np.int64) for c in ("ids", "shingles", "own", "sizes"))
+    own, first = np.unique(own, return_index=True)
+    order = np.lexsort((shingles, ids))
+    ids, shingles = ids[order], shingles[order]
+    new = np.ones(len(ids), bool)  # a row that is there twice counts once
+    new[1:] = (ids[1:] != ids[:-1]) | (shingles[1:] != shingles[:-1])
+    ids, shingles = ids[new], shingles[new]
+    lists = np.split(shingles, np.searchsorted(ids, own[1:])) if len(own) else []
+    return pd.DataFrame({"id": own, "n": sizes[first], "shingles": lists})
 
 
 def shared_shingles(docs: DataFrame, words: int = 5) -> DataFrame:
@@ -116,10 +132,10 @@ def shared_shingles(docs: DataFrame, words: int = 5) -> DataFrame:
     dealt = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
         deal, "part int, texts binary, counts binary, hashes binary, own binary, sizes binary"
     )
-    found = dealt.groupBy("part").applyInPandas(_shared, "id long, n long, shingles array<long>")
-    return found.groupBy("id").agg(
-        F.max("n").alias("n"), F.sort_array(F.flatten(F.collect_list("shingles"))).alias("shingles")
+    found = dealt.groupBy("part").applyInPandas(
+        _shared(parts), "home long, ids binary, shingles binary, own binary, sizes binary"
     )
+    return found.groupBy("home").applyInPandas(_by_text, "id long, n long, shingles array<long>")
 
 
 def _needed(a: str, b: str, percent: int) -> str:
