@@ -32,43 +32,28 @@ def _gamma_quantiles() -> list[float]:
     return found
 
 
-def sorted_words(text: Column) -> Column:
-    """Sorted hashes of a text's words."""
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), SPLIT, -1), lambda w: w != "")
-    return F.sort_array(F.transform(words, lambda w: F.xxhash64(w)))
-
-
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     """``keys`` and ``fingerprint`` of every row of ``texts(*keys, text)``.
 
-    ``keys`` must tell rows apart; repeated rows give one.  A fingerprint is
-    four hex digits a sample, equal for equal texts; a text without words has
-    all zeros.
+    ``keys`` must tell rows apart; repeated rows count as one longer text.  A
+    fingerprint is four hex digits a sample, equal for equal texts; a text
+    without words has all zeros.  Texts that are already partitioned by some of
+    ``keys`` are not shuffled again; others move once.
     """
     spark = texts.sparkSession
     gamma = _gamma_quantiles()
     tables = spark.createDataFrame([(gamma, [math.log(x) for x in gamma])], "g array<double>, l array<double>")
     g, log_g = tables.select("g").scalar(), tables.select("l").scalar()
 
-    # a word's count is the length of its run among the sorted hashes
-    hashed = texts.select(*keys, sorted_words(F.col("text")).alias("words"))
-    ends = hashed.select(*keys, F.filter(
-        F.transform(
-            F.arrays_zip(F.col("words").alias("w"), F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1))).alias("next")),
-            lambda z, i: F.when(~z["w"].eqNullSafe(z["next"]), F.struct(z["w"].alias("w"), i.alias("i"))),
-        ),
-        lambda e: e.isNotNull(),
-    ).alias("ends"))
-    counted = F.zip_with(
-        "ends", F.concat(F.array(F.lit(-1)), F.col("ends")["i"]),
-        lambda e, before: F.struct(e["w"].alias("w"), (e["i"] - before).alias("n")),
-    )
-    terms = ends.select(*keys, F.explode_outer(F.filter(counted, lambda t: t["w"].isNotNull())).alias("t")).select(
-        *keys, F.col("t.w").alias("w"), F.ln(F.col("t.n").cast("double")).alias("log_n")
+    words = texts.select(*keys, F.explode(F.split(F.coalesce("text", F.lit("")), SPLIT, -1)).alias("word"))
+    terms = (
+        words.select(*keys, F.when(F.col("word") != "", F.xxhash64("word")).alias("w"))
+        .groupBy(*keys, "w").agg(F.count("*").alias("n"))
+        .withColumn("log_n", F.ln(F.col("n").cast("double")))
     )
 
     def sample(j: int) -> Column:
-        h = F.xxhash64("w", F.lit(j))
+        h = F.when(F.col("w").isNotNull(), F.xxhash64("w", F.lit(j)))
         r = g[h.bitwiseAND(STEPS - 1).cast("int")]
         log_c = log_g[F.shiftright(h, 10).bitwiseAND(STEPS - 1).cast("int")]
         beta = F.shiftright(h, 20).bitwiseAND((1 << 20) - 1) / float(1 << 20)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm import chat, chunk_dedup, line_dedup, mixing, packing, quality, shingle_join
+from voltaic.llm import chat, chunk_dedup, line_dedup, mixing, packing, quality, shingle_join, vector_dedup
 from voltaic.storage import read_table
 
 KEEP_SCORE = 0.7
@@ -79,3 +79,8 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rendered conversations, without logged beginnings of longer ones."""
     return chat.render_conversations(read_table(spark, base_dir, "conversations"))
+
+
+def vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings of one label: cosine 0.98 or more."""
+    return vector_dedup.near_vectors(read_table(spark, base_dir, "embeddings"))
