@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm import chat, chunk_dedup, line_dedup, mixing, packing, quality, shingle_join, vector_dedup
+from voltaic.llm import chat, chunk_dedup, line_dedup, mixing, packing, quality, shingle_join, substring_dedup, vector_dedup
 from voltaic.storage import read_table
 
 KEEP_SCORE = 0.7
@@ -84,3 +84,12 @@ def chat_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-duplicate embeddings of one label: cosine 0.98 or more."""
     return vector_dedup.near_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def repeated_substrings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without bytes of 100-byte strings that start earlier elsewhere."""
+    cut = substring_dedup.without_repeats(read_table(spark, base_dir, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.coalesce(F.array_size("starts"), F.lit(0)).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
