@@ -79,9 +79,18 @@ def fit_quality(
     votes = rows.column("quality").to_numpy().astype(np.float32)
     if not len(votes):
         return QualityModel(np.ones(BUCKETS, np.float32), np.zeros((BUCKETS, 1), np.float32), np.zeros((0, 1), np.float32), votes, neighbours)
-    counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.float16).reshape(len(votes), BUCKETS)
-    rarity = np.log((1 + len(votes)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    x = _weighted(counts.astype(np.float32), rarity)
+    # block by block, so that only one full matrix is held besides the packed counts
+    packed = rows.column("counts").chunks
+    del rows
+    blocks = lambda: (np.frombuffer(b"".join(c[i : i + 256].to_pylist()), np.float16).reshape(-1, BUCKETS) for c in packed for i in range(0, len(c), 256))
+    held = sum((block > 0).sum(axis=0) for block in blocks())
+    rarity = np.log((1 + len(votes)) / (1 + held)).astype(np.float32) + 1
+    x = np.empty((len(votes), BUCKETS), np.float32)
+    at = 0
+    for block in blocks():
+        x[at : at + len(block)] = _weighted(block.astype(np.float32), rarity)
+        at += len(block)
+    del packed
     # randomised range finder, then the exact decomposition of the small product
     width = min(dimensions + 16, *x.shape)
     q = np.random.default_rng(7).standard_normal((x.shape[1], width)).astype(np.float32)
