@@ -45,7 +45,7 @@ def spark(scratch) -> SparkSession:
         .getOrCreate()
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
     session.conf.set("voltaic.run.id", os.path.basename(scratch))
     session.sparkContext.setLogLevel("ERROR")
     yield session
