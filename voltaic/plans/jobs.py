@@ -41,31 +41,31 @@ INPUT_TABLES = [
 
 
 # Session setting naming a run; runs with different ids never share products.
+# A session that names none has one of its own.
 RUN_ID_CONF = "voltaic.run.id"
-# Input listings are reused for this long within one driver process, so the
-# many stage paths of one job cost one listing of the input tables.
-SCOPE_TTL_SECONDS = 60.0
-_SCOPES: dict[tuple[str, str], tuple[str, float]] = {}
+
+
+def _run_id(spark: SparkSession) -> str:
+    return spark.conf.get(RUN_ID_CONF, None) or spark.sparkContext.applicationId
 
 
 def _scope(spark: SparkSession, base_dir: str) -> str:
     """A short folder name for the products of one base folder's current tables.
 
-    It hashes the folder, the library version, the run id (if the session
-    names one) and each input table's files (names, sizes, modification
-    times), so products written from other inputs, by another version or
-    for another run are never mistaken for current ones; a rerun with the
-    same id resumes from what the earlier attempt completed.
+    It hashes the folder, the library version, the run id and each input
+    table's files (names, sizes, modification times), so products written
+    from other inputs, by another version or for another run are never
+    mistaken for current ones; a rerun with the same id resumes from what the
+    earlier attempt completed.
     """
-    run_id = spark.conf.get(RUN_ID_CONF, "")
-    key = (base_dir.rstrip("/"), run_id)
-    cached = _SCOPES.get(key)
-    if cached is not None and time.monotonic() - cached[1] < SCOPE_TTL_SECONDS:
-        return cached[0]
-    parts = [key[0], __version__, run_id, fingerprint(spark, base_dir, INPUT_TABLES)]
-    scope = hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-    _SCOPES[key] = (scope, time.monotonic())
-    return scope
+    parts = [base_dir.rstrip("/"), __version__, _run_id(spark), fingerprint(spark, base_dir, INPUT_TABLES)]
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def stream_stage(spark: SparkSession, base_dir: str, name: str) -> str:
+    """The folder of a stream, the same whatever files land while the run id stays."""
+    scope = hashlib.sha1(f"{base_dir.rstrip('/')}|{_run_id(spark)}".encode()).hexdigest()[:16]
+    return stage_path(spark, "streams", scope, name)
 
 
 def _stage(spark: SparkSession, base_dir: str, name: str) -> str:
@@ -818,7 +818,7 @@ def logs_to_scores(
     scores) are written below ``chain/<run_id>``; a rerun after a failure
     reads every completed stage back and resumes with the first missing one.
     """
-    root = f"chain/{run_id}"
+    root = f"chain/{run_id}" + ("/clean" if clean else "")
     daily = _resumed(spark, _stage(spark, base_dir, f"{root}/daily"), lambda: daily_from_logs(spark, base_dir))
     if clean:
         daily = _resumed(

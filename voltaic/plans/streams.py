@@ -4,8 +4,8 @@ Each job treats the folder as a landing area: the named table's files are
 read with ``readStream`` (new files are picked up as they land), the query
 runs with an ``availableNow`` trigger against a checkpoint below the shared
 folder, and the job returns the sink's result as a batch table.  Running a
-job again resumes from its checkpoint: files already processed are not read
-twice.
+job again under the same run id resumes from its checkpoint: files already
+processed are not read twice.
 """
 
 from __future__ import annotations
@@ -24,16 +24,19 @@ from voltaic.streaming.sinks import dropped_by_watermark, run
 
 
 def landing_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the table ``name``'s Parquet files in ``base_dir``."""
-    schema = read_table(spark, base_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """A stream of the table ``name``: the part files of its folder, or its single file."""
+    reader = spark.readStream.schema(read_table(spark, base_dir, name).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base_dir)
+    path = spark._jvm.org.apache.hadoop.fs.Path(base_dir, f"{name}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
 def _paths(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
-    root = jobs._stage(spark, base_dir, f"streams/{name}")
+    """Output and checkpoint of a stream; new files in the landing folder leave them as they are."""
+    root = jobs.stream_stage(spark, base_dir, name)
     return f"{root}/out", f"{root}/checkpoint"
 
 
@@ -92,20 +95,21 @@ def stream_daily(spark: SparkSession, base_dir: str, delay: str = "30 days") ->
     late = dropped_by_watermark(query)
     spark.createDataFrame([(query.lastProgress["batchId"] if query.lastProgress else -1, late)],
                           "batch_id long, late_rows long").write.mode("append").parquet(
-        jobs._stage(spark, base_dir, "streams/daily/late_rows")
+        jobs.stream_stage(spark, base_dir, "daily/late_rows")
     )
     return stateful.read_daily_last(spark, out)
 
 
 def stream_score(spark: SparkSession, base_dir: str, registry: str = "primary") -> DataFrame:
     """Feature rows scored as they stream in, last-known values kept in state."""
-    features = jobs.stored_features(spark, base_dir)
+    # a landing folder of its own, which later feature runs never rewrite
+    landing = jobs._stage(spark, base_dir, f"streams/score/{registry}/features")
+    features = jobs._resumed(spark, landing, lambda: jobs.stored_features(spark, base_dir))
     spec = jobs.registry_specs(spark, base_dir)[registry]
     pipelines = jobs._pipelines(jobs.stored_trained(spark, base_dir), registry)
     plan = score_ops.plan_scoring(spec, None, pipelines)
-    landing = jobs._stage(spark, base_dir, "features")
     stream = spark.readStream.schema(features.schema).parquet(landing)
-    out, ckpt = _paths(spark, base_dir, f"score/{registry}")
+    out, ckpt = (jobs._stage(spark, base_dir, f"streams/score/{registry}/{part}") for part in ("out", "checkpoint"))
     run(stateful.start_stream_score(stream, plan, pipelines, out, ckpt))
     return stateful.read_stream_scores(spark, out)
 

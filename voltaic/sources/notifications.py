@@ -42,15 +42,17 @@ def classify_notifications(notifications: DataFrame) -> DataFrame:
     Reasons, first that holds: ``empty`` (NULL or blank body), ``malformed``
     (not one JSON object), ``no_data`` (``data`` missing, not an array or
     empty); ``reason`` is NULL for an accepted body.  The body is parsed once
-    into a VARIANT column that later steps reuse; a parsed text that starts
+    into a VARIANT column that later steps reuse, as the first of two array
+    elements, so text after the JSON value is noticed; a value that starts
     with ``{`` is an object.  Accepted rows are selected by the consumers
     without a row filter on these columns, so the parse is not repeated in a
     pushed-down filter.
     """
     text = strip_ws(F.col("body"))
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col("__text"), F.lit(',"end"]')))
     staged = notifications.withColumn("__text", text).withColumn(
-        "valid_any", F.try_parse_json("__text")
-    )
+        "__pair", F.try_variant_get(framed, "$", "array<variant>")
+    ).withColumn("valid_any", F.when((F.col("__text") != "") & (F.size("__pair") == 2), F.get("__pair", F.lit(0))))
     parsed = F.when(F.col("__text").startswith("{"), F.col("valid_any"))
     staged = staged.withColumn("parsed", parsed).withColumn("data", _data(F.col("parsed")))
     reason = (
@@ -60,7 +62,7 @@ def classify_notifications(notifications: DataFrame) -> DataFrame:
     )
     return staged.withColumns(
         {"reason": reason, "valid_json": F.col("valid_any").isNotNull()}
-    ).drop("__text", "valid_any")
+    ).drop("__text", "__pair", "valid_any")
 
 
 def quarantine_notifications(notifications: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ def write_parquet(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # with its schema, as a table without rows may have no file to tell it
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def fingerprint(spark: SparkSession, base_dir: str, names: list[str]) -> str:

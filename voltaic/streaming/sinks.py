@@ -42,9 +42,11 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows written by a batch sink, with their ``batch_id``."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return spark.createDataFrame([], schema + ", batch_id int")
-    return spark.read.option("basePath", path).parquet(path)
+    files = fs.exists(jpath) and fs.listFiles(jpath, True)
+    while files and files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return spark.read.option("basePath", path).parquet(path)
+    return spark.createDataFrame([], schema + ", batch_id int")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

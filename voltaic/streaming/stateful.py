@@ -93,72 +93,37 @@ def read_daily_last(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- redelivery de-duplication
 
 DEDUPE_SCHEMA = (
-    "tenant string, notification_id string, delivery_id bigint, received_at timestamp, "
-    "redeliveries bigint"
+    "tenant string, notification_id string, delivery_id bigint, received_at timestamp_ntz, deliveries bigint"
 )
-DEDUPE_STATE = "delivery_id bigint, received_at timestamp, seen bigint"
-
-
-def _dedupe_group(
-    key: tuple, rows: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    tenant, nid = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    first_id, first_at, seen = (state.get if state.exists else (None, None, 0))
-    for pdf in rows:
-        seen += len(pdf)
-        i = pdf["delivery_id"].idxmin()
-        if first_id is None or pdf.at[i, "delivery_id"] < first_id:
-            first_id, first_at = int(pdf.at[i, "delivery_id"]), pdf.at[i, "received_at"]
-    state.update((first_id, first_at, seen))
-    first_ms = int(pd.Timestamp(first_at).value // 1_000_000)
-    state.setTimeoutTimestamp(max(first_ms, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(
-        {
-            "tenant": [tenant],
-            "notification_id": [nid],
-            "delivery_id": [first_id],
-            "received_at": [first_at],
-            "redeliveries": [seen - 1],
-        }
-    )
 
 
 def start_dedupe(
-    notifications: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    delay: str = "30 days",
-    trigger: dict | None = None,
+    notifications: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """First delivery of each (tenant, notification id) and its redelivery count.
+    """First delivery and number of deliveries per (tenant, notification id) of every micro-batch.
 
-    State per id lives until the watermark on ``received_at`` (trailing by
-    ``delay``) passes, which bounds it; a changed id is emitted and upserted
-    by batch id.
+    The written batches are the state: :func:`read_dedupe` joins them, so a
+    redelivery counts however late it comes.
     """
-    ids = note_src.notification_ids(notifications).withColumn(
-        "received_at", F.col("received_at").cast("timestamp")
-    ).withWatermark("received_at", delay)
-    kept = ids.groupBy("tenant", "notification_id").applyInPandasWithState(
-        _dedupe_group,
-        DEDUPE_SCHEMA,
-        DEDUPE_STATE,
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    return _start(kept, batch_sink(out_dir), checkpoint, trigger, mode="update")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        ids = note_src.notification_ids(batch).groupBy("tenant", "notification_id").agg(
+            F.min("delivery_id").alias("delivery_id"),
+            F.min_by(F.col("received_at").cast("timestamp_ntz"), "delivery_id").alias("received_at"),
+            F.count(F.lit(1)).alias("deliveries"),
+        )
+        write_batch(ids, out_dir, batch_id)
+
+    return _start(notifications, sink, checkpoint, trigger)
 
 
 def read_dedupe(spark: SparkSession, out_dir: str) -> DataFrame:
-    out = latest_per_key(
-        read_batches(spark, out_dir, DEDUPE_SCHEMA),
-        ["tenant", "notification_id"],
-        ["delivery_id", "received_at", "redeliveries"],
+    """First delivery of each (tenant, notification id) and how often it came again."""
+    return read_batches(spark, out_dir, DEDUPE_SCHEMA).groupBy("tenant", "notification_id").agg(
+        F.min("delivery_id").alias("delivery_id"),
+        F.min_by("received_at", "delivery_id").alias("received_at"),
+        (F.sum("deliveries") - 1).alias("redeliveries"),
     )
-    return out.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
 
 
 # ---------------------------------------------------------------- scoring with carried state
