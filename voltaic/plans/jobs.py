@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -31,7 +32,7 @@ from voltaic.sources import logs as log_src
 from voltaic.sources import notifications as note_src
 from voltaic.sources import registry as registry_src
 from voltaic import __version__
-from voltaic.storage import fingerprint, read_table, stage_path, write_parquet, write_version
+from voltaic.storage import fingerprint, read_table, read_version, stage_path, write_version
 
 
 INPUT_TABLES = [
@@ -80,16 +81,16 @@ def load_meter_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     readings = export_src.load_meter_exports(
         read_table(spark, base_dir, "meter_exports"), read_table(spark, base_dir, "series_files")
     )
-    written = write_parquet(readings, _stage(spark, base_dir, "readings"), ["property"])
+    written = write_version(readings, _stage(spark, base_dir, "readings"), ["property"])
     return written.select(*export_src.READING_COLUMNS)
 
 
 def meter_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings of the export files: the written readings table when a load of
     these inputs completed, else computed lazily (no write)."""
-    path = _stage(spark, base_dir, "readings")
-    if _complete(spark, path):
-        return spark.read.parquet(path).select(*export_src.READING_COLUMNS)
+    stored = read_version(spark, _stage(spark, base_dir, "readings"))
+    if stored is not None:
+        return stored.select(*export_src.READING_COLUMNS)
     return export_src.load_meter_exports(
         read_table(spark, base_dir, "meter_exports"), read_table(spark, base_dir, "series_files")
     )
@@ -105,7 +106,7 @@ def quarantine_export_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     rejected = export_src.quarantine_export_lines(
         read_table(spark, base_dir, "meter_exports"), read_table(spark, base_dir, "series_files")
     )
-    return write_parquet(rejected, _stage(spark, base_dir, "export_quarantine"))
+    return write_version(rejected, _stage(spark, base_dir, "export_quarantine"))
 
 
 def unmatched_export_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,21 +165,14 @@ def daily_from_logs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The wide daily table from the property logs, written keyed by building."""
-    return write_parquet(daily_from_logs(spark, base_dir), _stage(spark, base_dir, "daily"))
-
-
-def _complete(spark: SparkSession, path: str) -> bool:
-    """Whether a stage was written to the end (its ``_SUCCESS`` marker exists)."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+    return write_version(daily_from_logs(spark, base_dir), _stage(spark, base_dir, "daily"))
 
 
 def stored_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """The written daily table, built first if this base folder has none yet."""
-    path = _stage(spark, base_dir, "daily")
-    if _complete(spark, path):
-        return spark.read.parquet(path)
+    stored = read_version(spark, _stage(spark, base_dir, "daily"))
+    if stored is not None:
+        return stored
     return daily_table(spark, base_dir)
 
 
@@ -197,7 +191,7 @@ def exports_to_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily table built from raw exports instead of property logs."""
     readings = meter_readings(spark, base_dir)
     daily = daily_ops.daily_from_readings(readings, ["file_path", "line_no"])
-    return write_parquet(daily, _stage(spark, base_dir, "daily_from_exports"))
+    return write_version(daily, _stage(spark, base_dir, "daily_from_exports"))
 
 
 # ---------------------------------------------------------------- quality
@@ -218,7 +212,7 @@ def outlier_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_daily_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outlier-free daily rows, written beside the original daily table."""
     cleaned = quality.clean_daily_table(stored_daily(spark, base_dir))
-    return write_parquet(cleaned, _stage(spark, base_dir, "daily_clean"))
+    return write_version(cleaned, _stage(spark, base_dir, "daily_clean"))
 
 
 def cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -236,13 +230,13 @@ def top_outlier_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily table plus lags, rolling means and derived labels, written."""
     features = feature_ops.feature_table(stored_daily(spark, base_dir))
-    return write_parquet(features, _stage(spark, base_dir, "features"))
+    return write_version(features, _stage(spark, base_dir, "features"))
 
 
 def stored_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = _stage(spark, base_dir, "features")
-    if _complete(spark, path):
-        return spark.read.parquet(path)
+    stored = read_version(spark, _stage(spark, base_dir, "features"))
+    if stored is not None:
+        return stored
     return feature_table(spark, base_dir)
 
 
@@ -268,7 +262,7 @@ def current_state(spark: SparkSession, base_dir: str) -> DataFrame:
     accepted, rejected = update_ops.split_known(
         meter_readings(spark, base_dir), read_table(spark, base_dir, "entity_docs")
     )
-    write_parquet(rejected, _stage(spark, base_dir, "rejected_updates"))
+    write_version(rejected, _stage(spark, base_dir, "rejected_updates"))
     return update_ops.current_state(accepted)
 
 
@@ -298,7 +292,7 @@ def replay_exports_to_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = update_ops.replay_exports_to_logs(
         *_snapshot_inputs(spark, base_dir), read_table(spark, base_dir, "subscriptions")
     )
-    written = write_parquet(rows, _stage(spark, base_dir, "replay"))
+    written = write_version(rows, _stage(spark, base_dir, "replay"))
     log_src.write_property_logs(
         written.select(
             "building_id", "entity_id", "property", "value", "observed_at", "unit",
@@ -334,9 +328,9 @@ def _latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def seed_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entities and parent links, also written as entities/attributes/relationships."""
-    seed = write_parquet(_seed(spark, base_dir), _stage(spark, base_dir, "seed"))
+    seed = write_version(_seed(spark, base_dir), _stage(spark, base_dir, "seed"))
     for name, table in entity_ops.entity_tables(seed).items():
-        write_parquet(table, _stage(spark, base_dir, name))
+        write_version(table, _stage(spark, base_dir, name))
     return seed
 
 
@@ -346,7 +340,7 @@ def latest_entity_docs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def verify_relationships(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
     """Check every expected parent link; ``strict`` raises when any fails."""
-    report = write_parquet(
+    report = write_version(
         entity_ops.verify_relationships(_seed(spark, base_dir), _latest(spark, base_dir)),
         _stage(spark, base_dir, "relationship_report"),
     )
@@ -412,7 +406,7 @@ def parse_entity_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantine_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
     rejected = note_src.quarantine_notifications(read_table(spark, base_dir, "notifications"))
-    return write_parquet(rejected, _stage(spark, base_dir, "notification_quarantine"))
+    return write_version(rejected, _stage(spark, base_dir, "notification_quarantine"))
 
 
 def flatten_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -433,7 +427,7 @@ def notifications_to_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily table from notification bodies; redeliveries change nothing."""
     readings = note_src.readings_from_notifications(flatten_notifications(spark, base_dir))
     daily = daily_ops.daily_from_readings(readings, ["delivery_id", "entity_pos"])
-    return write_parquet(daily, _stage(spark, base_dir, "daily_from_notifications"))
+    return write_version(daily, _stage(spark, base_dir, "daily_from_notifications"))
 
 
 # ---------------------------------------------------------------- registry
@@ -565,21 +559,23 @@ def _train_all(spark: SparkSession, base_dir: str, features: DataFrame, tag: str
     frames = model_ops.training_frames(features, specs)
     split = model_ops.with_split(features)
     acyclic = [reg for reg in sorted(specs) if not specs[reg].cyclic]
+    # folders of this training alone: scores of an earlier one may still read its models
+    attempt = uuid.uuid4().hex
 
     def train(reg: str):
         return model_ops.train_stack(
             split,
             specs[reg],
             frames,
-            _stage(spark, base_dir, f"{tag}models/{reg}"),
-            _stage(spark, base_dir, f"{tag}train_frames/{reg}"),
+            _stage(spark, base_dir, f"{tag}models/{attempt}/{reg}"),
+            _stage(spark, base_dir, f"{tag}train_frames/{attempt}/{reg}"),
         )
 
     # Registries are independent: their chains train as concurrent jobs.
     with ThreadPoolExecutor(max_workers=max(len(acyclic), 1)) as pool:
         trained = [t for chain in pool.map(train, acyclic) for t in chain]
     table = model_ops.trained_table(spark, trained)
-    return write_parquet(table, _stage(spark, base_dir, f"{tag}trained"))
+    return write_version(table, _stage(spark, base_dir, f"{tag}trained"))
 
 
 def train_model_stack(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -590,16 +586,16 @@ def train_model_stack(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stored_trained(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = _stage(spark, base_dir, "trained")
-    if _complete(spark, path):
-        return spark.read.parquet(path)
+    stored = read_version(spark, _stage(spark, base_dir, "trained"))
+    if stored is not None:
+        return stored
     return _train_all(spark, base_dir, stored_features(spark, base_dir), "")
 
 
 def record_model_metrics_from(spark: SparkSession, base_dir: str, trained: DataFrame) -> DataFrame:
     regs, models, _, _ = _catalog(spark, base_dir)
     out = model_ops.record_metrics(regs, trained, models)
-    written = write_parquet(out, _stage(spark, base_dir, "registry_with_metrics"))
+    written = write_version(out, _stage(spark, base_dir, "registry_with_metrics"))
     write_version(
         written.select("registry", "document").dropDuplicates(["registry"]),
         _stage(spark, base_dir, "registry_versions"),
@@ -647,11 +643,11 @@ def _write_scores(spark, base_dir, plan, frame, name: str) -> DataFrame:
     The wide scored frame is written once and both tables are cut from it,
     so the models run once per row.
     """
-    wide = write_parquet(frame, _stage(spark, base_dir, name + "_frame"))
-    written = write_parquet(
+    wide = write_version(frame, _stage(spark, base_dir, name + "_frame"))
+    written = write_version(
         score_ops.scored_rows(wide, plan, all_outputs=True), _stage(spark, base_dir, name)
     )
-    write_parquet(score_ops.fallback_report(wide, plan), _stage(spark, base_dir, name + "_fallbacks"))
+    write_version(score_ops.fallback_report(wide, plan), _stage(spark, base_dir, name + "_fallbacks"))
     return written
 
 
@@ -784,7 +780,7 @@ def explain_predictions(
 ) -> DataFrame:
     """Tree Shapley attribution of every prediction of one model (energy by default)."""
     rows = _explained(spark, base_dir, registry, model_id)
-    written = write_parquet(rows, _stage(spark, base_dir, f"explain/{registry}"))
+    written = write_version(rows, _stage(spark, base_dir, f"explain/{registry}"))
     return written.drop("position")
 
 
@@ -800,9 +796,8 @@ def top_factors(
 
 def _resumed(spark: SparkSession, path: str, build) -> DataFrame:
     """The stage at ``path`` if a previous run completed it, else built and written."""
-    if _complete(spark, path):
-        return spark.read.parquet(path)
-    return write_parquet(build(), path)
+    stored = read_version(spark, path)
+    return write_version(build(), path) if stored is None else stored
 
 
 def logs_to_scores(
@@ -827,19 +822,16 @@ def logs_to_scores(
     features = _resumed(
         spark, _stage(spark, base_dir, f"{root}/features"), lambda: feature_ops.feature_table(daily)
     )
-    trained_path = _stage(spark, base_dir, f"{root}/trained")
-    if _complete(spark, trained_path):
-        trained = spark.read.parquet(trained_path)
-    else:
+    trained = read_version(spark, _stage(spark, base_dir, f"{root}/trained"))
+    if trained is None:
         trained = _train_all(spark, base_dir, features, f"{root}/")
         record_model_metrics_from(spark, base_dir, trained)
     apps = registry_src.registry_applications(_registries(spark, base_dir)).filter(
         (F.col("registry") == registry) & F.col("model_id").isNotNull()
     )
     wanted = [r.output_name for r in apps.select("output_name").distinct().collect()]
-    scores_path = _stage(spark, base_dir, f"{root}/scores/{registry}")
-    if _complete(spark, scores_path):
-        written = spark.read.parquet(scores_path)
+    written = read_version(spark, _stage(spark, base_dir, f"{root}/scores/{registry}"))
+    if written is not None:
         plan_outputs = wanted
     else:
         plan, frame = _scored(spark, base_dir, registry, wanted, features=features, trained=trained)

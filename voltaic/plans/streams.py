@@ -18,7 +18,7 @@ from voltaic.operators import features as feature_ops
 from voltaic.operators import scoring as score_ops
 from voltaic.plans import jobs
 from voltaic.sources import exports as export_src
-from voltaic.storage import read_table
+from voltaic.storage import latest_version, read_table
 from voltaic.streaming import ingest, stateful
 from voltaic.streaming.sinks import dropped_by_watermark, run
 
@@ -108,7 +108,7 @@ def stream_score(spark: SparkSession, base_dir: str, registry: str = "primary")
     spec = jobs.registry_specs(spark, base_dir)[registry]
     pipelines = jobs._pipelines(jobs.stored_trained(spark, base_dir), registry)
     plan = score_ops.plan_scoring(spec, None, pipelines)
-    stream = spark.readStream.schema(features.schema).parquet(landing)
+    stream = spark.readStream.schema(features.schema).parquet(latest_version(spark, landing))
     out, ckpt = (jobs._stage(spark, base_dir, f"streams/score/{registry}/{part}") for part in ("out", "checkpoint"))
     run(stateful.start_stream_score(stream, plan, pipelines, out, ckpt))
     return stateful.read_stream_scores(spark, out)

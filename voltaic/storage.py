@@ -45,21 +45,6 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return stage_path(spark, *parts, uuid.uuid4().hex)
 
 
-def write_parquet(
-    df: DataFrame,
-    path: str,
-    partition_by: list[str] | None = None,
-    mode: str = "overwrite",
-) -> DataFrame:
-    """Write ``df`` as Parquet and return the written table read back."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    # with its schema, as a table without rows may have no file to tell it
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fingerprint(spark: SparkSession, base_dir: str, names: list[str]) -> str:
     """A digest of the files behind the named tables: paths, sizes, modification times."""
     jvm = spark._jvm
@@ -78,18 +63,33 @@ def fingerprint(spark: SparkSession, base_dir: str, names: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()
 
 
-def write_version(df: DataFrame, base: str) -> DataFrame:
+def write_version(df: DataFrame, base: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version below ``base`` and return it read back.
 
     Each call writes a fresh ``version=<n>`` folder, never touching earlier
-    ones; readers take the newest version that carries Spark's ``_SUCCESS``
-    marker (:func:`latest_version`), so a version becomes visible only once
-    it is complete and a failed write leaves the previous one current.
+    ones, so results that still read an older version stay whole.  Readers
+    take the newest version that carries Spark's ``_SUCCESS`` marker
+    (:func:`latest_version`): a version becomes visible only once it is
+    complete, and a failed write leaves the previous one current.
     """
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = os.path.join(base, f"version={version}")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.partitionBy(*partition_by or []).parquet(path)
+    # with its schema, as a table without rows may have no file to tell it
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_version(spark: SparkSession, base: str) -> DataFrame | None:
+    """The newest complete version below ``base``; None without one that has files."""
+    path = latest_version(spark, base)
+    if path is None:
+        return None
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(root, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return spark.read.parquet(path)
+    return None
 
 
 def latest_version(spark: SparkSession, base: str) -> str | None:
