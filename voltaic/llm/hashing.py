@@ -43,7 +43,7 @@ class Polynomial:
 
     def _grow(self, n: int) -> None:
         if len(self.up) <= n:
-            size = 1 << int(n).bit_length()
+            size = n + n // 8 + 1
             steps = np.full(size, self.base, _U)
             back = np.full(size, pow(self.base, -1, 1 << 64), _U)
             steps[0] = back[0] = 1
@@ -56,7 +56,7 @@ class Polynomial:
         return mix((total[ends] - total[starts]) * self.down[starts] + (ends - starts).astype(_U))
 
 
-_poly = Polynomial()
+slice_hashes = Polynomial()  # one per process, as its powers take some memory
 _VALUES = byte_values()
 
 
@@ -93,7 +93,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     shuts[:-1] &= ~inside[1:]
     shuts[offsets[1:][offsets[:-1] < offsets[1:]] - 1] = inside[offsets[1:][offsets[:-1] < offsets[1:]] - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(shuts) + 1
-    return _poly(_VALUES[data], starts, ends), np.searchsorted(starts, offsets)
+    return slice_hashes(_VALUES[data], starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltaic.llm.hashing import Polynomial, byte_values, mix, text_blocks
+from voltaic.llm.hashing import byte_values, mix, slice_hashes, text_blocks
 from voltaic.llm.suffixes import same_prefix, sort_suffixes
 
 GRAM = 24
@@ -26,7 +26,6 @@ PART_BYTES = 1 << 23
 BLOCK = 1 << 19
 _LOW = np.uint64((1 << 20) - 1)
 _BYTES = byte_values(fold_case=False)
-_poly = Polynomial()
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -36,7 +35,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     if len(data) < length:
         return none.astype(np.uint64), none, none, none, none
     at = np.arange(len(data) - GRAM + 1)
-    hashes = _poly(_BYTES[data], at, at + GRAM)
+    hashes = slice_hashes(_BYTES[data], at, at + GRAM)
     least = (hashes & ~_LOW) | (at.astype(np.uint64) & _LOW)
     span = 1
     while 2 * span <= width:
@@ -101,7 +100,7 @@ def _repeats(parts: int, length: int):
         of = _join(group, "of", np.int64) + shift
         ends = np.cumsum(sizes)
         # equal fragments of several tasks become one
-        digests = _poly(_BYTES[text], ends - sizes, ends)
+        digests = slice_hashes(_BYTES[text], ends - sizes, ends)
         _, keep, same = np.unique(digests, return_index=True, return_inverse=True)
         of = same[of]
         order = np.lexsort((places, ids, of))
@@ -195,7 +194,7 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
                 hashes, text, start, starts = (x[wanted[place]] for x in (hashes, text, start, starts))
                 ends = start + starts + length - 1
                 # equal fragments of a block travel once, with all their places
-                digests = _poly(_BYTES[data], start, ends)
+                digests = slice_hashes(_BYTES[data], start, ends)
                 _, first, of = np.unique(digests, return_index=True, return_inverse=True)
                 home = _part(hashes, parts)
                 order = np.lexsort((of, home))

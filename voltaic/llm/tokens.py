@@ -13,22 +13,20 @@ from itertools import chain
 
 import numpy as np
 
-from voltaic.llm.hashing import Polynomial, mix
+from voltaic.llm.hashing import mix, slice_hashes
 
 LETTER, NUMBER, OTHER, SPACE = range(4)
 SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 # endings that stay with their apostrophe
 CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
-MOST_PIECES = 800_000
+MOST_PIECES = 200_000  # kept between blocks; their table takes about 200 bytes each
 
 
 class BlockTokenizer:
     """Wraps the ``tokenizers`` file at ``path``; it must split as byte-level BPE does."""
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+        self.path, self.tokenizer = path, None
         with open(path) as f:
             spec = json.load(f)
         splitter = spec.get("pre_tokenizer") or {}
@@ -43,7 +41,6 @@ class BlockTokenizer:
                 kinds[i] = LETTER if group == "L" else NUMBER
         kinds[SPACES] = SPACE
         self.kinds = kinds
-        self.poly = Polynomial()
         self._forget()
 
     @staticmethod
@@ -68,6 +65,11 @@ class BlockTokenizer:
         self.flat, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _plain(self, text: str) -> np.ndarray:
+        """Ids of a text that may hold special tokens, by the tokenizer itself."""
+        if self.tokenizer is None:
+            from tokenizers import Tokenizer
+
+            self.tokenizer = Tokenizer.from_file(self.path)
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def _cut(self, c: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -110,7 +112,7 @@ class BlockTokenizer:
         c = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[offsets]
         starts = self._cut(c, chars)
-        hashes = self.poly(mix(c.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)), starts, np.append(starts[1:], len(c)))
+        hashes = slice_hashes(mix(c.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)), starts, np.append(starts[1:], len(c)))
         unique, at, back = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > MOST_PIECES:
             self._forget()
