@@ -10,6 +10,7 @@ are repeats; the one that starts earliest stays.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -93,6 +94,7 @@ def _merged(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
 def _repeats(parts: int, length: int):
     def repeats(group: pd.DataFrame) -> pd.DataFrame:
         """Repeated byte ranges among the fragments of one part, dealt by document."""
+        group = group.drop(columns="part").map(zlib.decompress)
         text, sizes = _join(group, "bytes", np.uint8), _join(group, "sizes", np.int64)
         ids, places = _join(group, "ids", np.int64), _join(group, "places", np.int64)
         counts = [len(s) // 8 for s in group.sizes]
@@ -209,7 +211,8 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
                         (ends - start)[sources].tobytes(), local.astype(np.int64).tobytes(),
                         ids[text[own]].tobytes(), (start - offsets[text])[own].tobytes(),
                     ))
-                yield _batch(list(zip(*rows)), names)
+                # fragments are most of what is shuffled, and compress well together
+                yield _batch([[zlib.compress(x, 1) for x in column] for column in zip(*rows)], names)
 
     def ranges(group: pd.DataFrame) -> pd.DataFrame:
         ids, starts, ends = _merged(*(_join(group, c, np.int64) for c in ("ids", "starts", "ends")))
