@@ -9,6 +9,7 @@ from voltaic.llm import vector_dedup
 
 def test_every_link_is_found(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "SHARD_ROWS", 150)
+    monkeypatch.setattr(vector_dedup, "ASKING_ROWS", 100)
     rng = np.random.default_rng(6)
     vectors = rng.standard_normal((500, 24))
     for i in range(250, 500):  # near copies, a third of all of one vector

@@ -1,7 +1,7 @@
 """Near-duplicate vectors by small-world graphs, one per shard.
 
 Vectors of one label are dealt to shards of bounded size.  Every shard's graph
-answers all vectors of its label; beams widen until a comparison of sample
+answers all vectors of its label, in blocks of bounded size; beams widen until a comparison of sample
 queries with all of the shard finds no link missed.  Candidates are verified
 by cosine in double precision, and links are joined to components.
 """
@@ -17,6 +17,7 @@ from voltaic.llm.components import connected_components, stored
 from voltaic.llm.graph import SmallWorld
 
 SHARD_ROWS = 8192
+ASKING_ROWS = 32768
 AUDITED = 256
 
 
@@ -105,11 +106,21 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     units = stored(
         vectors.where(sound).mapInPandas(unit, f"vec_id long, label {label_type}, size int, vector binary"), "vectors"
     )
-    shards = units.groupBy("label", "size").agg(F.expr(f"(count(*) + {SHARD_ROWS - 1}) div {SHARD_ROWS}").alias("shards"))
-    dealt = units.join(shards, ["label", "size"])
-    keys = ["label", "size", "shard"]
-    held = dealt.withColumn("shard", F.expr("pmod(xxhash64(vec_id), shards)")).groupBy(*keys)
-    asking = dealt.withColumn("shard", F.explode(F.expr("sequence(0L, shards - 1)")))
+    parts = units.groupBy("label", "size").agg(
+        F.expr(f"(count(*) + {SHARD_ROWS - 1}) div {SHARD_ROWS}").alias("shards"),
+        F.expr(f"(count(*) + {ASKING_ROWS - 1}) div {ASKING_ROWS}").alias("blocks"),
+    )
+    dealt = units.join(parts, ["label", "size"])
+    keys = ["label", "size", "shard", "block"]
+    # a shard meets the vectors of its label block by block, so no task holds a whole label
+    held = (
+        dealt.withColumn("shard", F.expr("pmod(xxhash64(vec_id), shards)"))
+        .withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))).groupBy(*keys)
+    )
+    asking = (
+        dealt.withColumn("block", F.expr("pmod(xxhash64(vec_id, 1), blocks)"))
+        .withColumn("shard", F.explode(F.expr("sequence(0L, shards - 1)")))
+    )
     asking = asking.toDF(*asking.columns).groupBy(*keys)  # new columns, so the two sides can be told apart
     links = stored(
         held.cogroup(asking).applyInPandas(_shard_links(threshold), "vec_id long, links long, other long"), "vector_links"
