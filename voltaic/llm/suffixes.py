@@ -41,7 +41,11 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
         at = np.flatnonzero(tied)
         if not len(at):
             break
-        key = words[direct[at] + start]
+        # groups that agree in these bytes, as long repeats do, need no sorting
+        key, own = words[direct[at] + start], group[at]
+        uneven = np.zeros(group[-1] + 1, bool)
+        uneven[own[1:][(key[1:] != key[:-1]) & (own[1:] == own[:-1])]] = True
+        at, key = at[uneven[own]], key[uneven[own]]
         order = np.lexsort((key, group[at]))
         direct[at], key = direct[at][order], key[order]
         new = np.zeros(len(direct), np.int64)
