@@ -20,10 +20,11 @@ _U = np.uint64
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     x = x ^ (x >> _U(30))
-    x = x * _U(0xBF58476D1CE4E5B9)
-    x = x ^ (x >> _U(27))
-    x = x * _U(0x94D049BB133111EB)
-    return x ^ (x >> _U(31))
+    x *= _U(0xBF58476D1CE4E5B9)
+    x ^= x >> _U(27)
+    x *= _U(0x94D049BB133111EB)
+    x ^= x >> _U(31)
+    return x
 
 
 def byte_values(fold_case: bool = True) -> np.ndarray:
@@ -49,12 +50,24 @@ class Polynomial:
             steps[0] = back[0] = 1
             self.up, self.down = np.multiply.accumulate(steps), np.multiply.accumulate(back)
 
-    def __call__(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def _total(self, values: np.ndarray) -> np.ndarray:
         self._grow(len(values))
         total = np.zeros(len(values) + 1, _U)
         np.cumsum(values * self.up[: len(values)], out=total[1:])
+        return total
+
+    def __call__(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        total = self._total(values)
         return mix((total[ends] - total[starts]) * self.down[starts] + (ends - starts).astype(_U))
 
+    def windows(self, values: np.ndarray, width: int) -> np.ndarray:
+        """Hashes of the slices of ``width`` values from every position on."""
+        total = self._total(values)
+        found = total[width:] - total[:-width]
+        found *= self.down[: len(found)]
+        found += _U(width)
+        return mix(found)
+
 
 slice_hashes = Polynomial()  # one per process, as its powers take some memory
 _VALUES = byte_values()

@@ -35,24 +35,24 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return none.astype(np.uint64), none, none, none, none
-    at = np.arange(len(data) - GRAM + 1)
-    hashes = slice_hashes(_BYTES[data], at, at + GRAM)
-    least = (hashes & ~_LOW) | (at.astype(np.uint64) & _LOW)
+    hashes = slice_hashes.windows(_BYTES[data], GRAM)
+    least = (hashes & ~_LOW) | (np.arange(len(hashes), dtype=np.uint64) & _LOW)
     span = 1
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     if width > span:
         least = np.minimum(least[: span - width], least[width - span :])
-    starts = np.arange(len(least))
-    text = np.searchsorted(offsets, starts, side="right") - 1
-    inside = starts + length <= offsets[text + 1]
-    starts, text, least = starts[inside], text[inside], least[inside]
-    place = starts + ((least - starts.astype(np.uint64)) & _LOW).astype(np.int64)
-    new = np.ones(len(place), bool)
-    new[1:] = (place[1:] != place[:-1]) | (text[1:] != text[:-1])
+    # starts with one anchor follow each other, up to the last string of a text
+    new = np.ones(len(least), bool)
+    np.not_equal(least[1:], least[:-1], out=new[1:])
+    new[offsets[offsets < len(least)]] = True
     first = np.flatnonzero(new)
-    return hashes[place[first]], text[first], place[first], starts[first], np.diff(np.append(first, len(place)))
+    text = np.searchsorted(offsets, first, side="right") - 1
+    last = np.minimum(np.append(first[1:], len(least)), offsets[text + 1] - length + 1)
+    first, text, last = (x[first < last] for x in (first, text, last))
+    place = first + ((least[first] - first.astype(np.uint64)) & _LOW).astype(np.int64)
+    return hashes[place], text, place, first, last - first
 
 
 def _by(home: np.ndarray, parts: int, *columns: np.ndarray) -> list[list[bytes]]:
@@ -116,20 +116,24 @@ def _repeats(parts: int, length: int):
         offset = np.arange(len(text)) - begins[fragment]
         suffixes = suffixes[offset[suffixes] + length <= sizes[fragment[suffixes]]]
         run = np.cumsum(~same_prefix(text, suffixes, length))
-        # the earliest place of each string, by document and position
-        own = first[fragment[suffixes]]
-        doc, start = ids[own], places[own] + offset[suffixes]
-        order = np.lexsort((start, doc, run))
-        late = np.ones(len(order), bool)
-        late[1:] = run[order][1:] == run[order][:-1]
-        late[:1] = False
-        late = order[late]
+        # every string but its earliest one, by document and position, is a repeat
+        _, rank = np.unique(ids[first], return_inverse=True)
+        own = fragment[suffixes]
+        key = (rank[own] << 32) + places[first[own]] + offset[suffixes]
+        opens = np.flatnonzero(np.diff(run, prepend=-1))
+        least = np.minimum.reduceat(key, opens) if len(opens) else key
+        late = np.zeros(len(text) + 1, bool)
+        late[suffixes[key > np.repeat(least, np.diff(opens, append=len(key)))]] = True
+        # a fragment's last bytes start no string, so ranges stay within fragments
+        begin, end = np.flatnonzero(np.diff(late, prepend=False)).reshape(-1, 2).T
+        own = fragment[begin]
+        doc, start = ids[first[own]], places[first[own]] + offset[begin]
         # all later places of a fragment are repeats as a whole
         more = np.ones(len(of), bool)
         more[first] = False
         ids, starts, ends = _merged(
-            np.concatenate((doc[late], ids[more])), np.concatenate((start[late], places[more])),
-            np.concatenate((start[late] + length, places[more] + sizes[of[more]])),
+            np.concatenate((doc, ids[more])), np.concatenate((start, places[more])),
+            np.concatenate((start + end - begin + length - 1, places[more] + sizes[of[more]])),
         )
         columns = _by(_part(ids.astype(np.uint64), parts), parts, ids, starts, ends)
         return pd.DataFrame(dict(zip(["ids", "starts", "ends"], columns))).assign(part=np.arange(parts))
