@@ -18,9 +18,9 @@ from voltaic.operators import features as feature_ops
 from voltaic.operators import scoring as score_ops
 from voltaic.plans import jobs
 from voltaic.sources import exports as export_src
-from voltaic.storage import latest_version, read_table
+from voltaic.storage import latest_version, read_table, write_version
 from voltaic.streaming import ingest, stateful
-from voltaic.streaming.sinks import dropped_by_watermark, run
+from voltaic.streaming.sinks import run
 
 
 def landing_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -85,18 +85,14 @@ def stream_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_daily(spark: SparkSession, base_dir: str, delay: str = "30 days") -> DataFrame:
     """Last reading per entity property and day from the notification stream.
 
-    Rows dropped behind the watermark are counted into ``late_rows`` beside
-    the result.
+    Readings that came after their day was closed are counted per building in
+    ``late_rows`` beside the result.
     """
     out, ckpt = _paths(spark, base_dir, "daily")
-    query = run(
-        stateful.start_daily_last(landing_stream(spark, base_dir, "notifications"), out, ckpt, delay)
-    )
-    late = dropped_by_watermark(query)
-    spark.createDataFrame([(query.lastProgress["batchId"] if query.lastProgress else -1, late)],
-                          "batch_id long, late_rows long").write.mode("append").parquet(
-        jobs.stream_stage(spark, base_dir, "daily/late_rows")
-    )
+    arrivals, arrivals_ckpt = _paths(spark, base_dir, "daily_arrivals")
+    run(stateful.start_daily_last(landing_stream(spark, base_dir, "notifications"), out, ckpt, delay))
+    run(stateful.start_arrivals(landing_stream(spark, base_dir, "notifications"), arrivals, arrivals_ckpt))
+    write_version(stateful.late_rows(spark, out, arrivals), jobs.stream_stage(spark, base_dir, "daily/late_rows"))
     return stateful.read_daily_last(spark, out)
 
 

@@ -7,7 +7,7 @@ headers may repeat later in the data and are dropped wherever they occur.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions.parsing import finite_number, observed_at_text, wall_clock
@@ -62,7 +62,7 @@ def log_lines(readings: DataFrame, seq: str | None = None) -> DataFrame:
         F.concat_ws(
             ",",
             _csv_field(F.col("entity_id")),
-            _csv_field(F.col("value")),
+            F.coalesce(_csv_field(F.col("value")), F.lit("")),
             observed_at_text("observed_at"),
         ).alias("head"),
         F.when(F.col("has_unit"), F.coalesce(_csv_field(F.col("unit")), F.lit(""))).alias("tail"),
@@ -94,7 +94,8 @@ def write_property_logs(
 
     ``mode="fresh"`` replaces the logs of the buildings and properties being
     written and keeps all others (dynamic partition overwrite);
-    ``mode="append"`` adds lines to what is there.  Each log is one folder
+    ``mode="append"`` adds lines to what is there, under a header of their own,
+    which tells whether they have a unit.  Each log is one folder
     whose part files, read in name order, give the header and then the lines
     in time order: the lines are range-partitioned on (building, log, header
     first, time), so a log of any size is split over many tasks in
@@ -102,8 +103,6 @@ def write_property_logs(
     written log, the readings written and their range.
     """
     lines = log_lines(readings, seq)
-    if mode == "append":
-        lines = lines.filter(F.col("part") == 1)
     spark = readings.sparkSession
     order = ["building_id", "log_name", "part", "sort_time", "sort_seq"]
     ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -124,3 +123,33 @@ def write_property_logs(
         F.min("observed_at").alias("first_at"),
         F.max("observed_at").alias("last_at"),
     )
+
+
+def read_written_logs(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of logs written by :func:`write_property_logs`, as :func:`read_property_logs` takes them.
+
+    ``line_no`` grows within a log from one load to the next and within each
+    load in its written order; it has gaps.  Loads are ordered by the time of
+    their first file.  Fields must not hold line breaks.
+    """
+    text = spark.read.schema("value string, building_id string, log_name string").text(path).select(
+        "building_id", "log_name", "value",
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("written"),
+        F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("row"),
+    )
+    log = ["building_id", "log_name"]
+    # a few blocks per log: their order is found apart from the lines
+    blocks = text.select(*log, "file", "block", "written").distinct().withColumn(
+        "load", F.regexp_extract("file", r"^part-\d+-([0-9a-f-]{36})", 1)
+    )
+    blocks = blocks.withColumn("since", F.min("written").over(Window.partitionBy(*log, "load"))).select(
+        *log, "file", "block",
+        F.row_number().over(Window.partitionBy(*log).orderBy("since", "load", "file", "block")).alias("place"),
+    )
+    names = ["entity_id", "value_text", "observed_at_text", "unit_text"]
+    fields = F.from_csv("value", ", ".join(f"{n} string" for n in names), {"escape": '"'})
+    return text.join(blocks, [*log, "file", "block"]).select(
+        *log, (F.shiftleft(F.col("place").cast("long"), 33) + F.col("row")).alias("line_no"), fields.alias("f")
+    ).select(*log, "line_no", *[f"f.{n}" for n in names])

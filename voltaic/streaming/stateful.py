@@ -45,6 +45,11 @@ def wall_clock_instant(c: str):
 # ---------------------------------------------------------------- daily last readings
 
 
+def _timed_readings(notifications: DataFrame) -> DataFrame:
+    flat = note_src.readings_from_notifications(note_src.flatten_notifications(notifications))
+    return flat.withColumn("event_time", wall_clock_instant("observed_at"))
+
+
 def start_daily_last(
     notifications: DataFrame,
     out_dir: str,
@@ -55,39 +60,61 @@ def start_daily_last(
     """Last reading per entity property and wall-clock day, in one-day windows.
 
     The watermark trails the greatest event time by ``delay``; a day's state
-    is dropped once the watermark passes its end, and rows behind the
-    watermark are dropped and counted by Spark (see
-    :func:`voltaic.streaming.sinks.dropped_by_watermark`).  They remain in
-    the landed logs, so the batch roll-up can repair the day.
+    is dropped once the watermark passes its end, and later rows of that day
+    are left out; :func:`late_rows` counts them.  They remain in the landed
+    logs, so the batch roll-up can repair the day.
     """
-    flat = note_src.readings_from_notifications(note_src.flatten_notifications(notifications))
-    timed = flat.withColumn("event_time", wall_clock_instant("observed_at")).withWatermark(
-        "event_time", delay
-    )
+    timed = _timed_readings(notifications).withWatermark("event_time", delay)
     daily = timed.groupBy(
         "building_id", "entity_id", "property", F.window("event_time", "1 day").alias("day")
     ).agg(
         F.max_by(
             F.struct("value", "observed_at"), F.struct("observed_at", "delivery_id", "entity_pos")
-        ).alias("last")
+        ).alias("last"),
+        F.count(F.lit(1)).alias("readings"),
     ).select(
         "building_id", "entity_id", "property",
         F.to_date(F.col("last.observed_at")).alias("date"),
-        "last.value", "last.observed_at",
+        "last.value", "last.observed_at", "readings",
     )
     return _start(daily, batch_sink(out_dir), checkpoint, trigger, mode="update")
 
 
+DAILY_SCHEMA = (
+    "building_id string, entity_id string, property string, date date, value double, "
+    "observed_at timestamp_ntz, readings bigint"
+)
+DAILY_KEYS = ["building_id", "entity_id", "property", "date"]
+
+
 def read_daily_last(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = (
-        "building_id string, entity_id string, property string, date date, value double, "
-        "observed_at timestamp_ntz"
-    )
-    return latest_per_key(
-        read_batches(spark, out_dir, schema),
-        ["building_id", "entity_id", "property", "date"],
-        ["value", "observed_at"],
-    )
+    return latest_per_key(read_batches(spark, out_dir, DAILY_SCHEMA), DAILY_KEYS, ["value", "observed_at"])
+
+
+def start_arrivals(
+    notifications: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Number of timed readings per building and micro-batch, late or not."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        arrived = _timed_readings(batch).where("event_time is not null")
+        write_batch(arrived.groupBy("building_id").agg(F.count(F.lit(1)).alias("arrived")), out_dir, batch_id)
+
+    return _start(notifications, sink, checkpoint, trigger)
+
+
+def late_rows(spark: SparkSession, daily_dir: str, arrivals_dir: str) -> DataFrame:
+    """Per building, the readings that came too late for their day's last reading.
+
+    They are those that arrived but are in no day's count, so the number holds
+    over restarts, once both streams have read the same notifications.
+    """
+    days = latest_per_key(read_batches(spark, daily_dir, DAILY_SCHEMA), DAILY_KEYS, ["readings"])
+    counted = days.groupBy("building_id").agg(F.sum("readings").alias("counted"))
+    arrived = read_batches(spark, arrivals_dir, "building_id string, arrived bigint")
+    return arrived.groupBy("building_id").agg(F.sum("arrived").alias("arrived")).join(
+        counted, arrived.building_id.eqNullSafe(counted.building_id), "left"
+    ).select(arrived.building_id, (F.col("arrived") - F.coalesce("counted", F.lit(0))).alias("late_rows"))
 
 
 # ---------------------------------------------------------------- redelivery de-duplication
