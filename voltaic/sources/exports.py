@@ -14,7 +14,7 @@ whose groups are single files and cannot be skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.functions.parsing import finite_number, strip_ws, wall_clock
@@ -40,6 +40,46 @@ READING_COLUMNS = [
 QUARANTINE_COLUMNS = ["file_path", "line_no", "building_id", "time_text", "value_text", "reason"]
 
 
+def _csv_fields(line: Column) -> Column:
+    """The fields of a CSV line, without their quotes; empty ones are NULL."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), 1)
+    return F.transform(
+        found, lambda f: F.nullif(F.replace(F.regexp_replace(f, '^"|"$', ""), F.lit('""'), F.lit('"')), F.lit(""))
+    )
+
+
+def read_export_files(spark: SparkSession, root: str) -> DataFrame:
+    """The data lines of all CSV exports below ``root``, as the table of export lines holds them.
+
+    Files lie in one folder per building, at any depth; ``file_path`` starts
+    with that folder.  A file holds one series: its time column is the first
+    one with a known name, else the first column, and its value column is the
+    first other one.  A file is read by one task, as its header decides on all
+    of its lines.  Empty lines are left out; fields must not hold line breaks.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath().rstrip("/") + "/"
+    # paths come URL-encoded, except for plus signs
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(root, wholetext=True)
+    lines = F.split(F.regexp_replace("value", "^\ufeff", ""), "\r?\n")
+    files = files.select(
+        F.substring(path, F.locate(folder, path) + len(folder), F.length(path)).alias("file_path"), lines.alias("lines")
+    ).withColumn("header", _csv_fields(F.get("lines", F.lit(0))))
+    known = F.transform("header", lambda h: F.coalesce(h.isin(TIME_HEADERS), F.lit(False)))
+    files = files.withColumn("time_at", F.greatest(F.array_position(known, True), F.lit(1)).cast("int") - 1)
+    files = files.withColumn("value_at", F.when(F.col("time_at") == 0, 1).otherwise(0))
+    rows = files.select("file_path", "header", "time_at", "value_at", F.posexplode("lines").alias("at", "line"))
+    return rows.where("at > 0 and line <> ''").withColumn("fields", _csv_fields(F.col("line"))).select(
+        F.substring_index("file_path", "/", 1).alias("building_id"),
+        "file_path",
+        (F.col("at") + 1).alias("line_no"),
+        F.get("header", "time_at").alias("time_header"),
+        F.get("header", "value_at").alias("value_header"),
+        F.get("fields", "time_at").alias("time_text"),
+        F.get("fields", "value_at").alias("value_text"),
+    )
+
+
 def value_header_ok(entity_type: Column, name: Column, value_column: Column, header: Column) -> Column:
     """Whether a file's value column is the one its manifest row allows."""
     device_ok = (
