@@ -172,6 +172,23 @@ def delete_entities(
     return out.select("building_id", "entity_id", "entity_type")
 
 
+def find_entities(latest: DataFrame, ids: Sequence[str] = (), types: Sequence[str] = ()) -> DataFrame:
+    """Stored entities whose id is in ``ids`` and type in ``types``; an empty list allows all."""
+    spark = latest.sparkSession
+    out = latest
+    for column, wanted in (("entity_id", ids), ("entity_type", types)):
+        if wanted:
+            out = out.join(spark.createDataFrame([(w,) for w in wanted], f"{column} string"), column, "left_semi")
+    return out.select("building_id", "entity_id", "entity_type", "document")
+
+
+def entities_exist(wanted: DataFrame, latest: DataFrame) -> DataFrame:
+    """Every row of ``wanted(building_id, entity_id, ...)`` with ``is_stored``: whether such an entity is stored."""
+    stored = latest.select("building_id", "entity_id", F.lit(True).alias("is_stored")).distinct()
+    joined = wanted.join(stored, ["building_id", "entity_id"], "left")
+    return joined.withColumn("is_stored", F.coalesce("is_stored", F.lit(False)))
+
+
 def find_related_entities(
     latest: DataFrame, target: str, rel: str = "refRoom", entity_type: str | None = None
 ) -> DataFrame:
