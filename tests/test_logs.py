@@ -31,6 +31,15 @@ def test_appended_logs_read_back_in_order_of_arrival(spark):
     assert got == [(b, p, e, v, t, u) for b, e, p, v, t, u, _ in (second[1], *first, second[0])]
 
 
+def test_logs_can_follow_the_time_of_updates(spark):
+    path = fresh_path(spark, "log-tests")
+    # the older value is written by the later update
+    rows = [("B", "a", "temperature", 1.0, at(5), "CEL", 1, at(6)), ("B", "b", "temperature", 2.0, at(1), "CEL", 1, at(7))]
+    logs.write_property_logs(spark.createDataFrame(rows, READING + ", updated_at timestamp_ntz"), path, arrival="updated_at")
+    got = logs.read_property_logs(logs.read_written_logs(spark, path)).orderBy("line_no").collect()
+    assert [r.value for r in got] == [1.0, 2.0]
+
+
 def notification(spark, delivery, readings):
     """A made-up notification body, one entity per (entity, time)."""
     data = [

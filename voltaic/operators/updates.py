@@ -234,6 +234,7 @@ def _snapshots(readings: DataFrame, manifest: DataFrame, initial: DataFrame) ->
             F.col("asof.observed_at").alias("observed_at"),
             F.col("asof.unit").alias("unit"),
             "update_property",
+            F.col("observed_at").alias("updated_at"),
             "entity_type",
         )
     )
@@ -292,6 +293,7 @@ def replay_exports_to_logs(
         "value",
         "observed_at",
         "unit",
+        "updated_at",
     )
 
 

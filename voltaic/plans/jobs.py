@@ -296,13 +296,14 @@ def replay_exports_to_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     log_src.write_property_logs(
         written.select(
             "building_id", "entity_id", "property", "value", "observed_at", "unit",
-            F.col("update_line_no").alias("seq"),
+            "updated_at", F.col("update_line_no").alias("seq"),
         ),
         _stage(spark, base_dir, "replay_logs"),
         mode="fresh",
         seq="seq",
+        arrival="updated_at",
     )
-    return written.drop("unit")
+    return written.drop("unit", "updated_at")
 
 
 def write_property_logs(spark: SparkSession, base_dir: str) -> DataFrame:

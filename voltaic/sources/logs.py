@@ -40,12 +40,12 @@ def _csv_field(c):
     ).otherwise(s)
 
 
-def log_lines(readings: DataFrame, seq: str | None = None) -> DataFrame:
+def log_lines(readings: DataFrame, seq: str | None = None, arrival: str = "observed_at") -> DataFrame:
     """Render readings as log text lines, with one header line per log.
 
     Columns: ``building_id``, ``log_name``, ``part`` (0 for the header), the
-    sort keys ``sort_time`` and ``sort_seq`` (``seq`` names a long column that
-    breaks ties in arrival order) and ``line``.  A property carries a unit column only when some of its readings
+    sort keys ``sort_time`` (from the column ``arrival``) and ``sort_seq``
+    (``seq`` names a long column that breaks its ties) and ``line``.  A property carries a unit column only when some of its readings
     have a unit; that is decided per building and property by a grouped
     aggregate joined back, never on the driver.
     """
@@ -57,7 +57,7 @@ def log_lines(readings: DataFrame, seq: str | None = None) -> DataFrame:
         "building_id",
         "log_name",
         F.lit(1).alias("part"),
-        F.col("observed_at").alias("sort_time"),
+        F.col(arrival).alias("sort_time"),
         (F.col(seq).cast("bigint") if seq else F.lit(None).cast("bigint")).alias("sort_seq"),
         F.concat_ws(
             ",",
@@ -88,7 +88,7 @@ def log_lines(readings: DataFrame, seq: str | None = None) -> DataFrame:
 
 
 def write_property_logs(
-    readings: DataFrame, path: str, mode: str = "fresh", seq: str | None = None
+    readings: DataFrame, path: str, mode: str = "fresh", seq: str | None = None, arrival: str = "observed_at"
 ) -> DataFrame:
     """Land readings as one CSV log per building and property below ``path``.
 
@@ -97,12 +97,12 @@ def write_property_logs(
     ``mode="append"`` adds lines to what is there, under a header of their own,
     which tells whether they have a unit.  Each log is one folder
     whose part files, read in name order, give the header and then the lines
-    in time order: the lines are range-partitioned on (building, log, header
+    in order of ``arrival``: the lines are range-partitioned on (building, log, header
     first, time), so a log of any size is split over many tasks in
     contiguous time ranges instead of landing in one task.  Returns, per
     written log, the readings written and their range.
     """
-    lines = log_lines(readings, seq)
+    lines = log_lines(readings, seq, arrival)
     spark = readings.sparkSession
     order = ["building_id", "log_name", "part", "sort_time", "sort_seq"]
     ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
