@@ -34,5 +34,13 @@ def test_every_link_is_found(spark, monkeypatch):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
 
 
+def test_links_between_later_vectors_join_groups(spark):
+    rows = [(k, [float(np.cos(a)), float(np.sin(a))], 0) for k, a in zip((1, 3, 4, 2), np.radians((0, 10, 20, 30)))]
+    got = vector_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {
+        1: (1, 1, True), 3: (2, 1, False), 4: (2, 1, False), 2: (1, 1, False)
+    }
+
+
 def test_no_vectors(spark):
     assert vector_dedup.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label string")).count() == 0

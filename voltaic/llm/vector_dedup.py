@@ -3,7 +3,8 @@
 Vectors of one label are dealt to shards of bounded size.  Every shard's graph
 answers all vectors of its label, in blocks of bounded size; beams widen until a comparison of sample
 queries with all of the shard finds no link missed.  Candidates are verified
-by cosine in double precision, and links are joined to components.
+by cosine in double precision, and links are joined to components, first
+within each task and then over all of them.
 """
 
 from __future__ import annotations
@@ -25,9 +26,42 @@ def _matrix(rows: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(rows), np.float64).reshape(len(rows), -1)
 
 
+class _Forest:
+    """Components of links that come bit by bit; a root is the smallest position of its component."""
+
+    def __init__(self, size: int) -> None:
+        self.root = np.arange(size)
+        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self.held = 0
+
+    def add(self, a: np.ndarray, b: np.ndarray) -> None:
+        self.waiting.append((a, b))
+        self.held += len(a)
+        if self.held >= 1 << 16:
+            self.join()
+
+    def join(self) -> None:
+        if not self.waiting:
+            return
+        a, b = map(np.concatenate, zip(*self.waiting))
+        self.waiting, self.held = [], 0
+        while True:
+            x, y = self.root[a], self.root[b]
+            apart = x != y
+            if not apart.any():
+                return
+            a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+            np.minimum.at(self.root, np.maximum(x, y), np.minimum(x, y))
+            while (self.root[self.root] != self.root).any():
+                self.root = self.root[self.root]
+
+
 def _shard_links(threshold: float):
     def links(shard: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        """Links of all asking vectors into one shard: how many each has, and a spanning forest."""
+        """Links of all asking vectors into one shard: how many each has, and a spanning forest.
+
+        The forest joins every vector of either side to the smallest of its component.
+        """
         if not len(shard) or not len(asking):
             return pd.DataFrame({"vec_id": [], "links": [], "other": []})
         shard, asking = shard.sort_values("vec_id"), asking.sort_values("vec_id")
@@ -38,21 +72,25 @@ def _shard_links(threshold: float):
         beam = 48
         while True:
             asked, node = graph.candidates(q[audit], beam)
-            if beam >= len(v) or _verified(graph, v, q[audit], asked, node, threshold)[0].sum() == truth:
+            if beam >= len(v) or _verified(graph, v, q[audit], asked, node, threshold).sum() == truth:
                 break
             beam *= 2
         asked, node = graph.candidates(q, beam)
-        counts, least = _verified(graph, v, q, asked, node, threshold)
         ids, own = shard.vec_id.to_numpy(), asking.vec_id.to_numpy()
-        other = np.where(counts > 0, ids[np.minimum(least, len(ids) - 1)], own)
-        return pd.DataFrame({"vec_id": own, "links": counts - np.isin(own, ids), "other": other})
+        every, place = np.unique(np.concatenate((own, ids)), return_inverse=True)
+        forest = _Forest(len(every))
+        counts = _verified(graph, v, q, asked, node, threshold, lambda x, y: forest.add(place[x], place[len(own) + y]))
+        forest.join()
+        n_links = np.zeros(len(every), np.int64)
+        n_links[place[: len(own)]] = counts - np.isin(own, ids)
+        return pd.DataFrame({"vec_id": every, "links": n_links, "other": every[forest.root]})
 
     return links
 
 
-def _verified(graph, v, q, asked, node, threshold) -> tuple[np.ndarray, np.ndarray]:
-    """Per query, the number of vectors at the threshold or above, and the first of them."""
-    counts, least = np.zeros(len(q), np.int64), np.full(len(q), len(v))
+def _verified(graph, v, q, asked, node, threshold, found=lambda x, y: None) -> np.ndarray:
+    """Per query, the number of vectors at the threshold or above; ``found`` gets all these pairs."""
+    counts = np.zeros(len(q), np.int64)
     members = np.argsort(graph.node_of, kind="stable")
     starts = np.searchsorted(graph.node_of[members], np.arange(len(v) + 1))
     order = np.argsort(node, kind="stable")
@@ -63,17 +101,18 @@ def _verified(graph, v, q, asked, node, threshold) -> tuple[np.ndarray, np.ndarr
         x, y = a[i : i + (1 << 16)], b[i : i + (1 << 16)]
         hit = np.einsum("ij,ij->i", q[x], v[y]) >= threshold
         np.add.at(counts, x[hit], 1)
-        np.minimum.at(least, x[hit], y[hit])
+        found(x[hit], y[hit])
     asked, node = asked[~single], node[~single]
     for of in np.unique(node):
         own = asked[np.searchsorted(node, of) : np.searchsorted(node, of, side="right")]
         rows = members[starts[of] : starts[of + 1]]
-        for i in range(0, len(own), 1024):
-            hit = q[own[i : i + 1024]] @ v[rows].T >= threshold
-            counts[own[i : i + 1024]] += hit.sum(axis=1)
-            first = np.where(hit.any(axis=1), rows[hit.argmax(axis=1)], len(v))
-            least[own[i : i + 1024]] = np.minimum(least[own[i : i + 1024]], first)
-    return counts, least
+        step = max(1, (1 << 20) // len(rows))
+        for i in range(0, len(own), step):
+            hit = q[own[i : i + step]] @ v[rows].T >= threshold
+            counts[own[i : i + step]] += hit.sum(axis=1)
+            x, y = np.nonzero(hit)
+            found(own[i + x], rows[y])
+    return counts
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
