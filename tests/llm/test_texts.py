@@ -139,6 +139,27 @@ def test_chunks_cover_texts_and_survive_insertions(docs, texts):
         assert sum(n for _, n, _ in own) == len((t or "").encode())
 
 
+def test_chunks_do_not_depend_on_the_text_before():
+    rng = np.random.default_rng(8)
+    text = rng.integers(97, 123, 120).astype(np.uint8)
+    cuts = set()
+    for _ in range(200):
+        before = rng.integers(97, 123, 50).astype(np.uint8)
+        ends = chunk_dedup.cut_points(np.concatenate((before, text)), np.array([0, 50, 170]), 5, 16, 256)
+        cuts.add(tuple(ends[ends > 50] - 50))
+    assert cuts == {tuple(chunk_dedup.cut_points(text, np.array([0, 120]), 5, 16, 256))}
+
+
+def test_short_copies_are_removed_whole(spark):
+    rng = random.Random(12)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    copied = [prose(110) for _ in range(40)]
+    rows = list(enumerate(x for text in 2 * copied for x in (prose(70), text)))
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    cut = {r.doc_id: r.n_removed for r in chunk_dedup.without_spans(df, chunk_dedup.repeated_spans(df)).collect()}
+    assert cut == {k: 110 if k > 80 and k % 2 else 0 for k, _ in rows}
+
+
 def test_repeated_passages_point_at_an_earlier_place(docs, texts):
     spans = chunk_dedup.repeated_spans(docs)
     cut = {r.doc_id: r for r in chunk_dedup.without_spans(docs, spans).collect()}

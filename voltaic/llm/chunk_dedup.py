@@ -1,9 +1,10 @@
 """Repeated passages, found by content-defined chunks.
 
 A gear hash rolls over the last 32 bytes and cuts a text wherever its top bits
-are zero, so a chunk depends on its own bytes only and survives insertions
-before it.  Chunks with a digest seen in an earlier place are repeats; runs of
-them of enough length are reported as spans and cut from the text.
+are zero.  Cuts start where those bytes all lie in the text, so its chunks do
+not depend on other texts and survive insertions before them.  Chunks with a
+digest seen in an earlier place are repeats; runs of them of enough length are
+reported as spans and cut from the text.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def cut_points(data: np.ndarray, offsets: np.ndarray, bits: int, least: int, mos
     ends = []
     for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         last = a
-        i, j = np.searchsorted(marks, (a + least, b))
+        i, j = np.searchsorted(marks, (a + max(least, WINDOW), b))
         for cut in [*marks[i:j].tolist(), b]:
             if cut - last < least and cut != b:
                 continue
