@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from voltaic.llm import vector_dedup
 
@@ -42,5 +43,35 @@ def test_links_between_later_vectors_join_groups(spark):
     }
 
 
+def test_beams_widen_when_few_asking_vectors_have_links(monkeypatch):
+    class Narrow(vector_dedup.SmallWorld):
+        """Misses every tenth node unless the beam is wide."""
+
+        def candidates(self, queries, beam):
+            asked, node = super().candidates(queries, beam)
+            found = (node % 10 > 0) | (beam > 48)
+            return asked[found], node[found]
+
+    monkeypatch.setattr(vector_dedup, "SmallWorld", Narrow)
+    monkeypatch.setattr(vector_dedup, "AUDITED", 50)
+    vectors = np.random.default_rng(1).standard_normal((5100, 24))
+    vectors[100:200] = vectors[:100] * 2  # a copy of each vector in the shard
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = pd.DataFrame({"vec_id": np.arange(5100), "vector": [v.tobytes() for v in vectors]})
+    got = vector_dedup._shard_links(0.98)(rows[:100], rows).set_index("vec_id")
+    assert got.links.to_dict() == {i: int(100 <= i < 200) for i in range(5100)}
+    assert got.other.to_dict() == {i: i - 100 if 100 <= i < 200 else i for i in range(5100)}
+
+
+def test_vectors_find_themselves(monkeypatch):
+    class Blind(vector_dedup.SmallWorld):
+        def candidates(self, queries, beam):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    monkeypatch.setattr(vector_dedup, "SmallWorld", Blind)
+    rows = pd.DataFrame({"vec_id": [4, 7], "vector": [v.tobytes() for v in np.eye(2)]})
+    assert vector_dedup._shard_links(0.98)(rows, rows).links.tolist() == [0, 0]
+
+
 def test_no_vectors(spark):
     assert vector_dedup.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label string")).count() == 0

@@ -1,8 +1,9 @@
 """Near-duplicate vectors by small-world graphs, one per shard.
 
 Vectors of one label are dealt to shards of bounded size.  Every shard's graph
-answers all vectors of its label, in blocks of bounded size; beams widen until a comparison of sample
-queries with all of the shard finds no link missed.  Candidates are verified
+answers all vectors of its label, in blocks of bounded size; beams widen until
+a comparison of sample queries, from the block and from the shard itself, with
+all of the shard finds no link missed.  Candidates are verified
 by cosine in double precision, and links are joined to components, first
 within each task and then over all of them.
 """
@@ -67,16 +68,23 @@ def _shard_links(threshold: float):
         shard, asking = shard.sort_values("vec_id"), asking.sort_values("vec_id")
         v, q = _matrix(shard.vector), _matrix(asking.vector)
         graph = SmallWorld(v, threshold)
-        audit = np.random.default_rng(3).permutation(len(q))[:AUDITED]
-        truth = (q[audit] @ v.T >= threshold).sum()
+        # few vectors of a large label have links into one shard, but all of the shard's own do
+        rng = np.random.default_rng(3)
+        audit = np.concatenate([x[rng.permutation(len(x))[:AUDITED]] for x in (q, v)])
+        truth = (audit @ v.T >= threshold).sum()
         beam = 48
         while True:
-            asked, node = graph.candidates(q[audit], beam)
-            if beam >= len(v) or _verified(graph, v, q[audit], asked, node, threshold).sum() == truth:
+            asked, node = graph.candidates(audit, beam)
+            if beam >= len(v) or _verified(graph, v, audit, asked, node, threshold).sum() == truth:
                 break
             beam *= 2
         asked, node = graph.candidates(q, beam)
         ids, own = shard.vec_id.to_numpy(), asking.vec_id.to_numpy()
+        # the node of a vector in the shard is known, so none misses itself
+        inside = np.flatnonzero(np.isin(own, ids))
+        home = graph.node_of[np.searchsorted(ids, own[inside])]
+        pairs = np.unique(np.concatenate((asked * len(v) + node, inside * len(v) + home)))
+        asked, node = np.divmod(pairs, len(v))
         every, place = np.unique(np.concatenate((own, ids)), return_inverse=True)
         forest = _Forest(len(every))
         counts = _verified(graph, v, q, asked, node, threshold, lambda x, y: forest.add(place[x], place[len(own) + y]))
