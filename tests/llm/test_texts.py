@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -203,6 +204,15 @@ def test_mixed_documents_hold_the_words_taken(docs, texts):
     assert sum(len(WORD.findall(r.text)) for r in mixing.mixed_documents(docs).collect()) == taken
 
 
+def test_mixed_documents_are_in_the_order_of_the_mix(docs, tmp_path):
+    _, schedule = mixing.mix_sources(docs, slot_words=64)
+    first = schedule.groupBy("doc_id", "turn").agg(F.min("slot").alias("slot")).collect()
+    mixing.mixed_documents(docs, slot_words=64).write.parquet(str(tmp_path / "mixed"))
+    files = sorted((tmp_path / "mixed").glob("part-*.parquet"))
+    got = [i for f in files for i in pq.read_table(f).column("doc_id").to_pylist()]
+    assert got == [r.doc_id for r in sorted(first, key=lambda r: (r.slot, r.doc_id, r.turn))]
+
+
 def test_packing_gives_back_every_id(docs, texts):
     from tokenizers import Tokenizer
 

@@ -149,10 +149,15 @@ def first_words(text: Column, words: Column) -> Column:
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` as the mix takes them: repeated, left out, or cut at a source's last word."""
+    """The rows of ``docs`` as the mix takes them: repeated, left out, or cut at a source's last word.
+
+    They are in the order of the mix, each where its first slot of a turn is.
+    """
     documents, schedule = mix_sources(docs, **options)
-    taken = schedule.groupBy("doc_id", "turn").agg(F.sum("words").alias("_words")).join(
+    taken = schedule.groupBy("doc_id", "turn").agg(F.sum("words").alias("_words"), F.min("slot").alias("_slot")).join(
         documents.select("doc_id", F.col("size").alias("_size")), "doc_id"
-    ).withColumnRenamed("doc_id", "_id").drop("turn")
+    ).withColumnRenamed("doc_id", "_id").withColumnRenamed("turn", "_turn")
+    order = ["_slot", "_id", "_turn"]
+    mixed = docs.join(taken, docs.doc_id == F.col("_id")).repartitionByRange(*order).sortWithinPartitions(*order)
     text = F.when(F.col("_words") >= F.col("_size"), F.col("text")).otherwise(first_words(F.col("text"), F.col("_words")))
-    return docs.join(taken, docs.doc_id == F.col("_id")).withColumn("text", text).drop("_id", "_words", "_size")
+    return mixed.withColumn("text", text).drop("_words", "_size", *order)
