@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm import chat, chunk_dedup, line_dedup, mixing, packing, quality, shingle_join, substring_dedup, vector_dedup
+from voltaic.llm import (
+    alignment, chat, chunk_dedup, line_dedup, mixing, packing, quality, resampling, sharding, shingle_join, substring_dedup,
+    vector_dedup,
+)
 from voltaic.storage import read_table
 
 KEEP_SCORE = 0.7
@@ -22,6 +25,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_tokenizer_file() -> str:
+    """The tokenizer that is aligned with it."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def text_digest(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
@@ -93,3 +101,24 @@ def repeated_substrings(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
         F.coalesce(F.array_size("starts"), F.lit(0)).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def equal_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shard of every document and its place there; all shards have nearly the same bytes."""
+    dealt = sharding.shard_documents(read_table(spark, base_dir, "documents"))
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    return dealt.select(
+        "doc_id", "size", crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common their shared cuts are in all documents."""
+    found = alignment.align_tokenizers(read_table(spark, base_dir, "documents"), tokenizer_file(), piece_tokenizer_file())
+    digest = F.when(F.col("n_a") == 0, F.lit("")).otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark texts."""
+    return resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))

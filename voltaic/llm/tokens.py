@@ -34,6 +34,11 @@ class BlockTokenizer:
             raise ValueError(f"{path} is no plain byte-level BPE")
         self.special = [t["content"].encode() for t in spec.get("added_tokens", [])]
         self.encode = self._single_pieces(spec["model"])
+        # bytes of every token: a character of its entry each, but for special ones
+        names = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        self.token_sizes = np.zeros(max(names.values()) + 1, np.int64)
+        for name, i in names.items():
+            self.token_sizes[i] = len(name)
         kinds = np.full(0x110000, OTHER, np.uint8)
         for i in range(0x110000):
             group = unicodedata.category(chr(i))[0]
@@ -134,3 +139,38 @@ class BlockTokenizer:
         total = np.concatenate(([0], np.cumsum(sizes)))
         ids = self.flat[np.repeat(self.starts[slots] - total[:-1], sizes) + np.arange(total[-1])]
         return ids, total[np.searchsorted(starts, chars)]
+
+
+class WordPieceTokenizer(BlockTokenizer):
+    """Wraps the ``sentencepiece`` BPE model at ``path`` for texts that start with a space.
+
+    Its pieces hold spaces only at their front, so merges never cross the
+    place between a word and the space after it.  The model adds a space of
+    its own, which stands for the text's first.  ``changed`` marks words that
+    do not come back byte for byte.
+    """
+
+    def __init__(self, path: str) -> None:
+        import sentencepiece
+
+        self.path, self.special = path, []
+        self.model = model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.changed = model.unk_id()
+        names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        if any("\u2581" in name.lstrip("\u2581") for name in names):
+            raise ValueError(f"{path} has pieces that cross words")
+        self.tokens = [bytes([int(name[1:-1], 16)]) if model.is_byte(i) else name.replace("\u2581", " ").encode() for i, name in enumerate(names)]
+        self.token_sizes = np.array(list(map(len, self.tokens)))
+        self.space = model.piece_to_id("\u2581")
+        self._forget()
+
+    def encode(self, word: str) -> list[int]:
+        ids = self.model.encode(word[1:]) if len(word) > 1 else [self.space]
+        return ids if b"".join([self.tokens[i] for i in ids]) == word.encode() else [self.changed]
+
+    def _cut(self, c: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where spaces follow other text."""
+        starts = c == 32
+        starts[1:] &= c[:-1] != 32
+        starts[offsets[offsets < len(c)]] = True
+        return np.flatnonzero(starts)
