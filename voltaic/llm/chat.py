@@ -51,11 +51,20 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return whole.join(begun, ["p1", "p2", "n"], "left_anti").select("conv_id", F.col("n").cast("long").alias("n_turns"), "snapshots")
 
 
+def without_marks(text: Column) -> Column:
+    """Text in which what looks like a turn's mark is broken up by spaces, so that it opens or ends no turn."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "< |$1| >")
+
+
 def render_conversations(turns: DataFrame) -> DataFrame:
-    """Maximal conversations with ``text``: each turn between role and end marks."""
+    """Maximal conversations with ``text``: each turn between role and end marks.
+
+    Marks that a logged text or role holds itself are broken up.
+    """
     kept = maximal_conversations(turns)
     rows = turns.where("text is not null").select("conv_id", "turn", role_name(F.col("role")).alias("role"), "text").distinct()
-    line = F.concat(F.lit("<|im_start|>"), F.col("role"), F.lit("\n"), F.col("text"), F.lit("<|im_end|>\n"))
+    role = F.regexp_replace(without_marks(F.col("role")), r"\s+", " ")
+    line = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), without_marks(F.col("text")), F.lit("<|im_end|>\n"))
     texts = rows.join(kept, "conv_id").groupBy("conv_id", "n_turns", "snapshots").agg(
         F.sort_array(F.collect_list(F.struct(F.col("turn").isNull().alias("late"), "turn", "role", "text", line.alias("line")))).alias("turns")
     )

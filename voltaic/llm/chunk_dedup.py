@@ -69,7 +69,7 @@ def repeated_spans(docs: DataFrame, least_bytes: int = 96) -> DataFrame:
 
     The first place of a chunk, by document and position, is kept.  Runs of
     neighbouring repeats below ``least_bytes`` are left alone.  A null text has
-    no chunks.
+    no chunks, and a repeated row is the same document.
     """
     chunks = text_chunks(docs)
     firsts = (
@@ -78,6 +78,7 @@ def repeated_spans(docs: DataFrame, least_bytes: int = 96) -> DataFrame:
     )
     repeats = chunks.join(firsts, "digest").where("doc_id <> first.doc_id or start <> first.start")
     place = Window.partitionBy("doc_id").orderBy("start")
+    repeats = repeats.withColumn("before", F.lag("start").over(place)).where("before is null or before <> start").drop("before")
     opens = F.coalesce((F.lag(F.col("start") + F.col("length")).over(place) != F.col("start")).cast("int"), F.lit(1))
     runs = repeats.withColumn("opens", opens).withColumn("run", F.sum("opens").over(place))
     return (

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from voltaic.storage import fresh_path
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared one and read it back."""
     path = fresh_path(df.sparkSession, "llm", name)

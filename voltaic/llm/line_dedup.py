@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltaic.llm.components import spare_name
+
 WHITE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -59,7 +61,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
     words = (
         dropped.repartition("doc_id")
         .groupBy("doc_id", F.expr("pos div 64").cast("int").alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, pos % 64)")).alias("bits"), F.count("*").alias("n"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, pos % 64)")).alias("bits"))
+        .withColumn("n", F.bit_count("bits").cast("long"))
         .withColumn("gap", F.expr("word - 1 - lag(word, 1, -1) over (partition by doc_id order by word)"))
     )
     return words.groupBy("doc_id").agg(
@@ -76,19 +79,20 @@ def dedupe_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
 
     Other lines stay as they are, joined by newlines.  A null text becomes an
     empty one.  Existing columns named ``n_lines`` or ``n_dropped`` are replaced.
+    A repeated row is the same document and stays repeated.
     """
-    bitmaps = keep_bitmaps(docs, min_chars, min_docs).select(
-        F.col("doc_id").alias("_id"), F.col("keep").alias("_keep"), F.col("n_dropped").alias("_dropped")
-    )
+    lost = spare_name(docs, "lost")
+    keep = F.col(f"{lost}.keep")
+    bitmaps = keep_bitmaps(docs, min_chars, min_docs).select("doc_id", F.struct("keep", "n_dropped").alias(lost))
     kept = F.filter(
         lines_of(F.col("text")),
-        lambda line, i: F.expr("_keep").isNull() | (F.coalesce(F.getbit(F.get("_keep", (i / 64).cast("int")), i % 64), F.lit(1)) == 1),
+        lambda line, i: F.coalesce(F.getbit(F.get(keep, (i / 64).cast("int")), i % 64), F.lit(1)) == 1,
     )
     text = F.coalesce("text", F.lit(""))
-    joined = docs.join(bitmaps, docs.doc_id == F.col("_id"), "left")
+    joined = docs.join(bitmaps, "doc_id", "left")
     columns = {
         "n_lines": (F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long"),
-        "n_dropped": F.coalesce("_dropped", F.lit(0)).cast("long"),
-        "text": F.when(F.col("_keep").isNull(), text).otherwise(F.array_join(kept, "\n")),
+        "n_dropped": F.coalesce(F.col(f"{lost}.n_dropped"), F.lit(0)).cast("long"),
+        "text": F.when(keep.isNull(), text).otherwise(F.array_join(kept, "\n")),
     }
-    return joined.withColumns(columns).drop("_id", "_keep", "_dropped")
+    return joined.withColumns(columns).drop(lost)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from voltaic.llm.components import stored
+from voltaic.llm.components import spare_name, stored
 
 CHUNK_ROWS = 1 << 14
 
@@ -71,14 +71,16 @@ def mix_sources(
     """Mix ``docs(doc_id, text, source)``; returns ``(documents, schedule)``.
 
     ``documents`` has ``doc_id, source, size, source_size, target`` of every
-    row.  ``schedule`` has ``slot, doc_id, turn, words``: slots in the order of
+    document; repeated rows are one.  ``schedule`` has ``slot, doc_id, turn, words``: slots in the order of
     the mix, and how many words each takes of which document, in that source's
     ``turn``-th pass.  A source's slots take its target, rounded to words, and
     at most ``repeats`` passes.  Null sources are one source; rows without
     ``doc_id`` are left out; without words the schedule is empty.
     """
     sized = stored(
-        docs.where("doc_id is not null").select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes"
+        docs.where("doc_id is not null").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+        .dropDuplicates(["doc_id"]),
+        "sizes",
     )
     targets = stored(
         source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, repeats)
@@ -154,10 +156,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     They are in the order of the mix, each where its first slot of a turn is.
     """
     documents, schedule = mix_sources(docs, **options)
-    taken = schedule.groupBy("doc_id", "turn").agg(F.sum("words").alias("_words"), F.min("slot").alias("_slot")).join(
-        documents.select("doc_id", F.col("size").alias("_size")), "doc_id"
-    ).withColumnRenamed("doc_id", "_id").withColumnRenamed("turn", "_turn")
-    order = ["_slot", "_id", "_turn"]
-    mixed = docs.join(taken, docs.doc_id == F.col("_id")).repartitionByRange(*order).sortWithinPartitions(*order)
-    text = F.when(F.col("_words") >= F.col("_size"), F.col("text")).otherwise(first_words(F.col("text"), F.col("_words")))
-    return mixed.withColumn("text", text).drop("_words", "_size", *order)
+    if docs.where("doc_id is not null").count() > documents.count():
+        docs = docs.dropDuplicates(["doc_id"])
+    use = spare_name(docs, "use")
+    taken = schedule.groupBy("doc_id", "turn").agg(F.sum("words").alias("words"), F.min("slot").alias("slot")).join(
+        documents.select("doc_id", "size"), "doc_id"
+    ).select("doc_id", F.struct("slot", "turn", "words", "size").alias(use))
+    order = [f"{use}.slot", "doc_id", f"{use}.turn"]
+    mixed = docs.join(taken, "doc_id").repartitionByRange(*order).sortWithinPartitions(*order)
+    words = F.col(f"{use}.words")
+    text = F.when(words >= F.col(f"{use}.size"), F.col("text")).otherwise(first_words(F.col("text"), words))
+    return mixed.withColumn("text", text).select(*docs.columns)

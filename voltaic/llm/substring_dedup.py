@@ -26,9 +26,28 @@ GRAM = 24
 PART_BYTES = 1 << 23
 BLOCK = 1 << 19
 _LOW = np.uint64((1 << 20) - 1)
+_LOW_RANGE = np.arange(1 << 20, dtype=np.uint64)
 _BYTES = byte_values(fold_case=False)
 
 
+def _least_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Place of the least hash among every ``width`` neighbours, the first of equal ones."""
+    found = [np.zeros(0, np.int64)]
+    step = len(_LOW_RANGE) - width
+    for a in range(0, len(hashes) - width + 1, step):
+        part = hashes[a : a + step + width - 1]
+        # the low bits tell the place, so equal hashes rank by it
+        least = (part & ~_LOW) | _LOW_RANGE[: len(part)]
+        span = 1
+        while 2 * span <= width:
+            least = np.minimum(least[:-span], least[span:])
+            span *= 2
+        if width > span:
+            least = np.minimum(least[: span - width], least[width - span :])
+        found.append((least & _LOW).astype(np.int64) + a)
+    return np.concatenate(found)
+
+
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Anchors of a block's strings: hash, text, place, first start and number of starts."""
     width = length - GRAM + 1
@@ -36,13 +55,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     if len(data) < length:
         return none.astype(np.uint64), none, none, none, none
     hashes = slice_hashes.windows(_BYTES[data], GRAM)
-    least = (hashes & ~_LOW) | (np.arange(len(hashes), dtype=np.uint64) & _LOW)
-    span = 1
-    while 2 * span <= width:
-        least = np.minimum(least[:-span], least[span:])
-        span *= 2
-    if width > span:
-        least = np.minimum(least[: span - width], least[width - span :])
+    least = _least_places(hashes, width)
     # starts with one anchor follow each other, up to the last string of a text
     new = np.ones(len(least), bool)
     np.not_equal(least[1:], least[:-1], out=new[1:])
@@ -51,7 +64,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     text = np.searchsorted(offsets, first, side="right") - 1
     last = np.minimum(np.append(first[1:], len(least)), offsets[text + 1] - length + 1)
     first, text, last = (x[first < last] for x in (first, text, last))
-    place = first + ((least[first] - first.astype(np.uint64)) & _LOW).astype(np.int64)
+    place = least[first]
     return hashes[place], text, place, first, last - first
 
 
@@ -107,6 +120,10 @@ def _repeats(parts: int, length: int):
         of = same[of]
         order = np.lexsort((places, ids, of))
         of, ids, places = of[order], ids[order], places[order]
+        # a repeated row is no other place
+        other = np.ones(len(of), bool)
+        other[1:] = (of[1:] != of[:-1]) | (ids[1:] != ids[:-1]) | (places[1:] != places[:-1])
+        of, ids, places = of[other], ids[other], places[other]
         first = np.searchsorted(of, np.arange(len(keep)))
         sizes = sizes[keep]
         text = np.concatenate([text[a:b] for a, b in zip((ends[keep] - sizes).tolist(), ends[keep].tolist())] or [text])
@@ -146,8 +163,8 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
 
     A byte is repeated if a string of ``length`` bytes over it also starts
     earlier, in a smaller ``doc_id`` or before it in the same document.
-    Strings never cross documents.  Rows without ``doc_id`` are left out, and
-    ids are expected to be unique.
+    Strings never cross documents.  Rows without ``doc_id`` are left out, and a
+    repeated row is the same document; different texts must not share an id.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be {2 * GRAM} bytes or more")
