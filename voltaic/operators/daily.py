@@ -11,6 +11,7 @@ still sums every device name of the building.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,7 @@ ROOMS = ["Kitchen", "Lab", "Mailroom"]
 # Room measures: the logged property and its column suffix.
 MEASURES = {"temperature": "temperature", "relativeHumidity": "humidity", "occupancy": "occupancy"}
 POWER_PROPERTY = "activePower"
+ENERGY_PROPERTY = "dailyEnergyConsumed"
 
 POWER_COLUMNS = [f"{d}_power" for d in DEVICES]
 CONDITION_COLUMNS = [
@@ -203,6 +205,48 @@ def wide_days_from_readings(readings: DataFrame, tiebreak: Sequence[str]) -> Dat
     return wide_days(_label_stats(last))
 
 
+def current_day(state: DataFrame, day: dt.date) -> DataFrame:
+    """A row like the daily table's for every building in ``state``, dated ``day``.
+
+    Each entity counts with its current value, however old; a building without
+    power readings has a row too.
+    """
+    last = state.select("building_id", "entity_id", "property", F.lit(day).alias("date"), "value")
+    days = wide_days(_label_stats(last)).drop("date")
+    every = state.select("building_id").distinct().join(days, "building_id", "left").withColumn("date", F.lit(day))
+    return with_calendar(every.na.fill(0.0, ["total_power"])).select(*DAILY_COLUMNS)
+
+
+def energy_by_place(last: DataFrame, seed: DataFrame) -> DataFrame:
+    """Daily energy per room, floor and building, rolled up along the tree of places.
+
+    ``last`` holds last readings per day, ``seed`` the entities with their
+    parent links.  The daily energy counter restarts at midnight, so its last
+    reading is the day's energy.  What has no known room or floor counts under
+    a NULL place, and so every level adds up to the building.
+    """
+    links = seed.select("building_id", "entity_id", "rel", "target_id")
+    rooms = links.where("rel = 'refFloor'").join(
+        seed.where("entity_type = 'Floor'").select("building_id", F.col("entity_id").alias("target_id")), ["building_id", "target_id"], "left_semi"
+    ).select("building_id", F.col("entity_id").alias("room"), F.col("target_id").alias("floor"))
+    known = seed.where("entity_type = 'Room'").select("building_id", F.col("entity_id").alias("room"))
+    places = (
+        links.where("rel = 'refRoom'").select("building_id", "entity_id", F.col("target_id").alias("room"))
+        .join(known, ["building_id", "room"], "left_semi").join(rooms, ["building_id", "room"], "left")
+    )
+    energy = last.where(F.col("property") == ENERGY_PROPERTY).join(places, ["building_id", "entity_id"], "left")
+    keys = ["building_id", "date"]
+    rolled = energy.groupingSets([[*keys, "floor", "room"], [*keys, "floor"], keys], *keys, "floor", "room").agg(
+        F.sum("value").alias("energy_kwh"), F.count("*").alias("devices"), F.grouping_id().alias("above")
+    )
+    return rolled.select(
+        *keys,
+        F.when(F.col("above") == 0, "room").when(F.col("above") == 1, "floor").otherwise("building").alias("level"),
+        F.when(F.col("above") == 0, F.col("room")).when(F.col("above") == 1, F.col("floor")).alias("place_id"),
+        "energy_kwh", "devices",
+    )
+
+
 def daily_table_from_last(last: DataFrame) -> DataFrame:
     """The wide daily table from last readings per entity, property and day."""
     return _fold(_label_stats(last))

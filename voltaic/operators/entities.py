@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.functions.parsing import entity_parts
-from voltaic.operators.updates import property_fragment
+from voltaic.operators.updates import current_state, property_fragment, split_known
+from voltaic.storage import VersionedStore
 
 ROOM_PREFIX = "urn:ngsi-ld:Room:"
 # Parent relationship of each place type.
 PLACE_PARENT_REL = {"Floor": "refBuilding", "Room": "refFloor"}
+SEEDED_TYPES = ["Building", "Floor", "Room", "EnergyDevice", "Sensor"]
 DOC_MAP = "map<string,variant>"
 
 
@@ -256,21 +258,60 @@ def entity_documents(seed: DataFrame, state: DataFrame) -> DataFrame:
     return joined.select("building_id", "entity_id", F.to_json(doc).alias("document"))
 
 
-def merge_state_into_docs(latest: DataFrame, state: DataFrame) -> DataFrame:
-    """Stored documents with current property values upserted; other keys kept."""
+def with_state(latest: DataFrame, state: DataFrame) -> DataFrame:
+    """Stored entities whose documents have current property values; ``updated`` counts them."""
     props = _state_entries(state)
     joined = latest.join(props, ["building_id", "entity_id"], "left")
     stored = F.from_json(F.col("document"), DOC_MAP)
     new = F.coalesce(F.col("props"), F.create_map().cast(DOC_MAP))
     kept = F.map_filter(stored, lambda k, v: ~F.map_contains_key(new, k))
     merged = F.map_concat(kept, new)
-    return joined.select(
-        "building_id",
-        "entity_id",
-        F.when(F.col("props").isNull(), F.col("document"))
-        .otherwise(F.to_json(merged))
-        .alias("document"),
-        F.coalesce(F.col("updated"), F.lit(0)).cast("int").alias("updated"),
+    return joined.withColumns(
+        {
+            "document": F.when(F.col("props").isNull(), F.col("document")).otherwise(F.to_json(merged)),
+            "updated": F.coalesce(F.col("updated"), F.lit(0)).cast("int"),
+        }
+    ).drop("props")
+
+
+def merge_state_into_docs(latest: DataFrame, state: DataFrame) -> DataFrame:
+    """Stored documents with current property values upserted; other keys kept."""
+    return with_state(latest, state).select("building_id", "entity_id", "document", "updated")
+
+
+def rebuild_store(
+    store: VersionedStore, docs: DataFrame, seed: DataFrame, initial: DataFrame, readings: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Clean and seed an entity store and apply all readings; returns it and the rejected readings.
+
+    Four versions are committed, each a change of the one before: the newest
+    stored documents; those without the types that are seeded; these with the
+    seeded entities and their ``initial`` values; and all of them with their
+    current values.  A reading is rejected if the third version lacks its
+    entity.  ``origin`` tells ``kept`` entities from ``seeded`` ones.  Another
+    writer's commit in between raises :class:`voltaic.storage.StoreConflict`.
+    """
+    keys = ["building_id", "entity_id"]
+    columns = [*keys, "entity_type", "document", "origin"]
+    store.commit(latest_entity_docs(docs).withColumn("origin", F.lit("kept")).select(*columns), store.version())
+    store.change(lambda stored: stored.where(~F.coalesce(F.col("entity_type").isin(SEEDED_TYPES), F.lit(False))))
+
+    def insert(stored: DataFrame) -> DataFrame:
+        new = seed.join(stored, keys, "left_anti")
+        documents = entity_documents(new, initial).join(new.select(*keys, "entity_type"), keys)
+        return stored.unionByName(documents.withColumn("origin", F.lit("seeded")).select(*columns))
+
+    accepted, rejected = split_known(readings, store.change(insert))
+    final = store.change(lambda stored: with_state(stored, current_state(accepted)).select(*columns))
+    return final, rejected
+
+
+def lookup_entities(asked: DataFrame, latest: DataFrame, entity_type: str | None = None) -> DataFrame:
+    """Whether each asked (building, entity) is stored, and what is; ``entity_type`` must match exactly."""
+    stored = latest if entity_type is None else latest.where(F.col("entity_type") == entity_type)
+    stored = stored.select("building_id", "entity_id", F.lit(True).alias("found"), "entity_type", "document", "modified_at")
+    return asked.select("building_id", "entity_id").distinct().join(stored, ["building_id", "entity_id"], "left").na.fill(
+        False, ["found"]
     )
 
 

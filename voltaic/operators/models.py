@@ -146,9 +146,11 @@ def load_specs(models: DataFrame, inputs: DataFrame, edges: DataFrame) -> dict[s
 
 def label_of(model: ModelSpec, columns: list[str] = FEATURE_TABLE_COLUMNS) -> str | None:
     """Label column of a model: that of its first output."""
-    if not model.outputs:
-        return None
-    out = model.outputs[0]
+    return label_of_output(model.outputs[0], columns) if model.outputs else None
+
+
+def label_of_output(out: str, columns: list[str] = FEATURE_TABLE_COLUMNS) -> str | None:
+    """The column that holds what an output predicts."""
     if out in OUTPUT_LABELS:
         return OUTPUT_LABELS[out]
     if out in columns:

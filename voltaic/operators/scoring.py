@@ -15,14 +15,16 @@ row and model.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+import datetime as dt
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltaic.operators.features import FEATURE_TABLE_COLUMNS
-from voltaic.operators.models import FittedModel, RegistrySpec, apply_model, pred_col
+from voltaic.operators.daily import keep_powered
+from voltaic.operators.features import FEATURE_TABLE_COLUMNS, feature_table
+from voltaic.operators.models import FittedModel, RegistrySpec, apply_model, label_of_output, pred_col
 
 # Domain default of each input name when neither a live nor a last-known
 # value exists; any name not listed defaults to 0.
@@ -124,12 +126,25 @@ def fallback_rows(
 
 @dataclass
 class ScorePlan:
-    """Which models run for a request, and which of them are unavailable."""
+    """Which models run for a request, and which of them are unavailable.
+
+    ``outages`` names the first and last dates between which a model that
+    otherwise runs is missing.
+    """
 
     spec: RegistrySpec
     outputs: list[str]
     running: list[str]
     unavailable: set[str]
+    outages: dict[str, list[tuple[dt.date, dt.date]]] = field(default_factory=dict)
+
+    def is_out(self, model_id: str) -> Column | None:
+        """Whether the model is missing on a row's date; None for one without outages."""
+        out = None
+        for first, last in self.outages.get(model_id, []):
+            within = F.col("date").between(F.lit(first), F.lit(last))
+            out = within if out is None else out | within
+        return out
 
     @property
     def available(self) -> list[str]:
@@ -238,6 +253,10 @@ def score_filled(
     Adds per running model its prediction, fallback count, the input values
     used (unscaled, declared order) and the list of fallbacks taken.  With
     ``predict=False`` only the bookkeeping is added (predictions stay NULL).
+
+    A model with outages has no prediction on their dates; its consumers then
+    take its last one of an earlier date, which the same frame holds, as models
+    run in the order of their dependencies.
     """
     spec = plan.spec
     frame = filled
@@ -261,6 +280,11 @@ def score_filled(
                     v = F.col(pred_col(i.source))
                     flag = F.lit(False)
                     kind = F.lit(None).cast("string")
+                    if (out := plan.is_out(i.source)) is not None:
+                        hist = F.col(f"hist::{i.source}")
+                        v = F.when(out, F.coalesce(hist, F.lit(default_of(i.name)))).otherwise(v)
+                        flag = out
+                        kind = F.when(hist.isNotNull(), F.lit("last-known")).otherwise(F.lit("default"))
                 else:
                     hist = F.col(f"hist::{i.source}")
                     v = F.coalesce(hist, F.lit(default_of(i.name)))
@@ -302,13 +326,26 @@ def score_filled(
             frame = apply_model(frame, pipelines[m], values, pred_col(m))
         else:
             frame = frame.withColumn(pred_col(m), F.lit(None).cast("double"))
+        if (out := plan.is_out(m)) is not None:
+            frame = _without_outages(frame, m, out)
     return frame
 
 
+def _without_outages(frame: DataFrame, m: str, out: Column) -> DataFrame:
+    """Blank a model's columns where it is out, and carry its earlier predictions as ``hist::<model>``."""
+    frame = frame.withColumns({c: F.when(~out, F.col(c)) for c in (pred_col(m), used_col(m), info_col(m))})
+    earlier = Window.partitionBy("building_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    return frame.withColumns(
+        {fb_col(m): F.when(out, 0).otherwise(F.col(fb_col(m))), f"hist::{m}": F.last(pred_col(m), ignorenulls=True).over(earlier)}
+    )
+
+
 def _status(plan: ScorePlan, m: str) -> Column:
     if m in plan.unavailable:
         return F.lit("skipped")
-    return F.when(F.col(fb_col(m)) > 0, F.lit("degraded")).otherwise(F.lit("ok"))
+    status = F.when(F.col(fb_col(m)) > 0, F.lit("degraded")).otherwise(F.lit("ok"))
+    out = plan.is_out(m)
+    return status if out is None else F.when(out, F.lit("skipped")).otherwise(status)
 
 
 def scored_rows(frame: DataFrame, plan: ScorePlan, all_outputs: bool = False) -> DataFrame:
@@ -407,6 +444,80 @@ def score(
     return score_filled(filled, plan, pipelines, predict=predict)
 
 
+FEATURE_ROWS = 7  # earlier rows that lags and rolling means reach back
+
+
+def live_features(live: DataFrame, daily: DataFrame, features: DataFrame, names: list[str]) -> DataFrame:
+    """Filled inputs of ``live`` day rows that continue stored history.
+
+    All live rows have one date.  Lags and rolling means come from the few
+    latest earlier rows of ``daily``, last-known values from one row per building that
+    sums up the earlier ``features``; no earlier row is computed again.
+    """
+    day = live.select("date").first()
+    if day is None:
+        return fill_inputs(feature_table(live), names)
+    day = F.lit(day.date)
+    latest = Window.partitionBy("building_id").orderBy(F.desc("date"))
+    recent = daily.where(F.col("date") < day).join(live, "building_id", "left_semi").withColumn("n", F.row_number().over(latest))
+    recent = recent.where(F.col("n") <= FEATURE_ROWS).drop("n")
+    rows = feature_table(recent.unionByName(live)).where(F.col("date") == day)
+    known = [n for n in names if n in FEATURE_TABLE_COLUMNS]
+    past = features.where(F.col("date") < day).groupBy("building_id").agg(
+        F.max("date").alias("date"), *[F.max(F.when(F.col(n).isNotNull(), F.struct("date", n)))[n].alias(n) for n in known]
+    )
+    both = rows.unionByName(past, allowMissingColumns=True)
+    return fill_inputs(both, names).where(F.col("date") == day)
+
+
+def output_measures(frame: DataFrame, plan: ScorePlan) -> DataFrame:
+    """Error measures of every output of the plan over a scored frame's test rows, in one aggregate."""
+    aggs, entries = [], []
+    for n, output in enumerate(plan.outputs):
+        m = plan.spec.owner(output)
+        label = label_of_output(output)
+        truth = F.col(label).cast("double") if label else F.lit(None).cast("double")
+        value = F.when(F.col("is_test") & truth.isNotNull(), F.col(pred_col(m)))
+        error, truth = value - truth, F.when(value.isNotNull(), truth)
+        aggs.append(
+            F.struct(
+                F.lit(output).alias("output_name"),
+                F.lit(m).alias("model_id"),
+                F.count(value).alias("rows"),
+                F.count_if(value.isNotNull() & (_status(plan, m) == "degraded")).alias("degraded"),
+                F.avg(F.abs(error)).alias("mae"),
+                (1 - F.try_divide(F.sum(error * error), F.nullif(F.count(truth) * F.var_pop(truth), F.lit(0.0)))).alias("r2"),
+            ).alias(f"o{n}")
+        )
+        entries.append(F.col(f"o{n}"))
+    return frame.agg(*aggs).select(F.lit(plan.spec.registry).alias("registry"), F.inline(F.array(*entries)))
+
+
+def best_registries(measures: DataFrame) -> DataFrame:
+    """Mark, per output, the registries whose mean error is smallest; NULL where there is nothing to compare."""
+    rivals = Window.partitionBy("output_name")
+    best = F.coalesce(F.col("mae") == F.min("mae").over(rivals), F.lit(False))
+    return measures.select(
+        "output_name", "registry", "model_id", "rows", "degraded", "mae", "r2",
+        F.when(F.count("mae").over(rivals) >= 2, best).alias("best"),
+    )
+
+
+def rescorer(plan: ScorePlan, pipelines: dict[str, FittedModel]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A function that scores wide day rows from a date per building on.
+
+    The days before ``since(building_id, since)`` give lags, rolling means and
+    last-known values, but no model runs on them.
+    """
+
+    def rescore(days: DataFrame, since: DataFrame) -> DataFrame:
+        filled = fill_inputs(feature_table(keep_powered(days)), plan.input_names())
+        recent = filled.join(since, "building_id").where(F.col("date") >= F.col("since")).drop("since")
+        return scored_rows(score_filled(with_history(recent, None, plan.consumed_unavailable()), plan, pipelines), plan)
+
+    return rescore
+
+
 def prediction_labels(scored: DataFrame) -> DataFrame:
     """Display text with unit for each scored value; first matching rule wins."""
     name, v = F.col("output_name"), F.col("value")

@@ -32,7 +32,7 @@ from voltaic.sources import logs as log_src
 from voltaic.sources import notifications as note_src
 from voltaic.sources import registry as registry_src
 from voltaic import __version__
-from voltaic.storage import fingerprint, read_table, read_version, stage_path, write_version
+from voltaic.storage import VersionedStore, fingerprint, read_table, read_version, stage_path, write_version
 
 
 INPUT_TABLES = [
@@ -96,6 +96,15 @@ def meter_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def load_export_csv_files(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+    """Typed readings of the CSV export files below ``root``, written; listed files that are absent are reported beside them."""
+    manifest = read_table(spark, base_dir, "series_files")
+    lines = export_src.read_export_files(spark, root, manifest)
+    missing = export_src.unmatched_export_files(lines, manifest)
+    write_version(missing, _stage(spark, base_dir, "csv_files_unmatched"))
+    return write_version(export_src.load_meter_exports(lines, manifest), _stage(spark, base_dir, "csv_readings"))
+
+
 def normalize_export_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each export line's time text parsed to a wall clock."""
     return export_src.normalize_export_times(read_table(spark, base_dir, "meter_exports"))
@@ -154,6 +163,11 @@ def daily_room_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_ops.daily_room_conditions(last_reading_per_day(spark, base_dir))
 
 
+def daily_energy_by_place(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily energy per room, floor and building, in kWh."""
+    return daily_ops.energy_by_place(last_reading_per_day(spark, base_dir), _seed(spark, base_dir))
+
+
 def daily_property_means(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_ops.daily_property_means(last_reading_per_day(spark, base_dir))
 
@@ -258,14 +272,20 @@ def initial_entity_state(
 
 
 def current_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Last update per entity property; updates for unknown entities are kept aside."""
+    """Last update per entity property; updates for unknown entities are kept aside and counted."""
     accepted, rejected = update_ops.split_known(
         meter_readings(spark, base_dir), read_table(spark, base_dir, "entity_docs")
     )
-    write_version(rejected, _stage(spark, base_dir, "rejected_updates"))
+    _keep_rejected(rejected, _stage(spark, base_dir, "rejected_updates"))
     return update_ops.current_state(accepted)
 
 
+def _keep_rejected(rejected: DataFrame, path: str) -> None:
+    """Write rejected updates, and their number per building and entity."""
+    written = write_version(rejected, path)
+    write_version(written.groupBy("building_id", "entity_id").agg(F.count("*").alias("rejected")), f"{path}_counts")
+
+
 def log_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per series, exported readings that reached the property logs, and those that did not."""
     return update_ops.log_coverage(meter_readings(spark, base_dir), property_log_readings(spark, base_dir))
@@ -368,6 +388,26 @@ def delete_entities(
     )
 
 
+def rebuild_entity_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The entity store rebuilt from its documents, places and readings, in four committed versions."""
+    manifest, readings = read_table(spark, base_dir, "series_files"), meter_readings(spark, base_dir)
+    store = VersionedStore(spark, _stage(spark, base_dir, f"entity_store/{uuid.uuid4().hex}"))
+    final, rejected = entity_ops.rebuild_store(
+        store, read_table(spark, base_dir, "entity_docs"), _seed(spark, base_dir),
+        update_ops.initial_entity_state(readings, manifest), readings,
+    )
+    _keep_rejected(rejected, f"{store.root}/rejected")
+    return final
+
+
+def lookup_entities(
+    spark: SparkSession, base_dir: str, asked: DataFrame | None = None, entity_type: str | None = None
+) -> DataFrame:
+    """Which of the asked entities (by default all that the manifest lists) are stored, with their documents."""
+    asked = read_table(spark, base_dir, "series_files") if asked is None else asked
+    return entity_ops.lookup_entities(asked, _latest(spark, base_dir), entity_type)
+
+
 def find_related_entities(
     spark: SparkSession,
     base_dir: str,
@@ -685,6 +725,61 @@ def score_with_unavailable_models(
     return written.filter(F.col("output_name").isin(plan.outputs)).select(*score_ops.SCORE_COLUMNS)
 
 
+def scored_history_window(
+    spark: SparkSession, base_dir: str, registry: str = "primary", outputs=None, outages=None
+) -> DataFrame:
+    """Scores of every day while models are missing for a time.
+
+    ``outages`` lists (model, first date, last date); by default the occupancy
+    model is out in April 2024.  What consumes a missing model falls back on
+    its last prediction before that day in this same run.
+    """
+    if outages is None:
+        outages = [(m, dt.date(2024, 4, 1), dt.date(2024, 4, 30)) for m in _occupancy_owner(spark, base_dir, registry)]
+    spec = registry_specs(spark, base_dir)[registry]
+    pipelines = _pipelines(stored_trained(spark, base_dir), registry)
+    plan = score_ops.plan_scoring(spec, outputs, pipelines)
+    for model_id, first, last in outages:
+        plan.outages.setdefault(model_id, []).append((first, last))
+    frame = score_ops.score(stored_features(spark, base_dir), plan, pipelines)
+    written = _write_scores(spark, base_dir, plan, frame, f"scores_outages/{registry}")
+    return written.filter(F.col("output_name").isin(plan.outputs)).select(*score_ops.SCORE_COLUMNS)
+
+
+def score_current_state(
+    spark: SparkSession,
+    base_dir: str,
+    registry: str = "primary",
+    outputs=None,
+    as_of: dt.datetime = dt.datetime(2024, 7, 1),
+) -> DataFrame:
+    """A registry's outputs for every building as it stands at ``as_of``, following its stored days."""
+    before = meter_readings(spark, base_dir).where(F.col("observed_at") < F.lit(as_of).cast("timestamp_ntz"))
+    accepted, _ = update_ops.split_known(before, read_table(spark, base_dir, "entity_docs"))
+    live = write_version(
+        daily_ops.current_day(update_ops.current_state(accepted), as_of.date()), _stage(spark, base_dir, "live_days")
+    )
+    spec = registry_specs(spark, base_dir)[registry]
+    pipelines = _pipelines(stored_trained(spark, base_dir), registry)
+    plan = score_ops.plan_scoring(spec, outputs, pipelines)
+    filled = score_ops.live_features(live, stored_daily(spark, base_dir), stored_features(spark, base_dir), plan.input_names())
+    frame = score_ops.score_filled(score_ops.with_history(filled, None, plan.consumed_unavailable()), plan, pipelines)
+    written = _write_scores(spark, base_dir, plan, frame, f"scores_live/{registry}")
+    return written.filter(F.col("output_name").isin(plan.outputs)).select(*score_ops.SCORE_COLUMNS)
+
+
+def compare_registries(
+    spark: SparkSession, base_dir: str, registries: tuple[str, ...] = ("primary", "alternative")
+) -> DataFrame:
+    """How well rival registries predict each of their outputs on the shared test rows."""
+    measures = None
+    for registry in sorted(set(registries)):
+        plan, frame = _scored(spark, base_dir, registry)
+        own = score_ops.output_measures(model_ops.with_split(frame), plan)
+        measures = own if measures is None else measures.unionByName(own)
+    return score_ops.best_registries(measures)
+
+
 def score_application(
     spark: SparkSession, base_dir: str, registry: str = "primary", application: str | None = None
 ) -> DataFrame:

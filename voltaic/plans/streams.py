@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.operators import daily as daily_ops
-from voltaic.operators import features as feature_ops
 from voltaic.operators import scoring as score_ops
 from voltaic.plans import jobs
 from voltaic.sources import exports as export_src
@@ -54,6 +52,14 @@ def stream_meter_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.read_meter_exports(spark, out)
 
 
+def stream_write_property_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export lines appended to one text log per building and property as they arrive."""
+    out, ckpt = _paths(spark, base_dir, "property_logs")
+    manifest = read_table(spark, base_dir, "series_files")
+    run(ingest.start_property_logs(landing_stream(spark, base_dir, "meter_exports"), manifest, out, ckpt))
+    return ingest.read_property_logs(spark, out)
+
+
 def notifications_to_logs_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Notifications turned into per-property log rows, exactly once."""
     out, ckpt = _paths(spark, base_dir, "notification_logs")
@@ -119,10 +125,7 @@ def notifications_stream_to_scores(spark: SparkSession, base_dir: str, registry:
     pipelines = jobs._pipelines(jobs.stored_trained(spark, base_dir), registry)
     plan = score_ops.plan_scoring(spec, None, pipelines)
 
-    def rescore(days: DataFrame) -> DataFrame:
-        features = feature_ops.feature_table(daily_ops.keep_powered(days))
-        frame = score_ops.score(features, plan, pipelines)
-        return score_ops.scored_rows(frame, plan)
+    rescore = score_ops.rescorer(plan, pipelines)
 
     out, ckpt = _paths(spark, base_dir, f"notification_scores/{registry}")
     run(

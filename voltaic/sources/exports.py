@@ -48,14 +48,39 @@ def _csv_fields(line: Column) -> Column:
     )
 
 
-def read_export_files(spark: SparkSession, root: str) -> DataFrame:
+def _position(header: Column, name: Column | str) -> Column:
+    """Place of a column name from 1, NULL without it."""
+    return F.nullif(F.array_position(header, F.lit(name) if isinstance(name, str) else name), F.lit(0)).cast("int")
+
+
+def _value_columns(header: Column) -> Column:
+    """Places of the columns that may hold a listed file's values, the preferred ones first.
+
+    A sensor's column is the one that the manifest names.  A device's is any
+    with a generic name, its own name or one that ends in ``.mean_value``.
+    """
+    means = F.filter(
+        F.sequence(F.lit(1), F.greatest(F.size(header), F.lit(1))),
+        lambda i: F.coalesce(F.get(header, i - 1).endswith(".mean_value"), F.lit(False)),
+    )
+    named = F.array(*[_position(header, h) for h in DEVICE_VALUE_HEADERS], _position(header, F.col("name")))
+    device = F.array_distinct(F.concat(F.array_compact(named), means))
+    return F.when(F.col("entity_type") == "EnergyDevice", device).otherwise(
+        F.array_compact(F.array(_position(header, F.col("value_column"))))
+    )
+
+
+def read_export_files(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
     """The data lines of all CSV exports below ``root``, as the table of export lines holds them.
 
-    Files lie in one folder per building, at any depth; ``file_path`` starts
-    with that folder.  A file holds one series: its time column is the first
-    one with a known name, else the first column, and its value column is the
-    first other one.  A file is read by one task, as its header decides on all
-    of its lines.  Empty lines are left out; fields must not hold line breaks.
+    Files lie in any folders; ``file_path`` is their path below ``root``.
+    Columns are found by name, wherever they stand: the time by the first known
+    name that a file has, the value by the manifest's rules.  A device may have
+    several value columns; each line takes the first that holds a number.  A
+    file that the manifest lacks, or without such a column, gives its first
+    column besides the time, which no reading is made of.  A file is read by
+    one task, as its header decides on all of its lines.  Empty lines are left
+    out; fields must not hold line breaks.
     """
     folder = spark._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath().rstrip("/") + "/"
     # paths come URL-encoded, except for plus signs
@@ -65,18 +90,26 @@ def read_export_files(spark: SparkSession, root: str) -> DataFrame:
     files = files.select(
         F.substring(path, F.locate(folder, path) + len(folder), F.length(path)).alias("file_path"), lines.alias("lines")
     ).withColumn("header", _csv_fields(F.get("lines", F.lit(0))))
-    known = F.transform("header", lambda h: F.coalesce(h.isin(TIME_HEADERS), F.lit(False)))
-    files = files.withColumn("time_at", F.greatest(F.array_position(known, True), F.lit(1)).cast("int") - 1)
-    files = files.withColumn("value_at", F.when(F.col("time_at") == 0, 1).otherwise(0))
-    rows = files.select("file_path", "header", "time_at", "value_at", F.posexplode("lines").alias("at", "line"))
-    return rows.where("at > 0 and line <> ''").withColumn("fields", _csv_fields(F.col("line"))).select(
-        F.substring_index("file_path", "/", 1).alias("building_id"),
+    header = F.col("header")
+    listed = manifest.select("file_path", "building_id", "entity_type", "name", "value_column")
+    files = files.join(listed, "file_path", "left").select(
+        "file_path", "header", "lines",
+        F.coalesce("building_id", F.substring_index("file_path", "/", 1)).alias("building_id"),
+        F.coalesce(*[_position(header, h) for h in TIME_HEADERS], F.lit(1)).alias("time_at"),
+        _value_columns(header).alias("columns"),
+    )
+    rows = files.select("*", F.posexplode("lines").alias("at", "line")).where("at > 0 and line <> ''").drop("lines")
+    rows = rows.withColumn("fields", _csv_fields(F.col("line")))
+    filled = F.filter("columns", lambda c: finite_number(F.get("fields", c - 1)).isNotNull())
+    value_at = F.coalesce(F.get(filled, F.lit(0)), F.get("columns", F.lit(0)), F.when(F.col("time_at") == 1, 2).otherwise(1))
+    return rows.withColumn("value_at", value_at).select(
+        "building_id",
         "file_path",
         (F.col("at") + 1).alias("line_no"),
-        F.get("header", "time_at").alias("time_header"),
-        F.get("header", "value_at").alias("value_header"),
-        F.get("fields", "time_at").alias("time_text"),
-        F.get("fields", "value_at").alias("value_text"),
+        F.get("header", F.col("time_at") - 1).alias("time_header"),
+        F.get("header", F.col("value_at") - 1).alias("value_header"),
+        F.get("fields", F.col("time_at") - 1).alias("time_text"),
+        F.get("fields", F.col("value_at") - 1).alias("value_text"),
     )
 
 

@@ -40,19 +40,31 @@ def _csv_field(c):
     ).otherwise(s)
 
 
-def log_lines(readings: DataFrame, seq: str | None = None, arrival: str = "observed_at") -> DataFrame:
+def unit_columns(series: DataFrame) -> DataFrame:
+    """``building_id, log_name, property, has_unit``: whether any of a property's rows has a unit."""
+    named = series.withColumn("log_name", F.concat("property", F.lit(LOG_SUFFIX)))
+    return named.groupBy("building_id", "log_name", "property").agg(F.max(F.col("unit").isNotNull()).alias("has_unit"))
+
+
+def log_lines(
+    readings: DataFrame,
+    seq: str | None = None,
+    arrival: str = "observed_at",
+    units: DataFrame | None = None,
+    headers: DataFrame | None = None,
+) -> DataFrame:
     """Render readings as log text lines, with one header line per log.
 
     Columns: ``building_id``, ``log_name``, ``part`` (0 for the header), the
     sort keys ``sort_time`` (from the column ``arrival``) and ``sort_seq``
     (``seq`` names a long column that breaks its ties) and ``line``.  A property carries a unit column only when some of its readings
     have a unit; that is decided per building and property by a grouped
-    aggregate joined back, never on the driver.
+    aggregate joined back, never on the driver.  ``units`` tells it instead
+    (see :func:`unit_columns`), and ``headers(building_id, log_name)`` which
+    logs get a header line.
     """
     r = readings.withColumn("log_name", F.concat("property", F.lit(LOG_SUFFIX)))
-    has_unit = r.groupBy("building_id", "log_name", "property").agg(
-        F.max(F.col("unit").isNotNull()).alias("has_unit")
-    )
+    has_unit = unit_columns(readings) if units is None else units
     body = r.join(has_unit.drop("property"), ["building_id", "log_name"]).select(
         "building_id",
         "log_name",
@@ -67,7 +79,8 @@ def log_lines(readings: DataFrame, seq: str | None = None, arrival: str = "obser
         ).alias("head"),
         F.when(F.col("has_unit"), F.coalesce(_csv_field(F.col("unit")), F.lit(""))).alias("tail"),
     )
-    header = has_unit.select(
+    headed = has_unit if headers is None else has_unit.join(headers, ["building_id", "log_name"], "left_semi")
+    header = headed.select(
         "building_id",
         "log_name",
         F.lit(0).alias("part"),
@@ -104,11 +117,7 @@ def write_property_logs(
     """
     lines = log_lines(readings, seq, arrival)
     spark = readings.sparkSession
-    order = ["building_id", "log_name", "part", "sort_time", "sort_seq"]
-    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = ordered.select("building_id", "log_name", "line").write.partitionBy(
-        "building_id", "log_name"
-    )
+    writer = ordered_lines(lines).write.partitionBy("building_id", "log_name")
     if mode == "append":
         writer.mode("append").text(path)
     else:
@@ -125,6 +134,12 @@ def write_property_logs(
     )
 
 
+def ordered_lines(lines: DataFrame) -> DataFrame:
+    """Log lines range-partitioned and sorted, so that part files in name order give each log in order."""
+    order = ["building_id", "log_name", "part", "sort_time", "sort_seq"]
+    return lines.repartitionByRange(*order).sortWithinPartitions(*order).select("building_id", "log_name", "line")
+
+
 def read_written_logs(spark: SparkSession, path: str) -> DataFrame:
     """The lines of logs written by :func:`write_property_logs`, as :func:`read_property_logs` takes them.
 
@@ -153,3 +168,26 @@ def read_written_logs(spark: SparkSession, path: str) -> DataFrame:
     return text.join(blocks, [*log, "file", "block"]).select(
         *log, (F.shiftleft(F.col("place").cast("long"), 33) + F.col("row")).alias("line_no"), fields.alias("f")
     ).select(*log, "line_no", *[f"f.{n}" for n in names])
+
+
+def written_readings(spark: SparkSession, path: str) -> DataFrame:
+    """The readings of logs written below ``path``, numbered from 1 in each log.
+
+    Header lines count for nothing.  Logs that nobody has written are empty.
+    Places are counted per block of a file and added up over a log's blocks,
+    so that one long log is not numbered by a single task.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not root.getFileSystem(spark._jsc.hadoopConfiguration()).exists(root):
+        return spark.createDataFrame(
+            [], "building_id string, property string, line_no bigint, entity_id string, value double, observed_at timestamp_ntz, unit string"
+        )
+    readings = read_property_logs(read_written_logs(spark, path)).withColumn("block", F.shiftright("line_no", 33))
+    log = ["building_id", "property"]
+    blocks = readings.groupBy(*log, "block").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy(*log).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select(*log, "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy(*log, "block").orderBy("line_no"))
+    return readings.withColumn("place", place).join(starts, [*log, "block"]).select(
+        *log, (F.col("start") + F.col("place")).alias("line_no"), "entity_id", "value", "observed_at", "unit"
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltaic.sources import exports as export_src
+from voltaic.sources import logs as log_src
 from voltaic.sources import notifications as note_src
 from voltaic.streaming.sinks import batch_sink, latest_per_key, read_batches, write_batch
 
@@ -77,6 +78,57 @@ def read_meter_exports(spark: SparkSession, out_dir: str) -> DataFrame:
     return rows.select(*export_src.READING_COLUMNS)
 
 
+# ---------------------------------------------------------------- export lines to text logs
+
+
+def log_sink(manifest: DataFrame, out_dir: str):
+    """A ``foreachBatch`` function that appends each micro-batch's readings to their text logs.
+
+    A log is the folder of its building and property, a micro-batch a folder in
+    it.  A batch that runs again after a failure replaces its own folders, so
+    every line stands once.  ``known`` keeps the logs that each batch began;
+    only they get a header.  The unit column follows from the manifest.
+    """
+    units = log_src.unit_columns(manifest)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        try:
+            write_batch(
+                batch.filter(F.col("reason").isNotNull()).select(*export_src.QUARANTINE_COLUMNS), f"{out_dir}/quarantine", batch_id
+            )
+            readings = batch.filter(F.col("reason").isNull())
+            logs = readings.select("building_id", F.concat("property", F.lit(log_src.LOG_SUFFIX)).alias("log_name")).distinct()
+            before = read_batches(spark, f"{out_dir}/known", "building_id string, log_name string").where(F.col("batch_id") < batch_id)
+            write_batch(logs.join(before, ["building_id", "log_name"], "left_anti"), f"{out_dir}/known", batch_id)
+            begun = read_batches(spark, f"{out_dir}/known", "building_id string, log_name string").where(F.col("batch_id") == batch_id)
+            lines = log_src.log_lines(readings, "line_no", units=units, headers=begun)
+            (
+                log_src.ordered_lines(lines).withColumn("batch_id", F.lit(batch_id))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("building_id", "log_name", "batch_id").text(f"{out_dir}/logs")
+            )
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def start_property_logs(
+    lines: DataFrame, manifest: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append the readings of arriving export lines to one text log per building and property."""
+    return _start(export_src.classify_export_lines(lines, manifest), log_sink(manifest, out_dir), checkpoint, trigger)
+
+
+def read_property_logs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Readings and time range of every log, as its lines tell."""
+    return log_src.written_readings(spark, f"{out_dir}/logs").groupBy("building_id", "property").agg(
+        F.count("*").alias("rows"), F.min("observed_at").alias("first_at"), F.max("observed_at").alias("last_at")
+    )
+
+
 # ---------------------------------------------------------------- notifications to logs
 
 

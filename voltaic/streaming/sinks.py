@@ -39,13 +39,16 @@ def batch_sink(path: str, partition_by: Sequence[str] = ()) -> Callable[[DataFra
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows written by a batch sink, with their ``batch_id``."""
+    """All rows written by a batch sink, with their ``batch_id``.
+
+    ``schema`` also types the folders' values: an id like ``007`` stays text.
+    """
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     files = fs.exists(jpath) and fs.listFiles(jpath, True)
     while files and files.hasNext():
         if files.next().getPath().getName().endswith(".parquet"):
-            return spark.read.option("basePath", path).parquet(path)
+            return spark.read.schema(schema + ", batch_id int").option("basePath", path).parquet(path)
     return spark.createDataFrame([], schema + ", batch_id int")
 
 

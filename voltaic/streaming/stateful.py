@@ -249,29 +249,33 @@ def start_notification_scores(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Land readings from notifications and re-score the days they touch.
+    """Land readings from notifications and re-score from the first day they touch.
 
     Per micro-batch: rejected bodies go to ``quarantine``; readings are
     appended to ``readings`` (partitioned by date); the (building, date)
     pairs with new readings are rolled up again from all their landed
     readings (date partitions are pruned to the touched ones) and replace
-    those days in the building's stored wide day rows (``days``); then
-    ``rescore`` (day rows to scored rows: power check, features, models)
-    runs over the touched buildings' day rows, which are one row per day,
-    and its result replaces the buildings' partitions of ``scores``.  A late
-    reading thus re-scores its day and the days after it, while raw readings
-    are re-read only for touched days.  Replaying a batch rewrites the same
-    files and partitions, so restarts neither lose nor double rows.
+    those days in the building's stored wide day rows (``days``), which are the
+    state that lags, rolling means and last-known values are taken from.
+    ``rescore(days, since)`` scores the touched buildings from the date in
+    ``since(building_id, since)`` on; earlier scores stay.  A building whose
+    first power reading comes in this batch is scored from its first day.
+    Replaying a batch rewrites the same files and partitions, so restarts
+    neither lose nor double rows.
     """
 
-    def overwrite_buildings(df: DataFrame, path: str) -> None:
-        spark = df.sparkSession
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            df.write.mode("overwrite").partitionBy("building_id").parquet(path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    def replace(df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Store the rows of whole buildings; they are staged, as they build on what they replace."""
+        write_batch(df, f"{out_dir}/{name}_staged", batch_id)
+        staged = df.sparkSession.read.schema(df.schema).parquet(f"{out_dir}/{name}_staged/batch_id={batch_id}")
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("building_id").parquet(f"{out_dir}/{name}")
+        return staged
+
+    def kept(like: DataFrame, name: str, buildings: DataFrame) -> DataFrame:
+        spark, path = like.sparkSession, f"{out_dir}/{name}"
+        if not _exists(spark, path):
+            return spark.createDataFrame([], like.schema)
+        return spark.read.schema(like.schema).parquet(path).join(buildings, "building_id", "left_semi")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -288,20 +292,18 @@ def start_notification_scores(
         recomputed = daily_ops.wide_days_from_readings(
             history.drop("batch_id", "date"), ["delivery_id", "entity_pos"]
         )
-        buildings = touched.select("building_id").distinct()
-        days_path = f"{out_dir}/days"
-        if _exists(spark, days_path):
-            kept = (
-                spark.read.parquet(days_path)
-                .join(buildings, "building_id", "left_semi")
-                .join(touched, ["building_id", "date"], "left_anti")
-            )
-            new_days = kept.unionByName(recomputed)
-        else:
-            new_days = recomputed
-        staged = write_batch_and_read(new_days, f"{out_dir}/days_staged", batch_id)
-        overwrite_buildings(staged, days_path)
-        overwrite_buildings(rescore(staged), f"{out_dir}/scores")
+        first = touched.groupBy("building_id").agg(F.min("date").alias("first"))
+        others = kept(recomputed, "days", first).join(touched, ["building_id", "date"], "left_anti")
+        days = replace(others.unionByName(recomputed), "days", batch_id)
+        powered = days.groupBy("building_id").agg(
+            F.min("date").alias("start"), F.min(F.when(F.col("day_has_power"), F.col("date"))).alias("power")
+        )
+        since = first.join(powered, "building_id").select(
+            "building_id", F.when(F.col("power") < F.col("first"), F.col("first")).otherwise(F.col("start")).alias("since")
+        )
+        scores = rescore(days, since)
+        earlier = kept(scores, "scores", first).join(since, "building_id").where("date < since").drop("since")
+        replace(earlier.unionByName(scores), "scores", batch_id)
 
     return _start(notifications, write, checkpoint, trigger)
 
@@ -311,12 +313,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
 
 
-def write_batch_and_read(df: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Write a batch's intermediate table and read it back (cuts the lineage)."""
-    write_batch(df, path, batch_id)
-    return df.sparkSession.read.parquet(f"{path}/batch_id={batch_id}")
-
-
 FLAT = (
     "delivery_id bigint, entity_pos int, property string, building_id string, entity_id string, "
     "entity_type string, value double, observed_at timestamp_ntz, unit string, subscription_id string"
@@ -332,7 +328,7 @@ def read_notification_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
         return spark.createDataFrame([], schema).select(*score_ops.SCORE_COLUMNS)
-    return spark.read.parquet(path).select(*score_ops.SCORE_COLUMNS)
+    return spark.read.schema(schema).parquet(path).select(*score_ops.SCORE_COLUMNS)
 
 
 # ---------------------------------------------------------------- entity snapshots
