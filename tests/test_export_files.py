@@ -13,7 +13,12 @@ def test_export_files_become_lines_and_readings(spark, tmp_path):
     )
     (tmp_path / "B1" / "lab.csv").write_text('"%.mean ""x"", y",_time\r\n41,2024-01-02 00:00:00\r\n,2024-01-02 01:00:00')
     (tmp_path / "B1" / "empty.csv").write_text("")
-    lines = exports.read_export_files(spark, str(tmp_path))
+    manifest = spark.createDataFrame(
+        [("B1/Watt W/2024 Export+Data Kettle.csv", "B1", "k", "EnergyDevice", "Kitchen", "Kettle", "activePower", "W.mean_value", "WTT")],
+        "file_path string, building_id string, entity_id string, entity_type string, room string, name string, "
+        "property string, value_column string, unit string",
+    )
+    lines = exports.read_export_files(spark, str(tmp_path), manifest)
     kettle, lab = "B1/Watt W/2024 Export+Data Kettle.csv", "B1/lab.csv"
     assert sorted(map(tuple, lines.collect()), key=lambda r: r[1:3]) == [
         ("B1", kettle, 2, "time", "W.mean_value", "2024-01-01T14:12:00.000+04:00", "69.5"),
@@ -21,10 +26,5 @@ def test_export_files_become_lines_and_readings(spark, tmp_path):
         ("B1", lab, 2, "_time", '%.mean "x", y', "2024-01-02 00:00:00", "41"),
         ("B1", lab, 3, "_time", '%.mean "x", y', "2024-01-02 01:00:00", None),
     ]
-    manifest = spark.createDataFrame(
-        [(kettle, "B1", "k", "EnergyDevice", "Kitchen", "Kettle", "activePower", "W.mean_value", "WTT")],
-        "file_path string, building_id string, entity_id string, entity_type string, room string, name string, "
-        "property string, value_column string, unit string",
-    )
     readings = exports.load_meter_exports(lines, manifest).collect()
     assert [(r.entity_id, r.value, r.observed_at.hour, r.line_no) for r in readings] == [("k", 69.5, 14, 2)]

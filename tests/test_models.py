@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from voltaic.operators import models as model_ops
 from voltaic.operators import scoring as score_ops
 from voltaic.plans import jobs, streams
+from voltaic.storage import latest_version
 
 
 def spec_with(outputs, inputs, scaler=False):
@@ -167,8 +168,8 @@ def test_notification_stream_scores_equal_batch(spark, big):
 def test_chain_resumes_from_written_stages(spark, data_dir):
     sf = os.path.join(data_dir, "sf0.01")
     first = jobs.logs_to_scores(spark, sf, run_id="resume-check")
-    marker = jobs._stage(spark, sf, "chain/resume-check/features") + "/_SUCCESS"
-    stamp = os.path.getmtime(marker)
+    stage = jobs._stage(spark, sf, "chain/resume-check/features")
+    written = latest_version(spark, stage)
     second = jobs.logs_to_scores(spark, sf, run_id="resume-check")
-    assert os.path.getmtime(marker) == stamp
+    assert written is not None and latest_version(spark, stage) == written
     assert sorted(first.collect()) == sorted(second.collect())

@@ -147,18 +147,16 @@ def test_notification_scores_stream_in_two_landings(spark, sf, bodies):
     models = jobs._pipelines(jobs.stored_trained(spark, sf), "primary")
     plan = score_ops.plan_scoring(spec, None, models)
 
-    def rescore(days):
-        features = feature_ops.feature_table(daily_ops.keep_powered(days))
-        return score_ops.scored_rows(score_ops.score(features, plan, models), plan)
-
     got = two_landings(
         spark, bodies, "delivery_id",
-        lambda s, o, c: stateful.start_notification_scores(s, rescore, o, c),
+        lambda s, o, c: stateful.start_notification_scores(s, score_ops.rescorer(plan, models), o, c),
         stateful.read_notification_scores, fresh_path(spark, "stream-tests"),
     )
     flat = notes.readings_from_notifications(notes.flatten_notifications(bodies))
     days = daily_ops.wide_days_from_readings(flat, ["delivery_id", "entity_pos"])
-    assert_same_rows(got, rescore(days).toPandas(), "scores")
+    features = feature_ops.feature_table(daily_ops.keep_powered(days))
+    want = score_ops.scored_rows(score_ops.score(features, plan, models), plan)
+    assert_same_rows(got, want.toPandas(), "scores")
 
 
 def test_stream_score_over_several_batches(spark, sf):

@@ -120,123 +120,54 @@ def entity_update_patches(readings: DataFrame) -> DataFrame:
 def _snapshots(readings: DataFrame, manifest: DataFrame, initial: DataFrame) -> DataFrame:
     """For each update, every property of its entity at its latest value.
 
-    An as-of lookup without a range join: update rows (sources) and the
-    (update, sibling property) requests (targets) are stacked per series
-    (building, entity, property); sorted by arrival, with a source before a
-    target at the same arrival, the last source so far is the sibling's value
-    as of that update.  The seed value of a series is a source that sorts
-    first.
-
-    So that one busy series never lands in a single task, each series is cut
-    into hourly buckets of arrival time and the lookup runs in three steps:
-    the last source of every bucket (a partial aggregate), the state carried
-    into each bucket from the buckets before it (a window over one row per
-    series and hour), and the lookup inside each bucket, seeded with that
-    carried state.
+    A reading stays one row until the end: a window in arrival order carries
+    the last state of each property along, one column per property name, and
+    only then is the row expanded into the entity's properties.
+
+    So that one busy entity never lands in a single task, updates are cut into
+    hours.  A partial aggregate finds each hour's last states, a window over one row per
+    entity and hour carries them on, and every hour starts from there; the
+    first hour starts from the entity's initial state.
     """
-    series = manifest.select("building_id", "entity_id", "property").distinct()
-    sources = readings.select(
-        "building_id",
-        "entity_id",
-        "property",
-        *ARRIVAL,
-        F.lit(0).alias("kind"),
-        F.struct("value", "observed_at", "unit").alias("state"),
-        F.lit(None).cast("string").alias("update_file_path"),
-        F.lit(None).cast("int").alias("update_line_no"),
-        F.lit(None).cast("string").alias("update_property"),
-        F.lit(None).cast("string").alias("entity_type"),
+    # a handful of names, whatever the number of series
+    names = sorted(r.property for r in manifest.select("property").distinct().collect())
+    entity, state = ["building_id", "entity_id"], F.struct("value", "observed_at", "unit")
+    own = [F.when(F.col("property") == name, F.col("state")) for name in names]
+    hour = F.datediff(F.to_date("observed_at"), F.lit("1970-01-01")) * 24 + F.hour("observed_at")
+    updates = readings.select(*entity, "entity_type", "property", *ARRIVAL, state.alias("state"), hour.alias("hour"))
+    hours = updates.groupBy(*entity, "hour").agg(
+        *[F.max(F.when(s.isNotNull(), F.struct(*ARRIVAL, s.alias("state")))).alias(f"last{i}") for i, s in enumerate(own)]
     )
-    seeds = initial.select(
-        "building_id",
-        "entity_id",
-        "property",
-        F.lit(None).cast("timestamp_ntz").alias("observed_at"),
-        F.lit(None).cast("string").alias("file_path"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.lit(0).alias("kind"),
-        F.struct("value", "observed_at", "unit").alias("state"),
-        F.lit(None).cast("string").alias("update_file_path"),
-        F.lit(None).cast("int").alias("update_line_no"),
-        F.lit(None).cast("string").alias("update_property"),
-        F.lit(None).cast("string").alias("entity_type"),
+    seeds = initial.select(*entity, "property", state.alias("state")).groupBy(*entity).agg(
+        *[F.max(s).alias(f"seed{i}") for i, s in enumerate(own)]
     )
-    targets = (
-        readings.select(
-            "building_id",
-            "entity_id",
-            F.col("property").alias("update_property"),
-            "entity_type",
-            *ARRIVAL,
-        )
-        .join(series, ["building_id", "entity_id"])
-        .select(
-            "building_id",
-            "entity_id",
-            "property",
-            *ARRIVAL,
-            F.lit(1).alias("kind"),
-            F.lit(None).cast("struct<value:double,observed_at:timestamp_ntz,unit:string>").alias("state"),
-            F.col("file_path").alias("update_file_path"),
-            F.col("line_no").alias("update_line_no"),
-            "update_property",
-            "entity_type",
-        )
+    earlier = Window.partitionBy(*entity).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    starts = hours.join(seeds, entity, "left").select(
+        *entity, "hour",
+        *[
+            F.coalesce(F.last(F.col(f"last{i}.state"), ignorenulls=True).over(earlier), F.col(f"seed{i}")).alias(f"start{i}")
+            for i in range(len(names))
+        ],
     )
-    stacked = sources.unionByName(seeds).unionByName(targets).withColumn(
-        "bucket", F.datediff(F.to_date("observed_at"), F.lit("1970-01-01")) * 24 + F.hour("observed_at")
+    so_far = Window.partitionBy(*entity, "hour").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    current = updates.join(starts, [*entity, "hour"]).withColumns(
+        {f"now{i}": F.coalesce(F.last(s, ignorenulls=True).over(so_far), F.col(f"start{i}")) for i, s in enumerate(own)}
     )
-    series = ["building_id", "entity_id", "property"]
-    source = F.when(
-        F.col("kind") == 0, F.struct(*[F.col(c) for c in ARRIVAL], F.col("state").alias("state"))
-    )
-    per_bucket = stacked.groupBy(*series, "bucket").agg(F.max(source).alias("last"))
-    before = (
-        Window.partitionBy(*series)
-        .orderBy(F.col("bucket").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        per_bucket.select(
-            *series, "bucket", F.last(F.col("last.state"), ignorenulls=True).over(before).alias("state")
-        )
-        .filter(F.col("state").isNotNull() & F.col("bucket").isNotNull())
-        .select(
-            *series,
-            F.lit(None).cast("timestamp_ntz").alias("observed_at"),
-            F.lit(None).cast("string").alias("file_path"),
-            F.lit(None).cast("int").alias("line_no"),
-            F.lit(-1).alias("kind"),
-            "state",
-            F.lit(None).cast("string").alias("update_file_path"),
-            F.lit(None).cast("int").alias("update_line_no"),
-            F.lit(None).cast("string").alias("update_property"),
-            F.lit(None).cast("string").alias("entity_type"),
-            "bucket",
-        )
-    )
-    w = (
-        Window.partitionBy(*series, "bucket")
-        .orderBy(*[F.col(c).asc_nulls_first() for c in ARRIVAL], "kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        stacked.unionByName(carried)
-        .withColumn("asof", F.last("state", ignorenulls=True).over(w))
-        .filter(F.col("kind") == 1)
-        .select(
-            "update_file_path",
-            "update_line_no",
-            "property",
-            "building_id",
-            "entity_id",
-            F.col("asof.value").alias("value"),
-            F.col("asof.observed_at").alias("observed_at"),
-            F.col("asof.unit").alias("unit"),
-            "update_property",
-            F.col("observed_at").alias("updated_at"),
-            "entity_type",
-        )
+    states = [
+        F.when(F.col(f"now{i}").isNotNull(), F.struct(F.lit(name).alias("property"), F.col(f"now{i}").alias("state")))
+        for i, name in enumerate(names)
+    ]
+    return current.select("*", F.explode(F.array_compact(F.array(*states))).alias("each")).select(
+        F.col("file_path").alias("update_file_path"),
+        F.col("line_no").alias("update_line_no"),
+        "each.property",
+        *entity,
+        "each.state.value",
+        "each.state.observed_at",
+        "each.state.unit",
+        F.col("property").alias("update_property"),
+        current["observed_at"].alias("updated_at"),
+        "entity_type",
     )
 
 

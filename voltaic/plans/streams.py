@@ -141,13 +141,12 @@ def notifications_stream_to_scores(spark: SparkSession, base_dir: str, registry:
 def stream_entity_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export lines streamed into whole-entity snapshots, one per update.
 
-    Every series starts from its first valid export value; per-entity state
-    carries current values between micro-batches.
+    Every series starts from its first valid export value; each micro-batch
+    leaves the current values to the next.
     """
-    readings = export_src.load_meter_exports(
-        landing_stream(spark, base_dir, "meter_exports"), read_table(spark, base_dir, "series_files")
-    )
+    manifest = read_table(spark, base_dir, "series_files")
+    readings = export_src.load_meter_exports(landing_stream(spark, base_dir, "meter_exports"), manifest)
     seeds = jobs.initial_entity_state(spark, base_dir)
     out, ckpt = _paths(spark, base_dir, "entity_snapshots")
-    run(stateful.start_entity_snapshots(readings, seeds, out, ckpt))
+    run(stateful.start_entity_snapshots(readings, manifest, seeds, out, ckpt))
     return stateful.read_entity_snapshots(spark, out)

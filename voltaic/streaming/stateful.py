@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from voltaic.operators import daily as daily_ops
 from voltaic.operators import scoring as score_ops
+from voltaic.operators import updates as update_ops
 from voltaic.operators.models import FittedModel
 from voltaic.operators.features import FEATURE_TABLE_COLUMNS
 from voltaic.sources import notifications as note_src
@@ -337,44 +338,14 @@ SNAPSHOT_SCHEMA = (
     "update_file_path string, update_line_no int, property string, building_id string, "
     "entity_id string, value double, observed_at timestamp_ntz"
 )
-SNAPSHOT_STATE = "properties array<string>, values array<double>, times array<timestamp_ntz>"
-
-
-def _snapshot_group(key, rows, state: GroupState):
-    """Apply one entity's updates in arrival order and emit the whole entity each time.
-
-    The state holds the entity's current value and time per property; it
-    starts from the seeds carried on the rows (the series' first values).
-    """
-    building, entity = key
-    pdf = pd.concat(list(rows)).sort_values(["observed_at", "file_path", "line_no"], kind="stable")
-    if state.exists:
-        props, values, times = state.get
-        current = {p: (v, t) for p, v, t in zip(props, values, times)}
-    else:
-        first = pdf.iloc[0]
-        seeded = first["seed_properties"] is not None and not isinstance(first["seed_properties"], float)
-        current = (
-            {p: (v, t) for p, v, t in zip(first["seed_properties"], first["seed_values"], first["seed_times"])}
-            if seeded else {}
-        )
-    out = []
-    for r in pdf.itertuples(index=False):
-        current[r.property] = (r.value, r.observed_at)
-        for p in sorted(current):
-            v, t = current[p]
-            out.append((r.file_path, int(r.line_no), p, building, entity, v, t))
-    names = sorted(current)
-    state.update((names, [current[p][0] for p in names], [current[p][1] for p in names]))
-    yield pd.DataFrame(
-        out,
-        columns=["update_file_path", "update_line_no", "property", "building_id", "entity_id",
-                 "value", "observed_at"],
-    )
+STATE_SCHEMA = (
+    "building_id string, entity_id string, property string, value double, observed_at timestamp_ntz, unit string"
+)
 
 
 def start_entity_snapshots(
     readings: DataFrame,
+    manifest: DataFrame,
     seeds: DataFrame,
     out_dir: str,
     checkpoint: str,
@@ -382,28 +353,27 @@ def start_entity_snapshots(
 ) -> StreamingQuery:
     """Whole-entity snapshots for streamed readings, as a subscriber receives them.
 
-    ``seeds`` (static: building, entity, property, value, observed_at) gives
-    every series' starting value; it is folded to one row per entity and
-    joined to the stream, and per-entity state carries current values across
-    micro-batches.
+    Every micro-batch runs the batch operator, starting from the state that the
+    one before left: a row per series, written beside the snapshots.  The first
+    starts from ``seeds``, every series' initial value.
     """
-    per_entity = seeds.groupBy("building_id", "entity_id").agg(
-        F.array_sort(F.collect_list(F.struct("property", "value", "observed_at"))).alias("s")
-    ).select(
-        "building_id",
-        "entity_id",
-        F.col("s.property").alias("seed_properties"),
-        F.col("s.value").alias("seed_values"),
-        F.col("s.observed_at").alias("seed_times"),
-    )
-    joined = readings.select(
-        "building_id", "entity_id", "property", "value", "observed_at", "file_path", "line_no"
-    ).join(per_entity, ["building_id", "entity_id"], "left")
-    snaps = joined.groupBy("building_id", "entity_id").applyInPandasWithState(
-        _snapshot_group, SNAPSHOT_SCHEMA, SNAPSHOT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return _start(snaps, batch_sink(out_dir), checkpoint, trigger)
+    keys = ["building_id", "entity_id", "property"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = seeds
+        if batch_id:
+            before = read_batches(batch.sparkSession, f"{out_dir}/state", STATE_SCHEMA).where(F.col("batch_id") == batch_id - 1)
+        before = before.select(*keys, "value", "observed_at", "unit")
+        batch.persist()
+        try:
+            write_batch(update_ops.entity_snapshots(batch, manifest, before), f"{out_dir}/snapshots", batch_id)
+            latest = update_ops.current_state(batch).drop("updates")
+            write_batch(before.join(latest, keys, "left_anti").unionByName(latest), f"{out_dir}/state", batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(readings, write, checkpoint, trigger)
 
 
 def read_entity_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, out_dir, SNAPSHOT_SCHEMA).drop("batch_id")
+    return read_batches(spark, f"{out_dir}/snapshots", SNAPSHOT_SCHEMA).drop("batch_id")
