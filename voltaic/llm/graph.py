@@ -124,8 +124,9 @@ class SmallWorld:
             fresh = (new >= 0) & ~seen[of[:, None], new]
             fresh[:, 1:] &= new[:, 1:] != new[:, :-1]
             seen[of[:, None], new] = True
-            near = np.einsum("qd,qkd->qk", queries[of], self.search_vectors[new])
-            near[~fresh] = -2
+            near = np.full(new.shape, -2, np.float32)
+            q, k = np.nonzero(fresh)  # most neighbours have been seen before
+            near[q, k] = np.einsum("id,id->i", queries[of[q]], self.search_vectors[new[q, k]])
             both = np.concatenate((sims[of], near), axis=1)
             order = np.argpartition(-both, beam - 1, axis=1)[:, :beam]
             sims[of] = np.take_along_axis(both, order, 1)
