@@ -26,7 +26,7 @@ from voltaic.llm.components import stored
 from voltaic.llm.hashing import mix, text_blocks
 from voltaic.llm.tokens import BlockTokenizer, WordPieceTokenizer
 
-BLOCK_TOKENS = 1 << 19
+BLOCK_TOKENS = 1 << 17
 PAIRS_HELD = 1 << 22
 CHUNK = 1 << 16
 FAN_IN = 16

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltaic.llm.components import spare_name
+from voltaic.llm.components import spare_name, stored
 
 WHITE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -46,8 +46,9 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
     lines = docs.where("doc_id is not null").select(
         "doc_id", F.posexplode(line_keys(F.col("text"), min_chars)).alias("pos", "key")
     )
+    # written once, as ranges are sampled and the lines read again below
     ranged = (
-        lines.where("key is not null").select("key.h1", "key.h2", "doc_id", "pos")
+        stored(lines.where("key is not null").select("key.h1", "key.h2", "doc_id", "pos"), "line_hashes")
         .repartitionByRange("h1", "h2", "doc_id")
         .sortWithinPartitions("h1", "h2", "doc_id", "pos")
     )
