@@ -71,6 +71,48 @@ def last_reading_per_day(readings: DataFrame, tiebreak: Sequence[str]) -> DataFr
     )
 
 
+def mean_reading_per_day(readings: DataFrame, tiebreak: str) -> DataFrame:
+    """Each entity property's mean reading per wall-clock date.
+
+    A reading that is there again, at the same time of the same entity, counts
+    once, with the value on its greatest ``tiebreak``.
+    """
+    valid = readings.filter(F.col("value").isNotNull() & F.col("observed_at").isNotNull())
+    keys = ["building_id", "entity_id", "property"]
+    once = valid.groupBy(*keys, "observed_at").agg(F.max_by("value", tiebreak).alias("value"))
+    return once.groupBy(*keys, F.to_date("observed_at").alias("date")).agg(F.avg("value").alias("value"))
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Wall-clock hours from one time to another, whatever the session's time zone."""
+    return (end - start).cast("interval second").cast("decimal(18,6)").cast("double") / 3600
+
+
+def energy_from_power(times: DataFrame, counters: DataFrame) -> DataFrame:
+    """Daily energy of every device by its power readings, beside its own counter's.
+
+    ``times(building_id, entity_id, observed_at, value)`` holds every time of a
+    device once, with the mean power in W from then until its next time, or
+    NULL where it is not known.  A stretch across midnight is split between its
+    dates.  ``counters`` are the last readings per day of the energy counter.
+    """
+    device = ["building_id", "entity_id"]
+    following = F.lead("observed_at").over(Window.partitionBy(*device).orderBy("observed_at"))
+    known = times.withColumn("until", following).where("value is not null and until is not null")
+    dates = known.withColumn("date", F.explode(F.sequence(F.to_date("observed_at"), F.to_date("until"))))
+    midnight = F.col("date").cast("timestamp_ntz")
+    hours = hours_between(
+        F.greatest("observed_at", midnight), F.least("until", F.date_add("date", 1).cast("timestamp_ntz"))
+    )
+    used = dates.withColumn("hours", hours).where("hours > 0").groupBy(*device, "date").agg(
+        (F.sum(F.col("value") * F.col("hours")) / 1000).alias("energy_kwh"), F.sum("hours").alias("covered_hours")
+    )
+    counted = counters.select(*device, "date", F.col("value").alias("counter_kwh"))
+    return used.join(counted, [*device, "date"], "full").select(
+        *device, "date", "energy_kwh", F.coalesce("covered_hours", F.lit(0.0)).alias("covered_hours"), "counter_kwh"
+    )
+
+
 def with_entity_parts(df: DataFrame, id_col: str = "entity_id") -> DataFrame:
     """Add ``entity_kind``, ``room`` and ``name`` parsed from the URN."""
     parts = entity_parts(id_col)

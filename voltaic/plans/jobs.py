@@ -182,6 +182,40 @@ def daily_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_version(daily_from_logs(spark, base_dir), _stage(spark, base_dir, "daily"))
 
 
+def daily_mean_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily table from the mean of each day's readings instead of the last one."""
+    means = daily_ops.mean_reading_per_day(property_log_readings(spark, base_dir), "line_no")
+    return write_version(daily_ops.daily_table_from_last(means), _stage(spark, base_dir, "daily_means"))
+
+
+def _series_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export_src.series_times(read_table(spark, base_dir, "meter_exports"), read_table(spark, base_dir, "series_files"))
+
+
+def series_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each series was silent, and for how many readings."""
+    return export_src.series_outages(_series_times(spark, base_dir))
+
+
+def daily_energy_from_power(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each device's daily energy by its power readings, beside its own counter."""
+    counters = meter_readings(spark, base_dir).where(F.col("property") == daily_ops.ENERGY_PROPERTY)
+    power = _series_times(spark, base_dir).where(F.col("property") == daily_ops.POWER_PROPERTY)
+    return daily_ops.energy_from_power(power, daily_ops.last_reading_per_day(counters, ["file_path", "line_no"]))
+
+
+def backfill_property_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exported readings that the property logs lack, appended to them; the completed logs are a new version."""
+    lines = read_table(spark, base_dir, "property_logs")
+    added = write_version(log_src.missing_lines(meter_readings(spark, base_dir), lines), _stage(spark, base_dir, "logs_added"))
+    write_version(
+        lines.select(*log_src.LINE_COLUMNS).unionByName(added), _stage(spark, base_dir, "logs_completed")
+    )
+    return log_src.read_property_logs(added).select(
+        "building_id", "property", "line_no", "entity_id", "value", "observed_at", "unit"
+    )
+
+
 def stored_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """The written daily table, built first if this base folder has none yet."""
     stored = read_version(spark, _stage(spark, base_dir, "daily"))

@@ -14,7 +14,7 @@ whose groups are single files and cannot be skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions.parsing import finite_number, strip_ws, wall_clock
@@ -182,6 +182,30 @@ def load_meter_exports(exports: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def series_times(exports: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Every time of every listed series once: its value, NULL where no line at that time is a reading.
+
+    Of several readings the one on the greatest file and line counts.
+    """
+    timed = exports.filter(F.col("time_header").isin(TIME_HEADERS))
+    lines = classify_export_lines(timed, manifest).where("observed_at is not null")
+    reading = F.when(F.col("reason").isNull(), F.struct("file_path", "line_no", "value"))
+    return lines.groupBy("building_id", "entity_id", "property", "observed_at").agg(F.max(reading)["value"].alias("value"))
+
+
+def series_outages(times: DataFrame) -> DataFrame:
+    """The silent stretches of every series in :func:`series_times`, from the first missing reading to the return."""
+    series = ["building_id", "entity_id", "property"]
+    order = Window.partitionBy(*series).orderBy("observed_at")
+    heard = F.when(F.col("value").isNotNull(), F.col("observed_at"))
+    ahead = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    silent = times.withColumn("ended_at", F.min(heard).over(ahead)).where("value is null")
+    # all silent times before one return are one outage
+    return silent.groupBy(*series, "ended_at").agg(
+        F.min("observed_at").alias("started_at"), F.count("*").alias("missed")
+    ).select(*series, "started_at", "ended_at", "missed")
+
+
 def quarantine_export_lines(exports: DataFrame, manifest: DataFrame) -> DataFrame:
     """Lines of listed files that give no reading, with the first failing reason."""
     return (

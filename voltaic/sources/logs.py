@@ -191,3 +191,42 @@ def written_readings(spark: SparkSession, path: str) -> DataFrame:
     return readings.withColumn("place", place).join(starts, [*log, "block"]).select(
         *log, (F.col("start") + F.col("place")).alias("line_no"), "entity_id", "value", "observed_at", "unit"
     )
+
+
+LINE_COLUMNS = ["building_id", "log_name", "line_no", "entity_id", "value_text", "observed_at_text", "unit_text"]
+
+
+def missing_lines(exported: DataFrame, lines: DataFrame) -> DataFrame:
+    """The log lines that exported readings lack in ``lines``, numbered on from the end of their logs.
+
+    A reading is logged if a line has its building, entity, property and time.
+    What is missing several times is added once, with the value on its greatest
+    file and line.  A new log begins with a header.  Places are counted per day
+    and added up, so that one long log is not numbered by a single task.
+    """
+    key = ["building_id", "entity_id", "property", "observed_at"]
+    logged = read_property_logs(lines).where("value is not null and observed_at is not null").select(*key)
+    found = exported.join(logged, key, "left_anti").groupBy(*key).agg(
+        F.max(F.struct("file_path", "line_no", "value", "unit")).alias("last")
+    )
+    log = ["building_id", "log_name"]
+    rows = found.select(
+        "building_id", F.concat("property", F.lit(LOG_SUFFIX)).alias("log_name"), "property", "entity_id", "observed_at",
+        "last.value", "last.unit", F.to_date("observed_at").alias("date"),
+    )
+    days = rows.groupBy(*log, "date").agg(F.count("*").alias("n"), F.max(F.col("unit").isNotNull()).alias("has_unit"), F.first("property").alias("property"))
+    ends = lines.groupBy(*log).agg(F.max("line_no").alias("end"))
+    earlier = Window.partitionBy(*log).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    starts = days.join(ends, log, "left").withColumn(
+        "start", F.coalesce("end", F.lit(1)) + F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    )
+    place = F.row_number().over(Window.partitionBy(*log, "date").orderBy("observed_at", "entity_id"))
+    body = rows.withColumn("place", place).join(starts.select(*log, "date", "start"), [*log, "date"]).select(
+        *log, (F.col("start") + F.col("place")).alias("line_no"), "entity_id", F.col("value").cast("string").alias("value_text"),
+        observed_at_text("observed_at").alias("observed_at_text"), F.col("unit").alias("unit_text"),
+    )
+    headers = starts.where("end is null").groupBy(*log, "property").agg(F.max("has_unit").alias("has_unit")).select(
+        *log, F.lit(1).cast("bigint").alias("line_no"), F.lit("entity_id").alias("entity_id"), F.col("property").alias("value_text"),
+        F.lit("observedAt").alias("observed_at_text"), F.when(F.col("has_unit"), F.lit("unit")).alias("unit_text"),
+    )
+    return headers.unionByName(body)

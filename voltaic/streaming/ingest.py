@@ -146,8 +146,9 @@ def start_notification_logs(
         batch.persist()
         try:
             write_batch(note_src.quarantine_notifications(batch), f"{out_dir}/quarantine", batch_id)
+            # a few files per log and batch; a very long log is still split
             write_batch(
-                note_src.flatten_notifications(batch), f"{out_dir}/logs", batch_id,
+                note_src.flatten_notifications(batch).hint("rebalance", "building_id", "property"), f"{out_dir}/logs", batch_id,
                 ["building_id", "property"],
             )
             write_batch(note_src.notification_stats(batch), f"{out_dir}/stats", batch_id)
