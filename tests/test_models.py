@@ -42,6 +42,15 @@ def test_twenty_complete_rows_are_needed(spark, complete, status):
     assert (st.label, st.rows, st.status) == ("avg_occupancy", complete, status)
 
 
+def test_models_behind_a_cycle_are_not_trained(spark):
+    features = occupancy_rows(spark, 25)
+    model = lambda m: spec_with(["predicted_occupancy"], ["avg_occupancy"])["r"].models["m"]
+    parents = {"a": ["b"], "b": ["a"], "behind": ["b"], "free": []}
+    spec = model_ops.RegistrySpec("r", {m: model(m) for m in parents}, parents, sorted(parents), True)
+    found = model_ops.training_frames(features, {"r": spec})
+    assert {m: s.status for (_, m), s in found.items()} == {"a": "cycle", "b": "cycle", "behind": "cycle", "free": "trainable"}
+
+
 def test_no_label():
     assert model_ops.label_of(model_ops.ModelSpec("m", None, 0, False, ["something_else"])) is None
 
@@ -64,6 +73,15 @@ def test_fallbacks_live_last_known_default(spark):
     assert got == [(0.3, "default"), (0.6, "live"), (0.6, "last-known"), (0.0, "live")]
 
 
+def test_unknown_inputs_take_their_default(spark):
+    spec = spec_with(["predicted_occupancy"], ["day_cos_typo", "Kitchen_occupancy"])["r"]
+    plan = score_ops.plan_scoring(spec, None, ["m"])
+    rows = spark.createDataFrame([("B1", dt.date(2024, 1, 1), 0.5)], "building_id string, date date, Kitchen_occupancy double")
+    frame = score_ops.score(rows, plan, {}, predict=False)
+    (row,) = score_ops.fallback_report(frame, plan).collect()
+    assert (row.input_name, row.position, row.fallback_type, row.value) == ("day_cos_typo", 0, "default", 0.0)
+
+
 @pytest.fixture(scope="module")
 def big(data_dir):
     return os.path.join(data_dir, "sf0.1")

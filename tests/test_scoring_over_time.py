@@ -18,7 +18,7 @@ from voltaic.operators import models as model_ops
 from voltaic.operators import scoring as score_ops
 from voltaic.operators import updates as update_ops
 from voltaic.plans import jobs
-from voltaic.storage import read_version
+from voltaic.storage import fresh_path, read_version
 
 DAY = dt.date(2024, 1, 1)
 KEYS = ["building_id", "date", "output_name"]
@@ -173,3 +173,23 @@ def test_earliest_readings_in_order_of_arrival(spark):
 def test_snapshots_expand_after_the_shuffle(spark, big):
     plan = jobs.entity_snapshots(spark, big)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate explode") < plan.index("Window")
+
+
+def test_backtests_never_look_ahead(spark):
+    """Thirty days of January to March; the label follows the input."""
+    columns = feature_ops.FEATURE_TABLE_COLUMNS
+    types = {c: "double" for c in columns} | {"building_id": "string", "date": "date", "day_name": "string"}
+    rows = []
+    for i in range(90):
+        values = {"building_id": "B1", "date": days(i), "Kitchen_occupancy": float(i % 5), "avg_occupancy": 2.0 * (i % 5)}
+        rows.append(tuple(values.get(c) for c in columns))
+    features = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in types.items()))
+    model = model_ops.ModelSpec("m", "m", 0, False, ["predicted_occupancy"], [model_ops.InputSpec(0, "Kitchen_occupancy", "urn:x", False)])
+    spec = model_ops.RegistrySpec("r", {"m": model}, {"m": []}, ["m"], False)
+    root = fresh_path(spark, "backtest-tests")
+    measure = lambda table, name: model_ops.backtest(table, spec, dt.date(2024, 2, 1), f"{root}/{name}/models", f"{root}/{name}/frames")
+    (found,) = measure(features, "all")
+    assert found[:6] == ("r", dt.date(2024, 2, 1), "m", "trainable", 31, 29) and found[6] > 0.9 and found[7] < 1
+    assert measure(features.where("date < '2024-03-01'"), "fewer") == [found]
+    (none,) = model_ops.backtest(features, spec, dt.date(2024, 1, 10), f"{root}/x", f"{root}/y")
+    assert none[3:] == ("too_few", 9, 0, None, None)

@@ -48,8 +48,8 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 def _deal(ids: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
     """Shingles by the part that counts them; each text's set size goes to one part."""
-    home = ((hashes >> np.uint64(48)) * np.uint64(parts)) >> np.uint64(16)
-    order = np.argsort(home.astype(np.uint16), kind="stable")
+    home = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    order = np.argsort(home.astype(np.uint16) if parts <= 1 << 16 else home, kind="stable")
     owner = np.repeat(np.arange(len(ids)), sizes)[order]
     hashes = hashes[order]
     cuts = np.searchsorted(home[order], np.arange(parts + 1).astype(np.uint64))
@@ -115,7 +115,7 @@ def _by_text(group: pd.DataFrame) -> pd.DataFrame:
 def shared_shingles(docs: DataFrame, words: int = 5) -> DataFrame:
     """``(id, n, shingles)`` of every text: its set size and the shingles others hold too, rarest first."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = min(65535, 1 + size // PART_BYTES)
+    parts = 1 + size // PART_BYTES
 
     def deal(batches):
         kept, held = [], 0

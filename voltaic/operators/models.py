@@ -11,6 +11,7 @@ building.
 
 from __future__ import annotations
 
+import datetime as dt
 import graphlib
 import re
 import uuid
@@ -197,19 +198,19 @@ def training_frames(
     A model's complete rows need its label, its feature-table inputs and the
     feature-table inputs of every trainable ancestor, so statuses are decided
     in dependency order.  Each pass counts all models whose ancestors are
-    decided with one aggregate over the feature table.  Members of a cycle
-    are decided last, treating undecided ancestors as untrainable.
+    decided with one aggregate over the feature table.  Models in a dependency
+    cycle, or behind one, can not be trained; their status is ``cycle``.
     """
     result: dict[tuple[str, str], FrameStatus] = {}
     pending = {(reg, mid) for reg, s in specs.items() for mid in s.models}
+    looped = {(reg, mid) for reg, mid in pending if mid in specs[reg].ancestors(mid)}
+    looped |= {(reg, mid) for reg, mid in pending if any((reg, a) in looped for a in specs[reg].ancestors(mid))}
     while pending:
         ready = []
         for reg, mid in sorted(pending):
             spec = specs[reg]
-            if all((reg, a) in result for a in spec.ancestors(mid) - {mid}):
+            if all((reg, a) in result or (reg, a) in looped for a in spec.ancestors(mid)):
                 ready.append((reg, mid))
-        if not ready:
-            ready = [min(pending, key=lambda k: (k[0], specs[k[0]].models[k[1]].graph_pos))]
         plans = []
         for reg, mid in ready:
             spec = specs[reg]
@@ -234,6 +235,7 @@ def training_frames(
             rows = int(counts[f"c{i}"]) if label else 0
             status = (
                 "no_label" if label is None
+                else "cycle" if (reg, mid) in looped
                 else "too_few" if rows < MIN_TRAINING_ROWS
                 else "trainable"
             )
@@ -498,6 +500,35 @@ def train_stack(
     return results
 
 
+def backtest(
+    features: DataFrame, spec: RegistrySpec, month: dt.date, model_root: str, stage_root: str
+) -> list[tuple]:
+    """Train a registry on all rows before ``month`` and measure every model on that month.
+
+    Returns ``(registry, month, model_id, status, training_samples, test_rows,
+    r2, mae)`` per model.  Later rows play no part.
+    """
+    within = F.trunc("date", "month") == F.lit(month)
+    past = features.where(F.col("date") < F.lit(month))
+    frames = training_frames(past, {spec.registry: spec})
+    frame = past.unionByName(features.where(within)).withColumn("is_test", within)
+    trained = train_stack(frame, spec, frames, model_root, stage_root)
+    statuses = [frames[(spec.registry, t.model_id)] for t in trained]
+    aggs = []
+    for i, st in enumerate(statuses):
+        ok = complete(st.required)
+        label = F.when(ok, F.col(st.label).cast("double")) if st.label else F.lit(None).cast("double")
+        aggs += [F.count_if(ok & F.lit(st.label is not None)).alias(f"n{i}"), F.var_pop(label).alias(f"v{i}")]
+    tested = features.where(within).agg(*aggs).first()
+    return [
+        (
+            spec.registry, month, t.model_id, st.status, st.rows, tested[f"n{i}"],
+            t.r2 if tested[f"v{i}"] else None, t.mae if tested[f"n{i}"] else None,
+        )
+        for i, (t, st) in enumerate(zip(trained, statuses))
+    ]
+
+
 def level_metrics(frame: DataFrame, models: list[tuple[str, str, Column]]) -> list[tuple]:
     """Test R² and MAE of several (prediction, label, complete) triples in one pass."""
     aggs = []

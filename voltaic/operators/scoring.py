@@ -246,7 +246,6 @@ def score_filled(
     plan: ScorePlan,
     pipelines: dict[str, FittedModel],
     predict: bool = True,
-    columns: list[str] = FEATURE_TABLE_COLUMNS,
 ) -> DataFrame:
     """Run the plan's models on a frame that already holds filled inputs.
 
@@ -290,15 +289,11 @@ def score_filled(
                     v = F.coalesce(hist, F.lit(default_of(i.name)))
                     flag = F.lit(True)
                     kind = F.when(hist.isNotNull(), F.lit("last-known")).otherwise(F.lit("default"))
-            elif i.name in columns:
+            else:  # a name without a column always takes its default
                 v = F.col(fill_col(i.name))
                 src = F.col(source_col(i.name))
                 flag = src != "live"
                 kind = F.when(flag, src)
-            else:
-                v = F.lit(0.0)
-                flag = F.lit(False)
-                kind = F.lit(None).cast("string")
             values.append(v.cast("double"))
             flags.append(flag)
             infos.append(

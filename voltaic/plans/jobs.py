@@ -653,6 +653,25 @@ def _train_all(spark: SparkSession, base_dir: str, features: DataFrame, tag: str
     return write_version(table, _stage(spark, base_dir, f"{tag}trained"))
 
 
+def backtest_models(spark: SparkSession, base_dir: str, registry: str = "primary") -> DataFrame:
+    """Every model retrained month by month on the past only, and measured on the month that follows."""
+    features, spec = stored_features(spark, base_dir), registry_specs(spark, base_dir)[registry]
+    months = sorted(r.month for r in features.select(F.trunc("date", "month").alias("month")).distinct().collect())
+    attempt = uuid.uuid4().hex
+
+    def measure(month: dt.date) -> list[tuple]:
+        root = _stage(spark, base_dir, f"backtest/{attempt}/{registry}/{month}")
+        return model_ops.backtest(features, spec, month, f"{root}/models", f"{root}/frames")
+
+    # months do not depend on each other; a few at a time keep the cluster busy
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        rows = [row for measured in pool.map(measure, months[1:]) for row in measured]
+    return spark.createDataFrame(
+        rows,
+        "registry string, month date, model_id string, status string, training_samples bigint, test_rows bigint, r2 double, mae double",
+    )
+
+
 def train_model_stack(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train every trainable model of every acyclic registry; save models and metrics."""
     trained = _train_all(spark, base_dir, stored_features(spark, base_dir), "")
