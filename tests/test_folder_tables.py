@@ -24,7 +24,7 @@ def test_streams_read_every_part_file(spark, data_dir, tmp_path):
     loaded = jobs.load_meter_exports(spark, base)
     assert streams.stream_meter_exports(spark, base).count() == loaded.count() > 0
     # a file that lands later is added to what was counted before; this redelivery is made up
-    again = bodies.where("body like '{%}'").limit(1).withColumn("delivery_id", F.lit(10**9)).withColumn(
+    again = bodies.where("body like '{%}'").limit(1).withColumn("delivery_id", F.lit(10**9).cast("long")).withColumn(
         "received_at", F.expr("received_at + interval 100 days")
     )
     again.write.mode("append").parquet(os.path.join(base, "notifications.parquet"))
