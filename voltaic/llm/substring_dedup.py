@@ -23,7 +23,7 @@ from voltaic.llm.hashing import byte_values, mix, slice_hashes, text_blocks
 from voltaic.llm.suffixes import same_prefix, sort_suffixes
 
 GRAM = 24
-PART_BYTES = 1 << 23
+PART_BYTES = 1 << 22
 BLOCK = 1 << 19
 _LOW = np.uint64((1 << 20) - 1)
 _LOW_RANGE = np.arange(1 << 20, dtype=np.uint64)
@@ -68,20 +68,20 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     return hashes[place], text, place, first, last - first
 
 
-def _by(home: np.ndarray, parts: int, *columns: np.ndarray) -> list[list[bytes]]:
-    """Every column cut into parts by ``home``."""
+def _by(home: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[list[bytes]]]:
+    """The parts in ``home``, and every column cut by them; parts without rows cost nothing."""
     order = np.argsort(home, kind="stable")
-    cuts = np.searchsorted(home[order], np.arange(parts + 1))
-    return [[c[order][a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] for c in columns]
+    used, first = np.unique(home[order], return_index=True)
+    cuts = [*first.tolist(), len(home)]
+    return used, [[c[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] for c in (c[order] for c in columns)]
 
 
 def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
     return (mix(hashes) % np.uint64(parts)).astype(np.int64)
 
 
-def _batch(columns: list, names: list[str]) -> pa.RecordBatch:
-    parts = pa.array(np.arange(len(columns[0])), pa.int64())
-    return pa.RecordBatch.from_arrays([parts, *[pa.array(c, pa.binary()) for c in columns]], ["part", *names])
+def _batch(parts: np.ndarray, columns: list, names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), *[pa.array(c, pa.binary()) for c in columns]], ["part", *names])
 
 
 def _join(group: pd.DataFrame, column: str, kind: type) -> np.ndarray:
@@ -152,8 +152,8 @@ def _repeats(parts: int, length: int):
             np.concatenate((doc, ids[more])), np.concatenate((start, places[more])),
             np.concatenate((start + end - begin + length - 1, places[more] + sizes[of[more]])),
         )
-        columns = _by(_part(ids.astype(np.uint64), parts), parts, ids, starts, ends)
-        return pd.DataFrame(dict(zip(["ids", "starts", "ends"], columns))).assign(part=np.arange(parts))
+        used, columns = _by(_part(ids.astype(np.uint64), parts), ids, starts, ends)
+        return pd.DataFrame(dict(zip(["ids", "starts", "ends"], columns))).assign(part=used)
 
     return repeats
 
@@ -179,11 +179,11 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
             held += len(hashes)
             if held > 1 << 19:
                 hashes, owner, place = map(np.concatenate, zip(*kept))
-                yield _batch(_by(_part(hashes, parts), parts, hashes, owner, place), ["hashes", "ids", "places"])
+                yield _batch(*_by(_part(hashes, parts), hashes, owner, place), ["hashes", "ids", "places"])
                 kept, held = [], 0
         if kept:
             hashes, owner, place = map(np.concatenate, zip(*kept))
-            yield _batch(_by(_part(hashes, parts), parts, hashes, owner, place), ["hashes", "ids", "places"])
+            yield _batch(*_by(_part(hashes, parts), hashes, owner, place), ["hashes", "ids", "places"])
 
     def twice(group: pd.DataFrame) -> pd.DataFrame:
         """Anchors that occur more than once, dealt by document."""
@@ -194,8 +194,8 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
         again[1:] = ranked[1:] == ranked[:-1]
         again[:-1] |= again[1:]
         ids, places = ids[order[again]], places[order[again]]
-        columns = _by(_part(ids.astype(np.uint64), parts), parts, ids, places)
-        return pd.DataFrame(dict(zip(["ids", "places"], columns))).assign(part=np.arange(parts))
+        used, columns = _by(_part(ids.astype(np.uint64), parts), ids, places)
+        return pd.DataFrame(dict(zip(["ids", "places"], columns))).assign(part=used)
 
     def per_doc(group: pd.DataFrame) -> pd.DataFrame:
         ids, places = _join(group, "ids", np.int64), _join(group, "places", np.int32)
@@ -221,9 +221,9 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
                 _, first, of = np.unique(digests, return_index=True, return_inverse=True)
                 home = _part(hashes, parts)
                 order = np.lexsort((of, home))
-                cuts = np.searchsorted(home[order], np.arange(parts + 1))
+                used, cuts = np.unique(home[order], return_index=True)
                 rows = []
-                for a, b in zip(cuts[:-1], cuts[1:]):
+                for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(order)]):
                     own = order[a:b]
                     unique, local = np.unique(of[own], return_inverse=True)
                     sources = first[unique]
@@ -233,7 +233,8 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
                         ids[text[own]].tobytes(), (start - offsets[text])[own].tobytes(),
                     ))
                 # fragments are most of what is shuffled, and compress well together
-                yield _batch([[zlib.compress(x, 1) for x in column] for column in zip(*rows)], names)
+                if rows:
+                    yield _batch(used, [[zlib.compress(x, 1) for x in column] for column in zip(*rows)], names)
 
     def ranges(group: pd.DataFrame) -> pd.DataFrame:
         ids, starts, ends = _merged(*(_join(group, c, np.int64) for c in ("ids", "starts", "ends")))
