@@ -234,7 +234,7 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
                     ))
                 # fragments are most of what is shuffled, and compress well together
                 if rows:
-                    yield _batch(used, [[zlib.compress(x, 1) for x in column] for column in zip(*rows)], names)
+                    yield _batch(used, [[zlib.compress(x, 4) for x in column] for column in zip(*rows)], names)
 
     def ranges(group: pd.DataFrame) -> pd.DataFrame:
         ids, starts, ends = _merged(*(_join(group, c, np.int64) for c in ("ids", "starts", "ends")))
