@@ -78,6 +78,33 @@ def test_fallback_summary_counts_rows_by_status(frame, chain):
     assert found == {("a", "ok"): (7, 0), ("a", "degraded"): (1, 1), ("b", "ok"): (8, 0), ("c", "ok"): (8, 0)}
 
 
+def test_each_loss_changes_what_depends_on_it(spark, chain):
+    """Every loss is also scored on its own, the long way."""
+    schema = "building_id string, date date, Kitchen_occupancy double, total_power double"
+    rows = [("B1", days(i), 0.1 * i if i % 3 else None, 100.0 * i if i != 4 else None) for i in range(6)] + [("B2", days(2), None, None)]
+    features, models = spark.createDataFrame(rows, schema), dict.fromkeys("abc")
+    found = score_ops.outage_impact(features, chain, models, ["Kitchen_occupancy", "total_power", "Kitchen_occupancy"]).collect()
+    found = {(r.kind, r.lost, r.output_name): tuple(r)[4:] for r in found}
+
+    def values(table, plan):
+        return {(r.building_id, r.date, r.output_name): r for r in score_ops.scored_rows(score_ops.score(table, plan, models), plan).collect()}
+
+    intact = values(features, chain)
+    losses = {("sensor", n): (features.withColumn(n, F.lit(None).cast("double")), chain) for n in ("Kitchen_occupancy", "total_power")}
+    losses |= {("model", m): (features, score_ops.plan_scoring(chain.spec, None, "abc", [m])) for m in "abc"}
+    assert len(found) == len(losses) * 3
+    for loss, case in losses.items():
+        scores = values(*case)
+        for output in chain.outputs:
+            pairs = [(r, scores[k]) for k, r in intact.items() if k[2] == output]
+            changes = [abs(a.value - b.value) for a, b in pairs if b.value is not None]
+            rows, gone, degraded, change = found[*loss, output]
+            assert (rows, gone) == (len(pairs), sum(b.value is None for _, b in pairs))
+            assert degraded == sum((a.status, b.status) == ("ok", "degraded") for a, b in pairs)
+            assert change == (pytest.approx(sum(changes) / len(changes)) if changes else None)
+    assert found["model", "c", "predicted_energy"] == (7, 0, 0, 0.0) and found["model", "a", "predicted_occupancy"] == (7, 7, 0, None)
+
+
 def test_rival_registries(spark, chain):
     rows = [(True, 1.0, 2.0, 0), (True, 3.0, 2.0, 1), (True, None, 5.0, 0), (False, 9.0, 0.0, 0), (True, 4.0, None, 0)]
     scores = spark.createDataFrame(rows, "is_test boolean, total_power double, p double, f int")

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -129,7 +129,8 @@ class ScorePlan:
     """Which models run for a request, and which of them are unavailable.
 
     ``outages`` names the first and last dates between which a model that
-    otherwise runs is missing.
+    otherwise runs is missing.  ``missing`` names a column that holds, per row,
+    the one model that is missing there for good, without a history.
     """
 
     spec: RegistrySpec
@@ -137,9 +138,12 @@ class ScorePlan:
     running: list[str]
     unavailable: set[str]
     outages: dict[str, list[tuple[dt.date, dt.date]]] = field(default_factory=dict)
+    missing: str | None = None
 
     def is_out(self, model_id: str) -> Column | None:
-        """Whether the model is missing on a row's date; None for one without outages."""
+        """Whether the model is missing on a row; None for one that never is."""
+        if self.missing:
+            return F.col(self.missing).eqNullSafe(F.lit(model_id))
         out = None
         for first, last in self.outages.get(model_id, []):
             within = F.col("date").between(F.lit(first), F.lit(last))
@@ -322,17 +326,16 @@ def score_filled(
         else:
             frame = frame.withColumn(pred_col(m), F.lit(None).cast("double"))
         if (out := plan.is_out(m)) is not None:
-            frame = _without_outages(frame, m, out)
+            frame = _without_outages(frame, m, out, carried=not plan.missing)
     return frame
 
 
-def _without_outages(frame: DataFrame, m: str, out: Column) -> DataFrame:
-    """Blank a model's columns where it is out, and carry its earlier predictions as ``hist::<model>``."""
+def _without_outages(frame: DataFrame, m: str, out: Column, carried: bool) -> DataFrame:
+    """Blank a model's columns where it is out; ``hist::<model>`` has its earlier predictions if they are ``carried``."""
     frame = frame.withColumns({c: F.when(~out, F.col(c)) for c in (pred_col(m), used_col(m), info_col(m))})
     earlier = Window.partitionBy("building_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    return frame.withColumns(
-        {fb_col(m): F.when(out, 0).otherwise(F.col(fb_col(m))), f"hist::{m}": F.last(pred_col(m), ignorenulls=True).over(earlier)}
-    )
+    before = F.last(pred_col(m), ignorenulls=True).over(earlier) if carried else F.lit(None).cast("double")
+    return frame.withColumns({fb_col(m): F.when(out, 0).otherwise(F.col(fb_col(m))), f"hist::{m}": before})
 
 
 def _status(plan: ScorePlan, m: str) -> Column:
@@ -488,6 +491,53 @@ def output_measures(frame: DataFrame, plan: ScorePlan) -> DataFrame:
     return frame.agg(*aggs).select(F.lit(plan.spec.registry).alias("registry"), F.inline(F.array(*entries)))
 
 
+def outage_impact(
+    features: DataFrame, plan: ScorePlan, pipelines: dict[str, FittedModel], sensors: Iterable[str]
+) -> DataFrame:
+    """What losing one sensor input or one model does to every output of the plan.
+
+    Every row is scored once as it is, then once per loss: a lost sensor is NULL
+    in all rows, so that its default steps in; a lost model gives nothing and
+    its consumers take their defaults.  The losses are rows of the same table,
+    so both values stand side by side and only sums are shuffled.  A table
+    without rows gives none.
+    """
+    losses = [("sensor", n) for n in sorted(set(sensors))] + [("model", m) for m in plan.spec.order]
+    names = plan.input_names()
+    before = lambda m: f"before::{m}"
+    owners = list(dict.fromkeys(plan.spec.owner(o) for o in plan.outputs))
+    intact = score_filled(with_history(fill_inputs(features, names), None, plan.consumed_unavailable()), plan, pipelines)
+    carried = [F.struct(F.col(pred_col(m)).alias("value"), _status(plan, m).alias("status")).alias(before(m)) for m in owners]
+    loss = F.explode(typed_array([F.struct(F.lit(k).alias("kind"), F.lit(n).alias("lost")) for k, n in losses], "struct<kind:string,lost:string>"))
+    rows = intact.select(*[F.col(c) for n in names for c in (fill_col(n), source_col(n))], *carried, loss.alias("loss"))
+    gone = lambda n: (F.col("loss.kind") == "sensor") & (F.col("loss.lost") == n)
+    rows = rows.withColumns(
+        {fill_col(n): F.when(gone(n), default_of(n)).otherwise(F.col(fill_col(n))) for n in names}
+        | {source_col(n): F.when(gone(n), "default").otherwise(F.col(source_col(n))) for n in names}
+        | {"missing": F.when(F.col("loss.kind") == "model", F.col("loss.lost"))}
+    )
+    without = replace(plan, outages={}, missing="missing")
+    after = score_filled(with_history(rows, None, plan.consumed_unavailable()), without, pipelines)
+    measures = []
+    for n, output in enumerate(plan.outputs):
+        m = plan.spec.owner(output)
+        old, now = F.col(before(m)), F.col(pred_col(m))
+        had = old["value"].isNotNull()
+        measures.append(
+            F.struct(
+                F.lit(output).alias("output_name"),
+                F.count(old["value"]).alias("rows"),
+                F.count_if(had & now.isNull()).alias("lost_rows"),
+                F.count_if(had & (old["status"] == "ok") & (_status(without, m) == "degraded")).alias("newly_degraded"),
+                F.avg(F.abs(now - old["value"])).alias("mean_change"),
+            ).alias(f"o{n}")
+        )
+    sums = after.groupBy("loss").agg(*measures)
+    return sums.select(
+        F.lit(plan.spec.registry).alias("registry"), "loss.kind", "loss.lost", F.inline(F.array(*[f"o{n}" for n in range(len(measures))]))
+    )
+
+
 def best_registries(measures: DataFrame) -> DataFrame:
     """Mark, per output, the registries whose mean error is smallest; NULL where there is nothing to compare."""
     rivals = Window.partitionBy("output_name")

@@ -833,6 +833,16 @@ def compare_registries(
     return score_ops.best_registries(measures)
 
 
+def outage_impact(spark: SparkSession, base_dir: str, registry: str = "primary") -> DataFrame:
+    """How every output of a registry changes when one of its sensors or models is lost."""
+    spec = registry_specs(spark, base_dir)[registry]
+    pipelines = _pipelines(stored_trained(spark, base_dir), registry)
+    inputs = registry_inputs(spark, base_dir).where((F.col("registry") == registry) & (F.col("kind") == "sensor"))
+    sensors = [r.input_name for r in inputs.select("input_name").distinct().collect()]
+    plan = score_ops.plan_scoring(spec, None, pipelines)
+    return score_ops.outage_impact(stored_features(spark, base_dir), plan, pipelines, sensors)
+
+
 def score_application(
     spark: SparkSession, base_dir: str, registry: str = "primary", application: str | None = None
 ) -> DataFrame:
