@@ -18,7 +18,7 @@ from voltaic.sources import exports as export_src
 from voltaic.sources import notifications as notes
 from voltaic.streaming import ingest, stateful
 from voltaic.storage import fresh_path
-from voltaic.streaming.sinks import run
+from voltaic.streaming.sinks import latest_rows, run, write_batch
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +50,7 @@ def two_landings(spark, table, key, start, read, tmp):
                 os.link(os.path.join(p, f), os.path.join(landing, os.path.basename(p) + f))
     stream = lambda: spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(landing)
     run(start(stream(), out, ckpt))
+    read(spark, out).count()
     for f in os.listdir(parts[2]):
         if f.endswith(".parquet"):
             os.link(os.path.join(parts[2], f), os.path.join(landing, "part3" + f))
@@ -57,6 +58,25 @@ def two_landings(spark, table, key, start, read, tmp):
     return read(spark, out)
 
 
+def test_keyed_results_read_every_batch_once(spark):
+    path, schema = fresh_path(spark, "stream-tests"), "id string, v int"
+    write = lambda n, *rows: write_batch(spark.createDataFrame(list(rows), schema), path, n)
+    read = lambda: {r.id: r.v for r in latest_rows(spark, path, schema, ["id"]).collect()}
+    assert read() == {}
+    write(0, ("007", 1), ("b", 1))
+    write(1, ("b", 2), (None, 5))
+    assert read() == read() == {"007": 1, "b": 2, None: 5}
+    write(0, ("007", 9))  # covered by the view, so it is not read again
+    write(2)
+    write(10, ("b", None), ("c", 3))
+    assert read() == {"007": 1, "b": None, None: 5, "c": 3}
+    write(11, ("c", 4))
+    os.remove(f"{path}/batch_id=11/_SUCCESS")  # as if still being written
+    assert read()["c"] == 3
+    write(11, ("c", 4))
+    assert read()["c"] == 4
+
+
 def test_meter_exports_stream(spark, sf):
     lines = spark.read.parquet(f"{sf}/meter_exports.parquet")
     manifest = spark.read.parquet(f"{sf}/series_files.parquet")

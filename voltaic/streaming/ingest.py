@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from voltaic.sources import exports as export_src
 from voltaic.sources import logs as log_src
 from voltaic.sources import notifications as note_src
-from voltaic.streaming.sinks import batch_sink, latest_per_key, read_batches, write_batch
+from voltaic.streaming.sinks import batch_sink, latest_rows, read_batches, write_batch
 
 READING_SCHEMA = (
     "building_id string, entity_id string, entity_type string, property string, unit string, "
@@ -192,8 +192,7 @@ def start_notification_stats(
 
 
 def read_notification_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    cols = ["notifications", "device_updates", "sensor_updates", "errors"]
-    return latest_per_key(read_batches(spark, out_dir, STATS_SCHEMA), ["tenant"], cols)
+    return latest_rows(spark, out_dir, STATS_SCHEMA, ["tenant"])
 
 
 # ---------------------------------------------------------------- current state
@@ -225,8 +224,4 @@ def read_current_state(spark: SparkSession, out_dir: str) -> DataFrame:
         "building_id string, entity_id string, property string, value double, "
         "observed_at timestamp_ntz, unit string, updates bigint"
     )
-    return latest_per_key(
-        read_batches(spark, out_dir, schema),
-        ["building_id", "entity_id", "property"],
-        ["value", "observed_at", "unit", "updates"],
-    )
+    return latest_rows(spark, out_dir, schema, ["building_id", "entity_id", "property"])

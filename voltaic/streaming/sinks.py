@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from voltaic.storage import latest_version, write_version
+
 
 def batch_path(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
@@ -52,13 +54,36 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema + ", batch_id int")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, the columns of the row from the greatest batch id (upsert view)."""
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*columns), "batch_id").alias("v"))
-        .select(*keys, *[F.col(f"v.{c}").alias(c) for c in columns])
-    )
+def _finished(spark: SparkSession, path: str, after: int) -> list[int]:
+    """Numbers of the complete batches below ``path`` beyond ``after``."""
+    path_class = spark._jvm.org.apache.hadoop.fs.Path
+    root = path_class(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    numbers = sorted(int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id="))
+    return [n for n in numbers if n > after and fs.exists(path_class(batch_path(path, n), "_SUCCESS"))]
+
+
+def latest_rows(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """Every key's row from the greatest batch id (upsert view of a batch sink's result).
+
+    The view is kept in ``<path>_latest``, and every row names the last batch
+    that it covers.  The next call reads it and the batches written since, not
+    all that were ever written.  A batch still being written waits for the next
+    call.
+    """
+    base, fields = f"{path}_latest", f"{schema}, batch_id int"
+    version = latest_version(spark, base)
+    kept = spark.read.schema(f"{fields}, covered int").parquet(version) if version else spark.createDataFrame([], f"{fields}, covered int")
+    first = kept.select("covered").first()
+    new = _finished(spark, path, first.covered if first else -1)
+    if new:
+        rows = spark.read.schema(fields).option("basePath", path).parquet(*[batch_path(path, n) for n in new])
+        rows = kept.drop("covered").unionByName(rows)
+        newest = F.max_by(F.struct(*[c for c in rows.columns if c not in keys]), "batch_id")
+        latest = rows.groupBy(*keys).agg(newest.alias("row")).select(*keys, "row.*")
+        kept = write_version(latest.withColumn("covered", F.lit(new[-1])), base)
+    return kept.drop("batch_id", "covered")
 
 
 def run(query: StreamingQuery) -> StreamingQuery:

@@ -22,7 +22,7 @@ from voltaic.operators import updates as update_ops
 from voltaic.operators.models import FittedModel
 from voltaic.operators.features import FEATURE_TABLE_COLUMNS
 from voltaic.sources import notifications as note_src
-from voltaic.streaming.sinks import batch_sink, latest_per_key, read_batches, write_batch
+from voltaic.streaming.sinks import batch_sink, latest_rows, read_batches, write_batch
 
 
 def _start(df, sink, checkpoint, trigger, mode="append"):
@@ -89,7 +89,7 @@ DAILY_KEYS = ["building_id", "entity_id", "property", "date"]
 
 
 def read_daily_last(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, out_dir, DAILY_SCHEMA), DAILY_KEYS, ["value", "observed_at"])
+    return latest_rows(spark, out_dir, DAILY_SCHEMA, DAILY_KEYS).select(*DAILY_KEYS, "value", "observed_at")
 
 
 def start_arrivals(
@@ -110,7 +110,7 @@ def late_rows(spark: SparkSession, daily_dir: str, arrivals_dir: str) -> DataFra
     They are those that arrived but are in no day's count, so the number holds
     over restarts, once both streams have read the same notifications.
     """
-    days = latest_per_key(read_batches(spark, daily_dir, DAILY_SCHEMA), DAILY_KEYS, ["readings"])
+    days = latest_rows(spark, daily_dir, DAILY_SCHEMA, DAILY_KEYS)
     counted = days.groupBy("building_id").agg(F.sum("readings").alias("counted"))
     arrived = read_batches(spark, arrivals_dir, "building_id string, arrived bigint")
     return arrived.groupBy("building_id").agg(F.sum("arrived").alias("arrived")).join(
@@ -233,11 +233,7 @@ def read_stream_scores(spark: SparkSession, out_dir: str) -> DataFrame:
         "registry string, building_id string, date date, output_name string, model_id string, "
         "value double, status string, fallbacks int"
     )
-    return latest_per_key(
-        read_batches(spark, out_dir, schema),
-        ["registry", "building_id", "date", "output_name"],
-        ["model_id", "value", "status", "fallbacks"],
-    ).select(*score_ops.SCORE_COLUMNS)
+    return latest_rows(spark, out_dir, schema, ["registry", "building_id", "date", "output_name"]).select(*score_ops.SCORE_COLUMNS)
 
 
 # ---------------------------------------------------------------- notifications to scores
