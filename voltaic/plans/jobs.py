@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.operators import building_models as building_ops
 from voltaic.operators import catalog as catalog_ops
 from voltaic.operators import daily as daily_ops
 from voltaic.operators import entities as entity_ops
@@ -833,6 +834,18 @@ def compare_registries(
     return score_ops.best_registries(measures)
 
 
+def train_building_models(spark: SparkSession, base_dir: str, registry: str = "primary") -> DataFrame:
+    """Every building's own models beside the fleet's, with the one that predicts the building better.
+
+    The fitted models are stored in a folder for each building.
+    """
+    spec = registry_specs(spark, base_dir)[registry]
+    _, frame = _scored(spark, base_dir, registry)
+    models = building_ops.train_building_models(model_ops.with_split(frame), spec)
+    written = write_version(models, _stage(spark, base_dir, f"building_models/{registry}"), ["building_id"])
+    return written.select(*[c for c in models.columns if c != "forest"])
+
+
 def outage_impact(spark: SparkSession, base_dir: str, registry: str = "primary") -> DataFrame:
     """How every output of a registry changes when one of its sensors or models is lost."""
     spec = registry_specs(spark, base_dir)[registry]
