@@ -6,6 +6,7 @@ Small frames and the stand-in models, which add up their inputs, are made up for
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -19,6 +20,7 @@ from voltaic.operators import scoring as score_ops
 from voltaic.operators import updates as update_ops
 from voltaic.plans import jobs
 from voltaic.storage import fresh_path, read_version
+from voltaic.streaming import stateful
 
 DAY = dt.date(2024, 1, 1)
 KEYS = ["building_id", "date", "output_name"]
@@ -220,3 +222,27 @@ def test_backtests_never_look_ahead(spark):
     assert measure(features.where("date < '2024-03-01'"), "fewer") == [found]
     (none,) = model_ops.backtest(features, spec, dt.date(2024, 1, 10), f"{root}/x", f"{root}/y")
     assert none[3:] == ("too_few", 9, 0, None, None)
+
+
+def test_streamed_days_are_scored_once_and_follow_those_before(spark, chain):
+    schema = "building_id string, date date, Kitchen_occupancy double, total_power double"
+    # the occupancy is last known on day 1, before the second landing
+    rows = [("007", days(i), 0.1 * (i + 1) if i < 2 else None, 10.0 * i) for i in range(6)] + [("B2", days(5), None, 1.0)]
+    root = fresh_path(spark, "score-stream")
+
+    def stream(rows):
+        features = spark.createDataFrame(rows, schema)
+        full = features.select(*[F.col(c) if c in features.columns else F.lit(None).cast("double").alias(c) for c in ["building_id", "date", *chain.input_names()]])
+        got = stateful.score_new_days(full, chain, dict.fromkeys("abc"), root)
+        want = score_ops.scored_rows(score_ops.score(full, chain, dict.fromkeys("abc")), chain)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
+        out = sorted(glob.glob(f"{root}/*/out/batch_id=*"), key=os.path.getmtime)
+        return len(out), {r.date for r in spark.read.parquet(out[-1]).select("date").distinct().collect()}
+
+    assert stream(rows[:3]) == (1, {days(0), days(1), days(2)})
+    assert stream(rows) == (2, {days(3), days(4), days(5)})
+    assert stream(rows)[0] == 2
+    # an earlier day that changes, or is gone, has all days scored again
+    rows[1] = ("007", days(1), 0.7, 10.0)
+    assert stream(rows) == (3, {days(i) for i in range(6)})
+    assert stream(rows[1:]) == (4, {days(i) for i in range(1, 6)})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from voltaic.operators import scoring as score_ops
 from voltaic.plans import jobs
 from voltaic.sources import exports as export_src
-from voltaic.storage import latest_version, read_table, write_version
+from voltaic.storage import read_table, write_version
 from voltaic.streaming import ingest, stateful
 from voltaic.streaming.sinks import run
 
@@ -103,17 +103,16 @@ def stream_daily(spark: SparkSession, base_dir: str, delay: str = "30 days") ->
 
 
 def stream_score(spark: SparkSession, base_dir: str, registry: str = "primary") -> DataFrame:
-    """Feature rows scored as they stream in, last-known values kept in state."""
-    # a landing folder of its own, which later feature runs never rewrite
-    landing = jobs._stage(spark, base_dir, f"streams/score/{registry}/features")
-    features = jobs._resumed(spark, landing, lambda: jobs.stored_features(spark, base_dir))
-    spec = jobs.registry_specs(spark, base_dir)[registry]
-    pipelines = jobs._pipelines(jobs.stored_trained(spark, base_dir), registry)
-    plan = score_ops.plan_scoring(spec, None, pipelines)
-    stream = spark.readStream.schema(features.schema).parquet(latest_version(spark, landing))
-    out, ckpt = (jobs._stage(spark, base_dir, f"streams/score/{registry}/{part}") for part in ("out", "checkpoint"))
-    run(stateful.start_stream_score(stream, plan, pipelines, out, ckpt))
-    return stateful.read_stream_scores(spark, out)
+    """Feature rows scored as they stream in, last-known values kept in state.
+
+    The stream keeps the models that it started with, so scores of old and new
+    days agree.  A call after more logs have landed scores only the new days.
+    """
+    root = jobs.stream_stage(spark, base_dir, f"score/{registry}")
+    trained = jobs._resumed(spark, f"{root}/trained", lambda: jobs.stored_trained(spark, base_dir))
+    pipelines = jobs._pipelines(trained, registry)
+    plan = score_ops.plan_scoring(jobs.registry_specs(spark, base_dir)[registry], None, pipelines)
+    return stateful.score_new_days(jobs.stored_features(spark, base_dir), plan, pipelines, root)
 
 
 def notifications_stream_to_scores(spark: SparkSession, base_dir: str, registry: str = "primary") -> DataFrame:

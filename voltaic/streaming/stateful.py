@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -22,7 +22,8 @@ from voltaic.operators import updates as update_ops
 from voltaic.operators.models import FittedModel
 from voltaic.operators.features import FEATURE_TABLE_COLUMNS
 from voltaic.sources import notifications as note_src
-from voltaic.streaming.sinks import batch_sink, latest_rows, read_batches, write_batch
+from voltaic.storage import latest_version, write_version
+from voltaic.streaming.sinks import batch_sink, latest_rows, read_batches, run, write_batch
 
 
 def _start(df, sink, checkpoint, trigger, mode="append"):
@@ -236,6 +237,41 @@ def read_stream_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_rows(spark, out_dir, schema, ["registry", "building_id", "date", "output_name"]).select(*score_ops.SCORE_COLUMNS)
 
 
+def land_days(features: DataFrame, landing: str) -> str:
+    """Append the days that are new in ``features`` to the folder that the score stream reads; return its path.
+
+    A stream can not take back what it has read.  So where a landed day has
+    changed, is gone, or has a new day before it, all rows land in a new folder.
+    """
+    spark, keys = features.sparkSession, ["building_id", "date"]
+    folder = latest_version(spark, landing)
+    if folder is None:
+        write_version(features, landing)
+        return latest_version(spark, landing)
+    # sums may differ in their last digits from one computation to the next
+    values = [(F.round(f.name, 6) if f.dataType.typeName() == "double" else F.col(f.name)).alias(f.name) for f in features.schema]
+    same = F.xxhash64(F.to_json(F.struct(*values)))
+    landed = spark.read.schema(features.schema).parquet(folder).select(*keys, same.alias("landed"))
+    days = features.select(*keys, same.alias("now")).join(landed, keys, "full")
+    last = F.max(F.when(F.col("landed").isNotNull(), F.col("date"))).over(Window.partitionBy("building_id"))
+    days = days.withColumn("last", last).where("not landed <=> now")
+    if not days.where("landed is not null or date <= last").isEmpty():
+        write_version(features, landing)
+        return latest_version(spark, landing)
+    if not days.isEmpty():
+        features.join(days, keys, "left_semi").write.mode("append").parquet(folder)
+    return folder
+
+
+def score_new_days(features: DataFrame, plan: score_ops.ScorePlan, pipelines: dict[str, FittedModel], root: str) -> DataFrame:
+    """Scores of all days landed below ``root``; only days that no earlier call has seen run through the models."""
+    folder = land_days(features, f"{root}/features")
+    stream = features.sparkSession.readStream.schema(features.schema).parquet(folder)
+    results = f"{root}/{folder.rsplit('=', 1)[-1]}"
+    run(start_stream_score(stream, plan, pipelines, f"{results}/out", f"{results}/checkpoint"))
+    return read_stream_scores(features.sparkSession, f"{results}/out")
+
+
 # ---------------------------------------------------------------- notifications to scores
 
 
