@@ -83,6 +83,17 @@ def test_shingle_join_finds_every_link(docs, texts, monkeypatch, hot):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == groups(texts)
 
 
+def test_sizes_at_the_limit_link_where_many_texts_share_a_shingle(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "HOT_TEXTS", 2)
+    monkeypatch.setattr(shingle_join, "BLOCK_TEXTS", 3)
+    words = [f"w{i}" for i in range(900)]
+    # beginnings of one text: two link when the shorter has 80% of the longer one's shingles
+    sizes = [n for least in (4, 8, 20, 40, 80, 160, 320, 640) for n in (least, least * 5 // 4)] + [31, 63, 127, 509]
+    rows = {i: " ".join(words[: n + 4]) for i, n in enumerate(sizes)}
+    got = shingle_join.shingle_join(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups(rows)
+
+
 def test_repeated_rows_count_once_in_the_shingle_join(spark):
     same = " ".join("abcdefgh")
     df = spark.createDataFrame([(1, same), (1, same), (2, same), (None, same)], "doc_id long, text string")

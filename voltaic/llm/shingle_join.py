@@ -9,21 +9,23 @@
    one text alone are the rarest, so most texts have no prefix left.
 3. Pairs that meet at a prefix shingle pass a length filter, a positional
    filter and a suffix filter (Hamming distance by fixed pivots) and are
-   verified once, on whole sets.  Shingles at which very many texts meet are
-   compared block by block instead, as products of incidence matrices, which
-   return a spanning forest of the links rather than all pairs.
+   verified once, on whole sets.  Where very many texts meet at a shingle, they
+   are put into blocks by set size, and blocks within the length filter are
+   compared as products of incidence matrices, which return a spanning forest
+   of the links rather than all pairs.
 
 Texts with equal sets are joined as one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.llm.components import connected_components, stored
@@ -241,13 +243,22 @@ def shingle_join(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
     )
 
-    many = met.where(f"texts > {HOT_TEXTS}").select(
-        "shingle", "id", F.expr(f"(texts + {BLOCK_TEXTS - 1}) div {BLOCK_TEXTS}").alias("blocks")
-    ).withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
-    # each text goes to every pair of blocks that holds its own
-    dealt = many.select(
+    # a text's blocks follow from the sizes of its fellows: links lie within one size class of its own
+    width = math.log(max(100 / percent, 1.01)) * 1.0001
+    many = met.where(f"texts > {HOT_TEXTS}").select("shingle", "id", F.floor(F.log("n") / width).alias("class"))
+    up_to = lambda last: F.sum("fellows").over(Window.partitionBy("shingle").orderBy("class").rangeBetween(Window.unboundedPreceding, last))
+    classes = many.groupBy("shingle", "class").agg(F.count("*").alias("fellows")).select(
+        "*", F.coalesce(up_to(-2), F.lit(0)).alias("start"), F.coalesce(up_to(-1), F.lit(0)).alias("before"), up_to(1).alias("end")
+    )
+    placed = many.join(classes, ["shingle", "class"]).withColumn(
+        "block", F.expr(f"(before + pmod(xxhash64(id), fellows)) div {BLOCK_TEXTS}")
+    )
+    dealt = placed.select(
         "shingle", "id",
-        F.explode(F.expr("transform(sequence(0, blocks - 1), o -> struct(least(block, o) as i, greatest(block, o) as j))")).alias("at"),
+        F.explode(F.expr(
+            f"transform(sequence(start div {BLOCK_TEXTS}, (end - 1) div {BLOCK_TEXTS}), "
+            "o -> struct(least(block, o) as i, greatest(block, o) as j))"
+        )).alias("at"),
     )
     blocks = dealt.join(single.select("id", "n", "shingles"), "id").groupBy("shingle", "at").applyInPandas(
         _block_links(percent), "a long, b long"
