@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from voltaic.operators.explain import leaf_table, shapley
+from voltaic.operators.explain import SLOTS, LeafTable, leaf_table, shapley
 
 
 def one_split_nodes():
@@ -39,6 +40,23 @@ def test_one_split_case():
     assert phi[0, 0] == pytest.approx(7.5) and phi[0, 1] == 0.0
 
 
+def test_rows_look_their_parts_up():
+    """A batch of rows needs little more room than one part for each row, leaf and slot."""
+    rng = np.random.default_rng(3)
+    shape = (500, SLOTS)
+    lower, cover = rng.normal(size=shape), rng.uniform(size=shape)
+    leaves = LeafTable(rng.normal(size=500), np.tile(np.arange(SLOTS), (500, 1)), lower, lower + 1, cover, 10)
+    x = rng.normal(size=(128, SLOTS))
+    shapley(leaves, x[:1], SLOTS)
+    tracemalloc.start()
+    try:
+        shapley(leaves, x, SLOTS)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * 8 * len(x) * lower.size
+
+
 def expected_value(nodes: pd.DataFrame, x: np.ndarray, known: set[int]) -> float:
     """Mean over trees of the path-dependent expectation given inputs ``known``."""
     total = 0.0

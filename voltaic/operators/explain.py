@@ -6,9 +6,10 @@ elsewhere.  Per leaf this is the leaf value times, for each input on the
 leaf's path, either the row's in-interval indicator (input in S) or the
 product of cover fractions along the path (input not in S).  A leaf of a
 depth-5 tree involves at most five inputs, so its Shapley values are exact
-sums over at most sixteen subsets, and every leaf of the forest is handled
-in one vectorised NumPy pass per batch of rows (Lundberg, Erion and Lee,
-2018, arXiv:1802.03888).
+sums over at most sixteen subsets.  A row enters them only by which of those
+inputs lie in the leaf's intervals, so they are worked out once for each of the
+32 cases of a leaf and looked up for the rows, in vectorised NumPy passes per
+batch (Lundberg, Erion and Lee, 2018, arXiv:1802.03888).
 
 The forest's leaf table is bounded by the forest parameters (trees times
 leaves per tree), not by the data, so it is read once on the driver and
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,8 @@ from voltaic.operators.models import FittedModel
 
 # Leaves carry at most this many distinct inputs (the forest's maximum depth).
 SLOTS = 5
+# Ways in which a row can meet or miss a leaf's slots, one bit for each slot.
+CASES = 1 << SLOTS
 ATTRIBUTION_SCHEMA = (
     "model_id string, building_id string, date date, position int, input_name string, "
     "input_value double, shap double, base double"
@@ -51,6 +55,41 @@ class LeafTable:
     def base(self) -> float:
         return float((self.value * self.cover.prod(axis=1)).sum() / self.trees)
 
+    @cached_property
+    def parts(self) -> np.ndarray:
+        """Each slot's Shapley value in each leaf and case (L, CASES, SLOTS)."""
+        a = (np.arange(CASES)[:, None] >> np.arange(SLOTS) & 1).astype(float)
+        b = self.cover[:, None, :]
+        phi = np.empty((len(self.value), CASES, SLOTS))
+        for i in range(SLOTS):
+            coef = np.zeros_like(phi)
+            coef[..., 0] = 1.0
+            for j in range(SLOTS):
+                if j == i:
+                    continue
+                shifted = np.concatenate([np.zeros(coef.shape[:2] + (1,)), coef[..., :-1]], axis=2)
+                coef = coef * b[..., j, None] + shifted * a[:, j, None]
+            phi[..., i] = (a[:, i] - b[..., i]) * (coef @ WEIGHTS)
+        return phi * self.value[:, None, None]
+
+    @cached_property
+    def pads(self) -> np.ndarray:
+        """The bits of each leaf's pads, which every row meets (L,)."""
+        return ((self.feature < 0) << np.arange(SLOTS)).sum(axis=1).astype(np.uint8)
+
+    @cached_property
+    def met(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """Per input, its split points and the bits (L,) that values up to each of them, above all and NaN meet."""
+        found = {}
+        for feature in np.unique(self.feature[self.feature >= 0]):
+            own = self.feature == feature
+            bounds = np.concatenate([self.lower[own], self.upper[own]])
+            cuts = np.unique(bounds[np.isfinite(bounds)])
+            v = np.concatenate([cuts, [np.inf, np.nan]])[:, None, None]
+            inside = own & (v > self.lower) & (v <= self.upper)
+            found[int(feature)] = cuts, (inside << np.arange(SLOTS)).sum(axis=2).astype(np.uint8)
+        return found
+
 
 def leaf_table(nodes: pd.DataFrame) -> LeafTable:
     """Walk each tree's node table (``treeID``, node fields) into leaf rows.
@@ -126,31 +165,26 @@ WEIGHTS = np.array(
 
 
 def shapley(leaves: LeafTable, x: np.ndarray, n_inputs: int, chunk: int = 128) -> np.ndarray:
-    """Shapley values (rows x inputs) of the forest's mean prediction."""
+    """Shapley values (rows x inputs) of the forest's mean prediction.
+
+    A row's part in a leaf depends only on which of the leaf's slots it meets,
+    so the parts of all cases are looked up instead of computed for each row.
+    """
     out = np.zeros((x.shape[0], n_inputs))
     onehot = np.zeros((leaves.feature.size, n_inputs))
     flat = leaves.feature.reshape(-1)
     real = flat >= 0
     onehot[np.nonzero(real)[0], flat[real]] = 1.0
-    feat = np.where(leaves.feature >= 0, leaves.feature, 0)
-    b = leaves.cover
+    first = np.arange(len(leaves.value)) * CASES
+    parts = leaves.parts.reshape(-1, SLOTS)
     for start in range(0, x.shape[0], chunk):
         xs = x[start:start + chunk]
-        v = xs[:, feat]  # (n, L, SLOTS)
-        a = ((v > leaves.lower) & (v <= leaves.upper)).astype(float)
-        a = np.where(leaves.feature >= 0, a, 1.0)
-        phi = np.empty_like(a)
-        for i in range(SLOTS):
-            coef = np.zeros(a.shape[:2] + (SLOTS,))
-            coef[..., 0] = 1.0
-            for j in range(SLOTS):
-                if j == i:
-                    continue
-                shifted = np.concatenate([np.zeros(coef.shape[:2] + (1,)), coef[..., :-1]], axis=2)
-                coef = coef * b[None, :, j, None] + shifted * a[..., j, None]
-            phi[..., i] = (a[..., i] - b[None, :, i]) * (coef @ WEIGHTS)
-        phi *= leaves.value[None, :, None]
-        out[start:start + chunk] = phi.reshape(phi.shape[0], -1) @ onehot
+        case = np.broadcast_to(leaves.pads, (len(xs), len(first))).copy()
+        for feature, (cuts, met) in leaves.met.items():
+            v = xs[:, feature]
+            case |= met[np.where(np.isnan(v), len(cuts) + 1, np.searchsorted(cuts, v))]
+        phi = parts[first + case]  # (n, L, SLOTS)
+        out[start:start + chunk] = phi.reshape(len(xs), -1) @ onehot
     return out / leaves.trees
 
 
