@@ -12,6 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from test_plans import plan_of
 from test_stores import MANIFEST
 from test_text_logs import LINES
 from voltaic.operators import daily, explain
@@ -42,6 +43,18 @@ def test_silent_stretches(times):
     assert found == {(at(2, 2), at(2, 5), 2), (at(2, 6), None, 1)}
 
 
+def test_silence_is_followed_backwards(spark):
+    """No row looks at all later ones, which would take a long series the square of its length."""
+    files = [("f1", "B1", "k", "EnergyDevice", "Lab", "Kettle", "activePower", "value", "WTT")]
+    values = [None, "1", "", "x", "2", None]
+    lines = [("B1", "f1", n, "time", "value", f"2024-01-01 0{n}:00:00", v) for n, v in enumerate(values)]
+    lines.append(("B1", "f1", 9, "time", "value", "2024-01-01 03:00:00", "5"))
+    outages = exports.series_outages(exports.heard_times(spark.createDataFrame(lines, LINES), spark.createDataFrame(files, MANIFEST)))
+    found = {(r.started_at.hour, r.ended_at and r.ended_at.hour, r.missed) for r in outages.collect()}
+    assert found == {(0, 1, 1), (2, 3, 1), (5, None, 1)}
+    assert "unboundedfollowing" not in plan_of(outages)
+
+
 def test_power_is_split_at_midnight(spark, times):
     counters = spark.createDataFrame([("B1", "k", dt.date(2024, 1, 3), 4.5)], "building_id string, entity_id string, date date, value double")
     zone = spark.conf.get("spark.sql.session.timeZone")
