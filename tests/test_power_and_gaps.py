@@ -90,6 +90,17 @@ def test_logs_are_completed_once(spark):
     assert logs.missing_lines(exported, lines.unionByName(added)).count() == 0
 
 
+def test_missing_readings_take_one_shuffle(spark):
+    stamp = "2024-01-01T00:00:00.000Z"
+    lines = spark.createDataFrame([("B1", "activePower_data.csv", 2, e, v, stamp, None) for e, v in (("k", "5.0"), (None, "1"), ("a", "x"))], LOG)
+    rows = [(e, "activePower", dt.datetime(2024, 1, 1), "f", n, float(n), "WTT") for n, e in enumerate(["k", None, "a", "a"])]
+    exported = spark.createDataFrame([("B1", *r) for r in rows], "building_id string, entity_id string, property string, observed_at timestamp_ntz, file_path string, line_no int, value double, unit string")
+    missing = logs.missing_readings(exported, lines)
+    plan = plan_of(missing)
+    assert "Join" not in plan and plan.count("Exchange") == 1
+    assert {(r.entity_id, r.value) for r in missing.collect()} == {(None, 1.0), ("a", 3.0)}
+
+
 def test_completed_logs_hold_every_export(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     added = jobs.backfill_property_logs(spark, base)
