@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from test_plans import plan_of
 from voltaic.sources import logs
 from voltaic.storage import fresh_path
 from voltaic.streaming import stateful
@@ -40,6 +41,13 @@ def test_logs_can_follow_the_time_of_updates(spark):
     assert [r.value for r in got] == [1.0, 2.0]
 
 
+def test_lines_become_text_after_their_shuffle(spark):
+    readings = spark.createDataFrame([("B", "a", "temperature", 1.0, at(5), "CEL", 1)], READING)
+    plan = plan_of(logs.ordered_lines(logs.log_lines(readings, "seq")))
+    above, below = plan.split("Exchange rangepartitioning")
+    assert "concat_ws" in above and "concat_ws" not in below
+
+
 def notification(spark, delivery, readings):
     """A made-up notification body, one entity per (entity, time)."""
     data = [

@@ -125,32 +125,32 @@ def _snapshots(readings: DataFrame, manifest: DataFrame, initial: DataFrame) ->
     only then is the row expanded into the entity's properties.
 
     So that one busy entity never lands in a single task, updates are cut into
-    hours.  A partial aggregate finds each hour's last states, a window over one row per
-    entity and hour carries them on, and every hour starts from there; the
-    first hour starts from the entity's initial state.
+    days.  A partial aggregate finds each day's last states, a window over one row per
+    entity and day carries them on, and every day starts from there; the
+    first day starts from the entity's initial state.  Shorter cuts would hold
+    hardly fewer rows than the updates and shuffle about as much again.
     """
     # a handful of names, whatever the number of series
     names = sorted(r.property for r in manifest.select("property").distinct().collect())
     entity, state = ["building_id", "entity_id"], F.struct("value", "observed_at", "unit")
     own = [F.when(F.col("property") == name, F.col("state")) for name in names]
-    hour = F.datediff(F.to_date("observed_at"), F.lit("1970-01-01")) * 24 + F.hour("observed_at")
-    updates = readings.select(*entity, "entity_type", "property", *ARRIVAL, state.alias("state"), hour.alias("hour"))
-    hours = updates.groupBy(*entity, "hour").agg(
+    updates = readings.select(*entity, "entity_type", "property", *ARRIVAL, state.alias("state"), F.to_date("observed_at").alias("day"))
+    days = updates.groupBy(*entity, "day").agg(
         *[F.max(F.when(s.isNotNull(), F.struct(*ARRIVAL, s.alias("state")))).alias(f"last{i}") for i, s in enumerate(own)]
     )
     seeds = initial.select(*entity, "property", state.alias("state")).groupBy(*entity).agg(
         *[F.max(s).alias(f"seed{i}") for i, s in enumerate(own)]
     )
-    earlier = Window.partitionBy(*entity).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    starts = hours.join(seeds, entity, "left").select(
-        *entity, "hour",
+    earlier = Window.partitionBy(*entity).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    starts = days.join(seeds, entity, "left").select(
+        *entity, "day",
         *[
             F.coalesce(F.last(F.col(f"last{i}.state"), ignorenulls=True).over(earlier), F.col(f"seed{i}")).alias(f"start{i}")
             for i in range(len(names))
         ],
     )
-    so_far = Window.partitionBy(*entity, "hour").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    current = updates.join(starts, [*entity, "hour"]).withColumns(
+    so_far = Window.partitionBy(*entity, "day").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    current = updates.join(starts, [*entity, "day"]).withColumns(
         {f"now{i}": F.coalesce(F.last(s, ignorenulls=True).over(so_far), F.col(f"start{i}")) for i, s in enumerate(own)}
     )
     states = [
